@@ -17,7 +17,7 @@ from shoptide.functions.time import (
     tumbling_end,
 )
 from shoptide.operators.ranking import first_per_group
-from shoptide.operators.timeline import Timeline, nearest, total
+from shoptide.operators.timeline import Timeline, before, nearest, total
 
 MAX_CLICKS = 100
 PER_USER = ("user_id",)
@@ -118,12 +118,8 @@ def ad_clicks_by_province(capped_clicks: DataFrame, size: str = REPORT_SIZE) ->
 
 def ad_fraud_impact(ad_clicks: DataFrame, max_count: int = MAX_CLICKS) -> DataFrame:
     """Per ad and day: the clicks that the cap blocked, and all clicks of blacklisted users."""
-    clicks = (
-        Timeline.of(dated_clicks(ad_clicks), ["user_id", "day"], EVENT_ORDER)
-        .numbered("click_no")
-        .overall(day_total=total(F.lit(1)))
-        .rows
-    )
+    timeline = Timeline.of(dated_clicks(ad_clicks), ["user_id", "day"], EVENT_ORDER)
+    clicks = timeline.numbered("click_no", day_total=total(F.lit(1))).rows
     blacklisted = F.col("day_total") > max_count
     return (
         clicks.where(present("ad_id"))
@@ -175,7 +171,7 @@ def ad_purchase_attribution(
     timeline = Timeline.of(events, ["user_id"], ["event_time", "is_buy", "seq"], sample_from=buys)
     recent = elapsed_us("click.event_time", "event_time") < micros(lookback)
     return (
-        timeline.before(click=nearest(click))
+        timeline.add(click=before(nearest(click)))
         .rows.where("is_buy")
         .withColumn("click", F.when(recent, F.col("click")))
         .select(

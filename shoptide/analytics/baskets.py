@@ -5,16 +5,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.events import BUY, behaved, present
 from shoptide.functions.time import local_day
 from shoptide.operators.cooccurrence import SMALL_GROUP_SIZE, top_partners
-from shoptide.operators.skew import skew_join, task_count
-from shoptide.sources.feeds import read_parquet
-from shoptide.sources.scratch import materialize, materialize_measured
+from shoptide.operators.itemsets import frequent_sets
+from shoptide.sources.scratch import materialize
 
 
 def items_bought_together(
@@ -28,38 +26,12 @@ def items_bought_together(
 def frequent_baskets(
     user_behavior: DataFrame, min_baskets: int = 3, min_support: float = 0.0001
 ) -> DataFrame:
-    """Every set of two or more items that enough baskets contain: ``item_ids, baskets, support``.
-
-    Rare items are removed before baskets become lists. A list is then no longer than the number
-    of frequent items, at most the mean basket size over ``min_support`` however large the log.
-    """
+    """Every set of two or more items that enough baskets contain: ``item_ids, baskets, support``."""
     purchases = materialize(_purchases(user_behavior).distinct())
-    total = purchases.select("basket").distinct().count()
+    total = max(purchases.select("basket").distinct().count(), 1)
     needed = max(min_baskets, math.ceil(total * Fraction(str(min_support))))
-    frequent = purchases.groupBy("item_id").count().where(F.col("count") >= needed)
-    baskets, measured = materialize_measured(
-        skew_join(purchases, frequent, ["item_id"], "semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item_id").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    if measured["rows"] < needed:
-        return read_parquet(
-            baskets.sparkSession, "item_ids array<bigint>, baskets bigint, support double"
-        )
-
-    # FP-growth rounds its threshold up, so half a basket less is safe from floating-point error.
-    miner = FPGrowth(minSupport=(needed - 0.5) / measured["rows"], numPartitions=task_count(baskets))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.size("items") > 1)
-        .select(
-            F.sort_array("items").alias("item_ids"),
-            F.col("freq").alias("baskets"),
-            (F.col("freq") / total).alias("support"),
-        )
-    )
+    found = frequent_sets(purchases.toDF("member", "group"), needed).toDF("item_ids", "baskets")
+    return found.withColumn("support", F.col("baskets") / total)
 
 
 def _purchases(user_behavior: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def install_attribution(market_events: DataFrame) -> DataFrame:
     order = ["event_time", "behavior", "channel"]
     events = (
         Timeline.of(relevant.distinct(), ["user_id"], order, sample_from=relevant)
-        .overall(installed=least(F.when(behaved("install"), time)))
+        .add(installed=least(F.when(behaved("install"), time)))
         .rows
     )
     touch = F.when(behaved("view") & (time <= installed), F.struct("event_time", "channel"))

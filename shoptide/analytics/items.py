@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.analytics import ads
@@ -10,13 +10,8 @@ from shoptide.functions.time import local_day, millis, tumbling_end
 from shoptide.operators.filters import filter_page_views
 from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import skew_join
-from shoptide.operators.windows import (
-    each_window,
-    pane_counts,
-    sliding_counts,
-    sliding_top_n,
-    steady_runs,
-)
+from shoptide.operators.windows import pane_counts, sliding_counts, sliding_top_n
+from shoptide.sources.scratch import materialize
 
 SIZE = "1 hour"
 SLIDE = "5 minutes"
@@ -73,7 +68,7 @@ def hot_items_without_blacklisted(
         cnt=F.count_if(F.col("listed").isNull()),
         removed=F.count("listed"),
     )
-    return sliding_top_n(panes, "item_id", n, size, slide)
+    return sliding_top_n(materialize(panes), "item_id", n, size, slide)
 
 
 def trending_items(
@@ -83,22 +78,20 @@ def trending_items(
     if millis(size) % millis(slide):
         raise ValueError("windows one size apart exist only if the slide divides the size")
 
-    def counted(shift: int, now: int, earlier: int):
+    def role(shift: int, now: Column, earlier: Column) -> Column:
         return F.struct(
             (F.col("first_end") + shift).alias("first_end"),
             (F.col("last_end") + shift).alias("last_end"),
-            (F.col("cnt") * now).alias("cnt"),
-            (F.col("cnt") * earlier).alias("previous_cnt"),
+            now.alias("cnt"),
+            earlier.alias("previous_cnt"),
+            (now - earlier).alias("gain"),
         )
 
-    both_roles = F.inline(F.array(counted(0, 1, 0), counted(millis(size), 0, 1)))
+    # A pane counts for its own windows, and against those one size later.
+    views, none = F.col("cnt"), F.lit(0)
+    both_roles = F.inline(F.array(role(0, views, none), role(millis(size), none, views)))
     panes = pane_counts(_item_views(user_behavior), ["item_id"], size, slide)
-    rising = (
-        steady_runs(panes.select("item_id", both_roles), ["item_id"], slide)
-        .withColumn("gain", F.col("cnt") - F.col("previous_cnt"))
-        .where(F.col("gain") > 0)
-    )
-    return top_n(each_window(rising, slide), "item_id", n, by="gain")
+    return sliding_top_n(panes.select("item_id", both_roles), "item_id", n, size, slide, by="gain")
 
 
 def hot_item_streaks(

@@ -19,7 +19,7 @@ from shoptide.functions.time import (
 )
 from shoptide.operators.sequences import followed_by
 from shoptide.operators.skew import skew_join
-from shoptide.operators.timeline import Timeline, greatest, least, nearest
+from shoptide.operators.timeline import Timeline, after, before, greatest, least
 
 PAY_WITHIN = "15 minutes"
 
@@ -106,7 +106,11 @@ def payment_anomalies(order_events: DataFrame) -> DataFrame:
     # Some earlier charge differs from this one exactly if the least or the greatest does.
     pays = (
         Timeline.of(events, ["order_id"], EVENT_ORDER)
-        .before(created=greatest(is_create()), low=least(charge), high=greatest(charge))
+        .add(
+            created=before(greatest(is_create())),
+            low=before(least(charge)),
+            high=before(greatest(charge)),
+        )
         .rows.where(is_pay())
         .withColumn("no_create", ~F.coalesce("created", F.lit(False)))
         .withColumn("second_charge", (F.col("low") != charge) | (F.col("high") != charge))
@@ -129,7 +133,7 @@ def pay_latency_percentiles(order_events: DataFrame, accuracy: int = 10_000) ->
     events = _usable(order_events).where(is_create() | is_pay()).withColumn("is_pay", is_pay())
     paid = (
         Timeline.of(events, ["order_id"], ["event_time", "is_pay", "seq"])
-        .after(paid=nearest(F.when(is_pay(), F.col("event_time"))))
+        .add(paid=after(least(F.when(is_pay(), F.col("event_time")))))
         .rows.where(is_create() & present("paid"))
         .groupBy("order_id")
         .agg(F.min("event_time").alias("created"), F.min("paid").alias("paid"))

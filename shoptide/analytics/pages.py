@@ -18,7 +18,7 @@ from shoptide.functions.time import (
     tumbling_end,
 )
 from shoptide.operators.filters import filter_get_requests
-from shoptide.operators.timeline import Timeline, greatest
+from shoptide.operators.timeline import Timeline, before, greatest
 from shoptide.operators.windows import pane_counts, sliding_counts, sliding_top_n
 
 SIZE = "10 minutes"
@@ -49,7 +49,7 @@ def late_requests(
     arrivals = access_log.where(present("event_time")).select(
         "seq", "event_time", F.when(is_get(), F.col("url")).alias("url")
     )
-    clocked = Timeline.of(arrivals, [], ["seq"]).before(clock=greatest(F.col("event_time"))).rows
+    clocked = Timeline.of(arrivals, [], ["seq"]).add(clock=before(greatest(F.col("event_time")))).rows
     last_missed = F.least(epoch_ms("clock") - millis(delay), last_window_end(epoch_ms(), size, slide))
     missed = floor_div(last_missed - first_window_end(epoch_ms(), size, slide), millis(slide)) + 1
     return (

@@ -16,7 +16,7 @@ from shoptide.functions.events import has_text, present
 from shoptide.functions.time import elapsed_us, epoch_ms, epoch_us, floor_div, micros
 from shoptide.operators.filters import filter_pay_events
 from shoptide.operators.skew import skew_join
-from shoptide.operators.timeline import Timeline, greatest, least, nearest
+from shoptide.operators.timeline import Timeline, after, before, greatest, least, nearest
 
 TOLERANCE = "15 seconds"
 
@@ -88,14 +88,18 @@ def matched_pairs(
 def with_partner_distance(entries: DataFrame) -> DataFrame:
     """Add ``distance_us``: how far the nearest row of the other side with this id is, if any."""
     time, is_receipt = F.col("event_time"), F.col("is_receipt")
-    pay, receipt = nearest(F.when(~is_receipt, time)), nearest(F.when(is_receipt, time))
+    pay, receipt = F.when(~is_receipt, time), F.when(is_receipt, time)
     earlier = F.when(is_receipt, F.col("_last_pay")).otherwise(F.col("_last_receipt"))
     later = F.when(is_receipt, F.col("_next_pay")).otherwise(F.col("_next_receipt"))
     distance = F.when(has_text("tx_id"), F.least(elapsed_us(earlier, time), elapsed_us(time, later)))
     return (
         Timeline.of(entries, ["tx_id"], _LEDGER_ORDER)
-        .before(_last_pay=pay, _last_receipt=receipt)
-        .after(_next_pay=pay, _next_receipt=receipt)
+        .add(
+            _last_pay=before(greatest(pay)),
+            _last_receipt=before(greatest(receipt)),
+            _next_pay=after(least(pay)),
+            _next_receipt=after(least(receipt)),
+        )
         .rows.select(*entries.columns, distance.alias("distance_us"))
     )
 
@@ -160,9 +164,11 @@ def pair_neighbours(entries: DataFrame, tolerance: str = TOLERANCE) -> DataFrame
     completes_pair = fits(previous) & (F.col("_opening_side") != side)
     return (
         Timeline.of(entries, ["tx_id"], _LEDGER_ORDER)
-        .after(_following=nearest(F.struct("event_time", "is_receipt")))
-        .before(_previous=nearest(F.struct("event_time", "is_receipt", "order_id", "pay_channel")))
-        .before(_opening_side=nearest(F.when(~fits(previous), side)))
+        .add(
+            _following=after(nearest(F.struct("event_time", "is_receipt"))),
+            _previous=before(nearest(F.struct("event_time", "is_receipt", "order_id", "pay_channel"))),
+        )
+        .add(_opening_side=before(nearest(F.when(~fits(previous), side))))
         .rows.where(completes_pair | ~fits(following))
         .select(
             *entries.columns,
@@ -241,11 +247,11 @@ def _with_nearest_receipt(timeline: Timeline, tolerance: str) -> DataFrame:
         fields = (f"{name}.{field}" for field in ("seq", "event_time", "pay_channel"))
         return F.when(gap <= micros(tolerance), F.struct(gap.alias("gap"), *fields))
 
-    return (
-        timeline.before(earlier=greatest(candidate(F.bitwise_not("seq"))))
-        .after(later=least(candidate(F.col("seq"))))
-        .rows.withColumn("receipt", F.least(offer("earlier"), offer("later")))
+    both_sides = timeline.add(
+        earlier=before(greatest(candidate(F.bitwise_not("seq")))),
+        later=after(least(candidate(F.col("seq")))),
     )
+    return both_sides.rows.withColumn("receipt", F.least(offer("earlier"), offer("later")))
 
 
 def _entry(is_receipt: bool, order_id: Column, pay_channel: Column) -> Column:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.events import present
 from shoptide.functions.time import elapsed_us, epoch_ms, floor_div
-from shoptide.operators.timeline import Timeline, greatest
+from shoptide.operators.timeline import Timeline, before, greatest
 
 CANDIDATE_DELAYS_MS = (0, 100, 10_000, 60_000, 600_000, 3_600_000)
 
@@ -33,16 +33,15 @@ def feed_lateness_profile(
     ).where(present("event_time"))
     lateness = F.greatest(elapsed_us("event_time", "clock"), F.lit(0))
 
-    def rows_later_than(delay_ms: int):
-        return F.sum(F.when(lateness > delay_ms * 1_000, F.col("count")))
+    def rows_later_than(delay_ms: int) -> Column:
+        return F.sum(F.when(lateness > delay_ms * 1_000, F.col("copies")))
 
-    positions = arrivals.groupBy("feed", "seq", "event_time").count()
     measured = (
-        Timeline.of(positions, ["feed"], ["seq"], sample_from=arrivals)
-        .before(clock=greatest(F.col("event_time")))
+        Timeline.of(arrivals, ["feed"], ["seq"], copies="copies")
+        .add(clock=before(greatest(F.col("event_time"))))
         .rows.groupBy("feed")
         .agg(
-            F.sum("count").alias("timed_rows"),
+            F.sum("copies").alias("timed_rows"),
             F.array(*map(rows_later_than, delays_ms)).alias("late_rows"),
             floor_div(F.max(lateness), 1_000).alias("max_late_ms"),
         )
@@ -66,7 +65,7 @@ def _quality(name: str, rows: DataFrame) -> DataFrame:
     content = rows.drop("seq").columns
     copies = F.col("count")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, copies)))
 
     return (

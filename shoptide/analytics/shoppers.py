@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.events import BUY, CART, VIEW, behaved, present
+from shoptide.functions.events import BUY, CART, EVENT_ORDER, VIEW, behaved, present
 from shoptide.functions.time import elapsed_us, epoch_ms, local_day, micros
 from shoptide.operators.filters import filter_page_views
 from shoptide.operators.sequences import followed_by
 from shoptide.operators.skew import skew_join
-from shoptide.operators.timeline import Timeline, greatest
+from shoptide.operators.timeline import Timeline, before, greatest
 
 IDLE_GAP = "30 minutes"
 BUY_WITHIN = "15 minutes"
@@ -18,27 +18,23 @@ BUY_WITHIN = "15 minutes"
 
 def user_sessions(user_behavior: DataFrame, gap: str = IDLE_GAP) -> DataFrame:
     """One summary per visit; a visit ends when the shopper is idle for more than ``gap``."""
-    time = F.col("event_time")
-    events = user_behavior.where(present("user_id", "event_time")).withColumns(
-        {"has_item": present("item_id"), "item_id": F.zeroifnull("item_id")}
-    )
-    order = ["event_time", "has_item", "item_id"]
-    moments = events.groupBy("user_id", *order).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if(behaved(VIEW)).alias("views"),
-        F.count_if(behaved(BUY)).alias("buys"),
+    time, copies = F.col("event_time"), F.col("copies")
+    events = user_behavior.where(present("user_id", "event_time")).select(
+        "user_id", *EVENT_ORDER, "item_id", behaved(VIEW).alias("is_view"), behaved(BUY).alias("is_buy")
     )
     continues = F.coalesce(elapsed_us("previous", time) <= micros(gap), F.lit(False))
     return (
-        Timeline.of(moments, ["user_id"], order, sample_from=events)
-        .before(previous=greatest(time))
+        Timeline.of(events, ["user_id"], EVENT_ORDER, copies="copies")
+        .add(previous=before(greatest(time)))
         .with_columns(opens=F.when(~continues, time))
-        .before(opened=greatest(F.col("opens")))
+        .add(opened=before(greatest(F.col("opens"))))
         .rows.groupBy("user_id", epoch_ms(F.coalesce("opens", "opened")).alias("start_ms"))
         .agg(
             epoch_ms(F.max(time)).alias("end_ms"),
-            *(F.sum(name).alias(name) for name in ("event_count", "views", "buys")),
-            F.count_distinct(F.when(F.col("has_item"), F.col("item_id"))).alias("item_count"),
+            F.sum(copies).alias("event_count"),
+            F.sum(F.when(F.col("is_view"), copies).otherwise(0)).alias("views"),
+            F.sum(F.when(F.col("is_buy"), copies).otherwise(0)).alias("buys"),
+            F.count_distinct("item_id").alias("item_count"),
         )
     )
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONGEST_BIGINT = len(str(-(2**63)))
+_BIGINT_DIGITS = 19
 
 
 def salt(buckets: Column | int, *columns: Column | str) -> Column:
@@ -13,19 +15,26 @@ def salt(buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
-def polynomial_hash(identifier: Column | str, seed: int) -> Column:
-    """Unsigned 32-bit hash of an integer's decimal text: ``h = h * seed + code`` per character.
+def polynomial_hash(identifier: str, seed: int) -> Column:
+    """Unsigned 32-bit hash of an integer column's decimal text: ``h = h * seed + code``.
 
-    The recurrence is written out as a weighted sum of characters, because Spark compiles that
-    whereas it would interpret a fold over an array.
+    The recurrence is written out as a weighted sum over the decimal places. Spark compiles that to
+    plain arithmetic, whereas it would interpret a fold over the characters.
     """
-    column = F.col(identifier) if isinstance(identifier, str) else identifier
-    backwards = F.reverse(column.cast("bigint").cast("string"))
-    terms = [
-        F.ascii(backwards.substr(place + 1, 1)).cast("bigint") * pow(seed, place, 2**32)
-        for place in range(_LONGEST_BIGINT)
-    ]
-    return sum(terms[1:], terms[0]).bitwiseAND(2**32 - 1)
+    weights = [pow(seed, place, 2**32) for place in range(_BIGINT_DIGITS + 1)]
+    digits = " + ".join(
+        f"`{identifier}` div {10**place}L % 10L * {weights[place]}L" for place in range(_BIGINT_DIGITS)
+    )
+    # By length of the text: the hash of nothing but zeros, and what a leading minus changes in it.
+    zeros = [ord("0") * weight for weight in accumulate(weights)]
+    minus = [(ord("-") - ord("0")) * weight for weight in weights]
+
+    def by_length(values: list[int]) -> str:
+        listed = ", ".join(f"{value}L" for value in values)
+        return f"element_at(array({listed}), length(string(`{identifier}`)))"
+
+    total = f"abs({digits}) + {by_length(zeros)} + IF(`{identifier}` < 0, {by_length(minus)}, 0)"
+    return F.expr(total).bitwiseAND(2**32 - 1)
 
 
 def check_bitmap_size(bits: int) -> int:
@@ -35,7 +44,7 @@ def check_bitmap_size(bits: int) -> int:
     return bits
 
 
-def bitmap_position(identifier: Column | str, bits: int, seed: int) -> Column:
+def bitmap_position(identifier: str, bits: int, seed: int) -> Column:
     """The position of an integer id in a hashed bitmap of ``bits`` positions."""
     return polynomial_hash(identifier, seed).bitwiseAND(check_bitmap_size(bits) - 1)
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoptide.analytics import items, pages
 from shoptide.functions.events import VIEW, behaved, is_get
@@ -35,8 +34,7 @@ class WindowCounter:
 
     @property
     def output(self) -> Output:
-        fields = StructType.fromDDL(self.log.events.schema)
-        keys = (f"{key} {fields[key].dataType.simpleString()}" for key in self.keys)
+        keys = (f"{key} {self.log.events.types[key]}" for key in self.keys)
         return Output("counts", ", ".join(["window_end bigint", *keys, "cnt bigint"]))
 
     def __str__(self) -> str:

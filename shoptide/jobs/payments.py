@@ -77,7 +77,11 @@ def _age_at(time: Column) -> Column:
 
 
 def _run_on_ledger(job: StreamJob, step: Callable[[Stretch], None]) -> StreamJob:
-    """Time moves with the slower of the two logs, so neither can run ahead of the other."""
+    """Time moves with the slower of the two logs, so neither can run ahead of the other.
+
+    Spark checkpoints only the combined watermark. After a restart, time therefore stands still
+    until each log has delivered a row.
+    """
     if not job.config.second_source:
         raise ValueError("reconciliation needs the receipts as its second source")
     order_events = job.read(ORDER_LINES)

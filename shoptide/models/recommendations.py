@@ -34,26 +34,23 @@ def recommend(history: DataFrame, n: int = 10, shrinkage: float = 20.0) -> DataF
     events = _interactions(history)
     known = materialize(events.select("user_id", "item_id").distinct())
     items, measured = materialize_measured(_popularity(events), total=F.sum("popularity"))
-    shelved = items.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_ITEMS))))
+    shelves = materialize(_shelves(items))
 
-    familiar = skew_join(known, shelved.select("item_id", "shelf"), ["item_id"])
-    last_page = floor_div(F.col("known") + n - 1, _ITEMS_PER_PAGE)
-    wanted = materialize(
-        familiar.groupBy("user_id", "shelf")
-        .agg(F.count(F.lit(1)).alias("known"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-    )
     own_taste = F.when(F.col("shelf") != _ALL_ITEMS, F.col("known") / F.col("shelf_popularity"))
-    taste = F.zeroifnull(own_taste) + shrinkage / (measured["total"] or 1)
-    spread = wanted.repartition(task_count(wanted), "user_id", "shelf", "page")
-    offers = (
-        skew_join(spread, _pages(shelved), ["shelf", "page"], sample_from=wanted)
-        .select("user_id", "known", taste.alias("taste"), F.inline("entries"))
-        .where(F.col("place") <= F.col("known") + n)
-        .select("user_id", "item_id", (F.col("taste") * F.col("popularity")).alias("score"))
+    tastes = materialize(
+        skew_join(known, shelves, ["item_id"])
+        .groupBy("user_id", "shelf", "shelf_popularity")
+        .agg(F.count(F.lit(1)).alias("known"))
+        .select(
+            "user_id",
+            "shelf",
+            (F.col("known") + n).alias("depth"),
+            (F.zeroifnull(own_taste) + shrinkage / (measured["total"] or 1)).alias("taste"),
+        )
     )
     unseen = (
-        offers.groupBy("user_id", "item_id")
+        _offers(tastes, shelves)
+        .groupBy("user_id", "item_id")
         .agg(F.max("score").alias("score"))
         .join(known, ["user_id", "item_id"], "anti")
     )
@@ -87,15 +84,35 @@ def _popularity(events: DataFrame) -> DataFrame:
     return audiences.groupBy("item_id").agg(steady).join(usual, "item_id")
 
 
-def _pages(shelved: DataFrame) -> DataFrame:
-    """Each shelf in order of popularity, cut into pages of ``entries``."""
+def _shelves(items: DataFrame) -> DataFrame:
+    """Every item on both its shelves, with its ``place`` there and the ``shelf_popularity``."""
+    shelved = items.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_ITEMS))))
     ordered = shelved.withColumn("rarity", -F.col("popularity"))
-    placed = Timeline.of(ordered, ["shelf"], ["rarity", "item_id"]).numbered("place")
+    timeline = Timeline.of(ordered, ["shelf"], ["rarity", "item_id"])
+    return timeline.numbered("place", shelf_popularity=total(F.col("popularity"))).rows.drop("rarity")
+
+
+def _offers(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Score the items down to each shopper's ``depth`` on each of their shelves.
+
+    Every shelf offers enough new items that score at least what the one at its depth does. So no
+    item below the best of these scores is needed, which rules out most before any shuffle.
+    """
+    score = F.col("taste") * F.col("popularity")
+    at_depth = shelves.select("shelf", F.col("place").alias("depth"), "popularity")
+    assured = skew_join(tastes, at_depth, ["shelf", "depth"]).groupBy("user_id")
+    last_page = floor_div(F.col("depth") - 1, _ITEMS_PER_PAGE)
+    wanted = materialize(
+        tastes.join(assured.agg(F.max(score).alias("assured")), "user_id", "left")
+        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+        .repartition(task_count(tastes), "user_id", "page")
+    )
+    pages = shelves.groupBy("shelf", floor_div(F.col("place") - 1, _ITEMS_PER_PAGE).alias("page")).agg(
+        F.collect_list(F.struct("place", "item_id", "popularity")).alias("entries")
+    )
     return (
-        placed.overall(shelf_popularity=total(F.col("popularity")))
-        .rows.groupBy("shelf", floor_div(F.col("place") - 1, _ITEMS_PER_PAGE).alias("page"))
-        .agg(
-            F.max("shelf_popularity").alias("shelf_popularity"),
-            F.collect_list(F.struct("place", "item_id", "popularity")).alias("entries"),
-        )
+        skew_join(wanted, pages, ["shelf", "page"])
+        .select("user_id", "depth", "taste", "assured", F.inline("entries"))
+        .where((F.col("place") <= F.col("depth")) & (score >= F.zeroifnull("assured")))
+        .select("user_id", "item_id", score.alias("score"))
     )

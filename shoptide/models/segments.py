@@ -28,7 +28,8 @@ def shopper_segments(user_behavior: DataFrame, k: int = 5, seed: int = 1) -> Dat
     points, measured = materialize_measured(
         shoppers.groupBy(*_COUNTERS).count().withColumn("features", array_to_vector(F.array(*point)))
     )
-    if not measured["rows"]:
+    k = min(k, measured["rows"])
+    if k < 2:
         return shoppers.withColumn("segment", F.lit(0))
 
     model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=5e-3).fit(points)

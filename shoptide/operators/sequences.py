@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.events import EVENT_ORDER
 from shoptide.functions.time import EVENT_TIME, epoch_us, micros
-from shoptide.operators.timeline import Timeline, nearest
+from shoptide.operators.timeline import Timeline, after, nearest
 
 
 def followed_by(
@@ -32,7 +32,7 @@ def followed_by(
     timeline = Timeline.of(events.where(opens | closes), keys, order)
     in_time = F.col("follower")[EVENT_TIME] < F.col("deadline")
     return (
-        timeline.after(follower=nearest(closing))
+        timeline.add(follower=after(nearest(closing)))
         .rows.where(opens)
         .withColumn("deadline", F.timestamp_micros(epoch_us() + micros(within)))
         .withColumn("follower", F.when(in_time, F.col("follower")))

@@ -7,10 +7,11 @@ results are the same whatever it holds.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate, groupby
+from dataclasses import dataclass
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.hashing import salt
@@ -18,52 +19,70 @@ from shoptide.functions.hashing import salt
 MIN_SLICE_ROWS_SETTING = "spark.shoptide.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
-# At most MAX_SLICES hot keys and cut points exist, which is what makes them safe to broadcast.
-MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
+# There are never more hot keys or cut points than this, which makes them safe to broadcast.
+MAX_CUTS = 32_768
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 
 
-def key_struct(keys: Sequence[str]) -> Column:
-    """The key columns as one value, under which null equals null."""
-    return F.struct(*keys)
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than a task's fair share of rows, and where to cut them.
 
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> pa.Table:
-    """One row for each key that holds more than a task's fair share of ``rows``.
-
-    ``_key`` is the key and ``_slices`` the number of slices it needs. ``_cuts`` lists, ascending
-    by ``order``, where each slice but the first begins. Slices are numbered across all hot keys,
-    this key's from ``_first_slice``.
+    The table has a row per ``_key``, with the number of ``_slices`` it needs. ``_cuts`` lists, in
+    order, where each slice but the first begins. Slices are numbered across all hot keys, this
+    key's from ``_first_slice``.
     """
-    sample, per_slice = _sorted_sample(rows, keys, order or keys)
-    cuts, start = [], 0
-    for _, run in groupby(sample["_key"].to_pylist()):
-        stop = start + sum(1 for _ in run)
-        if stop - start > per_slice:
-            cuts.append(range(start + per_slice, stop, per_slice))
-        start = stop
-
-    def take(column: str, places: list[int]) -> pa.Array:
-        return sample[column].take(pa.array(places, pa.int64())).combine_chunks()
-
-    slices = [len(places) + 1 for places in cuts]
-    offsets = pa.array(accumulate(map(len, cuts), initial=0), pa.int32())
-    positions = take("_position", [place for places in cuts for place in places])
-    return pa.table(
-        {
-            "_key": take("_key", [places[0] for places in cuts]),
-            "_slices": pa.array(slices, pa.int32()),
-            "_first_slice": pa.array(list(accumulate(slices, initial=0))[:-1], pa.int32()),
-            "_cuts": pa.ListArray.from_arrays(offsets, positions),
-        }
-    )
-
 
-def with_hot_key_columns(rows: DataFrame, keys: Sequence[str], hot: pa.Table) -> DataFrame:
-    """Attach the columns of `find_hot_keys` to each row; they are null for ordinary keys."""
-    bounded = F.broadcast(rows.sparkSession.createDataFrame(hot))
-    return rows.join(bounded, key_struct(keys) == F.col("_key"), "left").drop("_key")
+    _keys: tuple[str, ...]
+    _order: tuple[str, ...]
+    _table: pa.Table
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+        """Sample ``rows``; None if no key is hot. A null key is a key like any other."""
+        spark = rows.sparkSession
+        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        slices = min(task_count(rows) * _SLICES_PER_TASK, MAX_CUTS // 2)
+        total = rows.count()
+        slice_rows = max(total // slices + 1, smallest)
+        if total <= slice_rows:
+            return None
+
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = (
+            rows.select(*keys, *order)
+            .sample(per_slice / slice_rows, seed=0)
+            .select(F.struct(*keys).alias("_key"), F.struct(*(order or keys)).alias("_position"))
+            .orderBy("_key", "_position")
+            .limit(2 * slices * per_slice)
+        )
+        table = _cut_every(sample.toArrow(), per_slice)
+        return cls(tuple(keys), tuple(order), table) if table.num_rows else None
+
+    def has_tied_cuts(self) -> bool:
+        """Whether rows that are equal in key and order would fill a slice by themselves."""
+        return any(a == b for cuts in self._table["_cuts"] for a, b in pairwise(cuts))
+
+    def with_slice_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices``: over how many tasks the row's key is to be spread."""
+        return self._attach(rows, "_slices").fillna(1, ["_slices"])
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the row's ``_slice`` and its key's ``_first_slice``; null for ordinary keys."""
+        most_cuts = max(self._table["_slices"].to_pylist()) - 1
+        rows = self._attach(rows, "_first_slice", "_cuts").withColumn("_passed", F.lit(0))
+        # A binary search over the cut points, one projection per step.
+        for bit in reversed(range(most_cuts.bit_length())):
+            probe = F.col("_passed") + (1 << bit)
+            reached = F.try_element_at("_cuts", probe) <= F.struct(*self._order)
+            rows = rows.withColumn("_passed", F.when(reached, probe).otherwise(F.col("_passed")))
+        numbered = rows.withColumn("_slice", F.col("_first_slice") + F.col("_passed"))
+        return numbered.drop("_passed", "_cuts")
+
+    def _attach(self, rows: DataFrame, *columns: str) -> DataFrame:
+        bounded = F.broadcast(rows.sparkSession.createDataFrame(self._table.select(["_key", *columns])))
+        return rows.join(bounded, F.struct(*self._keys) == F.col("_key"), "left").drop("_key")
 
 
 def skew_join(
@@ -80,15 +99,13 @@ def skew_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join must be inner, left, semi or anti, not {how!r}")
-    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
-    if not hot.num_rows:
+    hot = HotKeys.find(rows if sample_from is None else sample_from, keys)
+    if not hot:
         return rows.join(other, list(keys), how)
 
-    hot = hot.select(["_key", "_slices"])
-    slices = F.coalesce("_slices", F.lit(1)).cast("bigint")
-    salted = with_hot_key_columns(rows, keys, hot).withColumn("_salt", salt(slices, *rows.columns))
-    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    copies = with_hot_key_columns(other, keys, hot).withColumn("_salt", every_salt)
+    slices = F.col("_slices")
+    salted = hot.with_slice_count(rows).withColumn("_salt", salt(slices, *rows.columns))
+    copies = hot.with_slice_count(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -97,22 +114,26 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _sorted_sample(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[pa.Table, int]:
-    """A sample by key and order, and how many of its rows stand for one full slice."""
-    smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(task_count(rows) * _SLICES_PER_PARTITION, MAX_SLICES // 2)
-    total = rows.count()
-    slice_rows = max(total // slices + 1, smallest)
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    if total <= slice_rows:
-        return pa.table({"_key": pa.nulls(0), "_position": pa.nulls(0)}), per_slice
-
-    sample = (
-        rows.select(key_struct(keys).alias("_key"), F.struct(*order).alias("_position"))
-        .sample(per_slice / slice_rows, seed=0)
-        .orderBy("_key", "_position")
-        .limit(2 * slices * per_slice)
+def _cut_every(sample: pa.Table, per_slice: int) -> pa.Table:
+    """The table of `HotKeys` from a sorted sample in which ``per_slice`` rows stand for a slice."""
+    cuts, start = [], 0
+    for _, run in groupby(sample["_key"].to_pylist()):
+        stop = start + sum(1 for _ in run)
+        if stop - start > per_slice:
+            cuts.append(range(start + per_slice, stop, per_slice))
+        start = stop
+
+    def take(column: str, places: list[int]) -> pa.Array:
+        return sample[column].take(pa.array(places, pa.int64())).combine_chunks()
+
+    slices = [len(places) + 1 for places in cuts]
+    offsets = pa.array(accumulate(map(len, cuts), initial=0), pa.int32())
+    positions = take("_position", [place for places in cuts for place in places])
+    return pa.table(
+        {
+            "_key": take("_key", [places[0] for places in cuts]),
+            "_slices": pa.array(slices, pa.int64()),
+            "_first_slice": pa.array(list(accumulate(slices, initial=0))[:-1], pa.int32()),
+            "_cuts": pa.ListArray.from_arrays(offsets, positions),
+        }
     )
-    return sample.toArrow(), per_slice

@@ -3,6 +3,9 @@
 A plain window function sorts all rows of a key in one task. A `Timeline` cuts every hot key into
 consecutive slices, runs the window within the slices, and completes each slice with a summary of
 the others. Without hot keys it is exactly the plain window: one shuffle and a sort.
+
+    timeline = Timeline.of(requests, ["ip"], ["event_time", "seq"])
+    timeline.add(previous_url=before(nearest(F.col("url")))).rows
 """
 
 from __future__ import annotations
@@ -10,44 +13,83 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import find_hot_keys, with_hot_key_columns
+from shoptide.operators.skew import HotKeys
 
 _WHOLE = "_whole"
+_BEFORE, _AFTER, _ALL = "before", "after", "all"
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A summary of rows that can be put together from those of their parts; null over none."""
+    """A summary of rows that can be put together from those of their parts; null over none.
+
+    It covers all rows of a key, unless narrowed by `before` or `after`.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     positional: bool = False
+    covers: str = _ALL
+
+    def over(self, value: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The fold of ``value`` as a window function."""
+        window = Window.partitionBy(*groups)
+        if self.covers == _ALL:
+            if self.positional:
+                raise ValueError("the nearest value needs a direction: use before or after")
+            return self.aggregate(value).over(window)
+        # Spark recomputes a frame that ends at the last row for every row, so sort in reverse.
+        window = window.orderBy(*map(F.desc if self.covers == _AFTER else F.asc, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def of_slice(self, order: Sequence[str]) -> Column:
+        """Aggregate: what a whole slice contributes to the rows of other slices."""
+        if not self.positional:
+            return self.aggregate(self.value)
+        pick = F.min_by if self.covers == _AFTER else F.max_by
+        return pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
+    def complete(self, in_slice: Column, over_slices: Column) -> Column:
+        """The fold over a key, from that over the row's slice and that over whole slices."""
+        if self.covers == _ALL:
+            return F.coalesce(over_slices, in_slice)
+        return self.merge(in_slice, over_slices)
 
 
 def total(value: Column) -> Fold:
-    """The sum of the non-null ``value``s."""
+    """The sum of the non-null values."""
     return Fold(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
 def greatest(value: Column) -> Fold:
-    """The greatest non-null ``value``."""
+    """The greatest non-null value."""
     return Fold(value, F.max, F.greatest)
 
 
 def least(value: Column) -> Fold:
-    """The least non-null ``value``."""
+    """The least non-null value."""
     return Fold(value, F.min, F.least)
 
 
 def nearest(value: Column) -> Fold:
-    """The non-null ``value`` closest to the row in question."""
+    """The non-null value closest to the row in question."""
     return Fold(value, lambda part: F.last(part, ignorenulls=True), F.coalesce, positional=True)
 
 
+def before(fold: Fold) -> Fold:
+    """A fold over only the key's earlier rows."""
+    return replace(fold, covers=_BEFORE)
+
+
+def after(fold: Fold) -> Fold:
+    """A fold over only the key's later rows."""
+    return replace(fold, covers=_AFTER)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in order within each key. Successive steps share one shuffle."""
@@ -64,12 +106,16 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         sample_from: DataFrame | None = None,
+        copies: str | None = None,
     ) -> Timeline:
         """Order ``rows`` per key, or all together if there are no keys.
 
-        The ``order`` columns must not be null and must tell a key's rows apart. This samples the
-        input right away to find hot keys; ``sample_from`` may name a cheaper DataFrame with the
-        same key and order columns to sample instead.
+        This samples the input right away to find hot keys. ``sample_from`` may name a cheaper
+        DataFrame with the same key and order columns to sample instead.
+
+        The ``order`` columns must not be null and must tell a key's rows apart. If exact copies
+        of rows can occur, name a column in ``copies``. It will say how many rows each one stands
+        for, since copies cannot be sliced and are merged where there are too many.
         """
         sample = rows if sample_from is None else sample_from
         if not keys:
@@ -77,11 +123,12 @@ class Timeline:
             whole = F.xxhash64(order[0]).bitwiseAND(0)
             rows, sample = rows.withColumn(_WHOLE, whole), sample.withColumn(_WHOLE, whole)
             keys = [_WHOLE]
-        hot = find_hot_keys(sample, keys, order)
-        if hot.num_rows:
-            most_cuts = max(hot["_slices"].to_pylist()) - 1
-            rows = _number_slices(with_hot_key_columns(rows, keys, hot), order, most_cuts)
-        return cls(rows, tuple(keys), tuple(order), bool(hot.num_rows))
+        hot = HotKeys.find(sample, keys, order)
+        if copies and hot and hot.has_tied_cuts():
+            rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(copies))
+        elif copies:
+            rows = rows.withColumn(copies, F.lit(1).cast("bigint"))
+        return cls(hot.with_slice(rows) if hot else rows, tuple(keys), tuple(order), bool(hot))
 
     @property
     def rows(self) -> DataFrame:
@@ -91,80 +138,36 @@ class Timeline:
     def with_columns(self, **columns: Column) -> Timeline:
         return replace(self, _rows=self._rows.withColumns(columns))
 
-    def before(self, **folds: Fold) -> Timeline:
-        """Add a column per fold, taken over the key's earlier rows."""
-
-        def frame(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-            return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-        return self._fold(folds, frame, F.max_by)
-
-    def after(self, **folds: Fold) -> Timeline:
-        """Add a column per fold, taken over the key's later rows."""
-
-        # Spark recomputes a frame that ends at the last row for every row, so sort in reverse.
-        def frame(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-            return window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-        return self._fold(folds, frame, F.min_by)
-
-    def overall(self, **folds: Fold) -> Timeline:
-        """Add a column per fold, taken over all rows of the key."""
-        if any(fold.positional for fold in folds.values()):
-            raise ValueError("the nearest value needs a direction: use before or after")
-        return self._fold(folds, lambda window, _: window, F.max_by)
-
-    def numbered(self, name: str) -> Timeline:
-        """Add each row's place within its key, from 1."""
-        counted = self.before(**{name: total(F.lit(1))})
+    def numbered(self, name: str, **more: Fold) -> Timeline:
+        """Add each row's place within its key, from 1, and `add` any further folds."""
+        counted = self.add(**{name: before(total(F.lit(1)))}, **more)
         return counted.with_columns(**{name: F.zeroifnull(name) + 1})
 
-    def _fold(
-        self,
-        folds: dict[str, Fold],
-        frame: Callable[[WindowSpec, Sequence[str]], WindowSpec],
-        pick: Callable[[Column, Column], Column],
-    ) -> Timeline:
-        groups = (*self._keys, "_slice") if self._sliced else self._keys
-        window = frame(Window.partitionBy(*groups), self._order)
+    def add(self, **folds: Fold) -> Timeline:
+        """Add a column per fold. Folds given together share one pass over the hot keys."""
+        groups = (*self._keys, "_first_slice", "_slice") if self._sliced else self._keys
         local = self._rows.withColumns(
-            {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
+            {name: fold.over(fold.value, groups, self._order) for name, fold in folds.items()}
         )
         if not self._sliced:
             return replace(self, _rows=local)
 
-        def summary(fold: Fold) -> Column:
-            if not fold.positional:
-                return fold.aggregate(fold.value)
-            return pick(fold.value, F.when(fold.value.isNotNull(), F.struct(*self._order)))
-
         outside = {name: f"_outside_{name}" for name in folds}
-        across = frame(Window.partitionBy("_first_slice"), ["_slice"])
+        # A filter on `_slice` itself would make Catalyst inline the whole search that computes it.
         other_slices = (
             self._rows.where(F.col("_first_slice").isNotNull())
             .groupBy("_first_slice", "_slice")
-            .agg(*(summary(fold).alias(name) for name, fold in folds.items()))
+            .agg(*(fold.of_slice(self._order).alias(name) for name, fold in folds.items()))
             .select(
                 "_slice",
                 *(
-                    fold.aggregate(F.col(name)).over(across).alias(outside[name])
+                    fold.over(F.col(name), ["_first_slice"], ["_slice"]).alias(outside[name])
                     for name, fold in folds.items()
                 ),
             )
         )
-        # One row per slice of a hot key, which `find_hot_keys` bounds.
+        # One row per slice of a hot key, and `HotKeys` bounds the number of those.
         merged = local.join(F.broadcast(other_slices), "_slice", "left").withColumns(
-            {name: fold.merge(F.col(name), F.col(outside[name])) for name, fold in folds.items()}
+            {name: fold.complete(F.col(name), F.col(outside[name])) for name, fold in folds.items()}
         )
         return replace(self, _rows=merged.drop(*outside.values()))
-
-
-def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Find each row's slice by a binary search over its key's cut points."""
-    rows = rows.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = F.col("_passed") + (1 << bit)
-        reached = F.try_element_at("_cuts", probe) <= F.struct(*order)
-        rows = rows.withColumn("_passed", F.when(reached, probe).otherwise(F.col("_passed")))
-    numbered = rows.withColumn("_slice", F.col("_first_slice") + F.col("_passed"))
-    return numbered.drop("_passed", "_cuts", "_slices")

@@ -26,6 +26,7 @@ from shoptide.operators.ranking import top_n
 from shoptide.operators.skew import task_count
 
 _WINDOWS_PER_MASK = 62
+_MAX_THRESHOLDS = 2**17
 
 
 def with_window_end(windowed: DataFrame) -> DataFrame:
@@ -88,39 +89,51 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], size: str, slide: str
     return each_window(spread, slide).select(*keys, "window_end", "cnt")
 
 
-def sliding_top_n(panes: DataFrame, key: str, n: int, size: str, slide: str) -> DataFrame:
-    """The ``n`` keys with the greatest ``cnt`` in each window, from `pane_counts`.
+def sliding_top_n(
+    panes: DataFrame, key: str, n: int, size: str, slide: str, by: str = "cnt"
+) -> DataFrame:
+    """The ``n`` keys with the greatest positive ``by`` in each window, from `pane_counts`.
 
-    The long tail is discarded before runs are expanded. For each stretch of windows, the panes
-    that lie in all of them give every key a count it is sure to have throughout. A run below the
-    n-th best of these sure counts cannot be ranked anywhere in the stretch.
+    The long tail is discarded before runs are expanded. Within a stretch of windows, a key is
+    sure to have what the panes in all of them add, less what any pane touching them takes away.
+    A run below the n-th best of these sure values cannot be ranked anywhere in the stretch.
     """
     step = millis(slide)
     stretch = max(millis(size) // step // 2, 1) * step
     first, last, start = F.col("first_end"), F.col("last_end"), F.col("_stretch")
+    stop = start + stretch - step
 
     def stretch_of(end: Column) -> Column:
         return floor_to(end - millis(size), stretch) + millis(size)
 
     touched = F.explode(F.sequence(stretch_of(first), stretch_of(last), F.lit(stretch)))
+    certain = F.when(((first <= start) & (last >= stop)) | (F.col(by) < 0), F.col(by))
+    # Both uses of the panes group by key, so they can share this shuffle.
+    panes = panes.repartition(key)
     sure = (
         panes.withColumn("_stretch", touched)
-        .where((first <= start) & (last >= start + stretch - step))
-        .groupBy("_stretch", key)
-        .agg(F.sum("cnt").alias("_needed"))
+        .where(certain.isNotNull())
+        .groupBy(key, "_stretch")
+        .agg(F.sum(by).alias("_needed"))
+        .where(F.col("_needed") > 1)
+    )
+    # A stretch without a threshold is merely not pruned, so bounding their number loses nothing.
+    thresholds = (
+        top_n(sure, key, n, "_needed", ["_stretch"])
+        .where(F.col("row_num") == n)
+        .select("_stretch", "_needed")
+        .orderBy(F.desc("_needed"))
+        .limit(_MAX_THRESHOLDS)
     )
-    needed = top_n(sure, key, n, "_needed", ["_stretch"]).where(F.col("row_num") == n)
     contenders = (
         steady_runs(panes, [key], slide)
         .withColumn("_stretch", touched)
-        .join(needed.select("_stretch", "_needed"), "_stretch", "left")
-        .where(F.col("cnt") >= F.zeroifnull("_needed"))
-        .withColumns(
-            {"first_end": F.greatest(first, start), "last_end": F.least(last, start + stretch - step)}
-        )
+        .join(F.broadcast(thresholds), "_stretch", "left")
+        .where(F.col(by) >= F.greatest("_needed", F.lit(1)))
+        .withColumns({"first_end": F.greatest(first, start), "last_end": F.least(last, stop)})
         .drop("_stretch", "_needed")
     )
-    return top_n(each_window(contenders, slide), key, n)
+    return top_n(each_window(contenders, slide), key, n, by)
 
 
 def sliding_distinct_counts(events: DataFrame, value: str, size: str, slide: str) -> DataFrame:

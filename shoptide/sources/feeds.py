@@ -18,6 +18,11 @@ class Feed:
     name: str
     schema: str
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each column."""
+        return dict(column.split() for column in self.schema.split(","))
+
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps this feed."""
         return join(data_dir, f"{self.name}.parquet")

@@ -47,7 +47,7 @@ class LogFormat:
 
         Works on batches and streams alike, and never fails on the contents of a line.
         """
-        tokens = F.split("line", self.separator, len(self.fields) + 1)
+        tokens = F.col("_tokens")
         used = {place: field for place, field in enumerate(self.fields) if field}
         values = F.struct(
             (F.size(tokens) >= len(self.fields)).alias("_complete"),
@@ -59,10 +59,14 @@ class LogFormat:
             for field in used.values()
             if field.reason == reason
         ]
-        # Filters cannot move below a generator, so later ones do not split the line again.
-        typed = lines.withColumn("_values", F.array(values)).select("*", F.inline_outer("_values"))
         reason = F.coalesce(F.when(~F.col("_complete"), TOO_FEW_FIELDS), *faults)
-        return typed.withColumn("reason", reason).drop("_values", "_complete")
+        # Filters cannot move below a generator, so later ones do not parse the line again.
+        return (
+            lines.withColumn("_tokens", F.split("line", self.separator, len(self.fields) + 1))
+            .select(*lines.columns, F.inline_outer(F.array(values)))
+            .withColumn("reason", reason)
+            .drop("_complete")
+        )
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
         """The events among parsed lines."""

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.events import present
-from shoptide.functions.time import EVENT_TIME, SHOP_UTC_OFFSET_HOURS
+from shoptide.functions.time import (
+    EVENT_TIME,
+    SHOP_UTC_OFFSET_HOURS,
+    epoch_ms,
+    first_window_end,
+    last_window_end,
+    millis,
+)
 from shoptide.operators.bitmaps import count_positions
 from shoptide.operators.windows import with_window_end
 from shoptide.streaming.job import IN_ORDER
@@ -38,13 +45,16 @@ def window_counts(
     events: DataFrame, counted: Column, keys: Sequence[str], size: str, slide: str | None = None
 ) -> DataFrame:
     """``cnt`` per tumbling or sliding window and non-null keys of a watermarked stream."""
-    counts = (
-        events.withColumn("_counted", counted & present(*keys))
-        .withColumns({key: F.when(F.col("_counted"), F.col(key)) for key in keys})
-        .groupBy(F.window(EVENT_TIME, size, slide), *keys)
+    masked = events.withColumn("_counted", counted & present(*keys)).withColumns(
+        {key: F.when(F.col("_counted"), F.col(key)) for key in keys}
+    )
+    return (
+        _once_per_window(masked, size, slide or size)
+        .groupBy("_closes", *keys)
         .agg(F.count_if("_counted").alias("cnt"))
+        .where(F.col("cnt") > 0)
+        .select(epoch_ms("_closes").alias("window_end"), *keys, "cnt")
     )
-    return with_window_end(counts.where(F.col("cnt") > 0))
 
 
 def salted_window_counts(events: DataFrame, counted: Column, salt: Column, size: str) -> DataFrame:
@@ -89,3 +99,17 @@ def running_counts(events: DataFrame, groups: Sequence[Column | str]) -> DataFra
             (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
         )
     )
+
+
+def _once_per_window(events: DataFrame, size: str, slide: str) -> DataFrame:
+    """Each event once per window, with the time at which that ``_closes``.
+
+    Like ``F.window``, this hands the event time's watermark on through the column's metadata. But
+    ``F.window`` generates code for each overlapping window, which takes seconds to compile for 120.
+    """
+    first, last = (end(epoch_ms(), size, slide) for end in (first_window_end, last_window_end))
+    return (
+        events.withColumn("_closes", F.explode(F.sequence(first, last, F.lit(millis(slide)))))
+        .withColumn("_closes", F.timestamp_millis("_closes"))
+        .withMetadata("_closes", events.schema[EVENT_TIME].metadata)
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,3 +51,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as ``explain`` prints it; once the result has been computed, the one that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
