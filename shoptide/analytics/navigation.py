@@ -10,7 +10,7 @@ from shoptide.functions.time import elapsed_us, micros
 from shoptide.operators.filters import filter_get_requests
 from shoptide.operators.graphs import breadth_first, page_rank
 from shoptide.operators.skew import skew_join
-from shoptide.operators.timeline import Timeline, nearest
+from shoptide.operators.timeline import Timeline, before, nearest
 from shoptide.sources.scratch import materialize
 
 HOME_PAGE = "/"
@@ -25,7 +25,7 @@ def moves(access_log: DataFrame, max_pause: str = MAX_PAUSE) -> DataFrame:
     soon = elapsed_us("previous.event_time", "event_time") <= micros(max_pause)
     return (
         Timeline.of(pages, ["ip"], EVENT_ORDER)
-        .before(previous=nearest(F.struct("url", "event_time")))
+        .add(previous=before(nearest(F.struct("url", "event_time"))))
         .rows.where(soon & (F.col("previous.url") != url))
         .select("ip", F.col("previous.url").alias("from_url"), url.alias("to_url"))
     )
