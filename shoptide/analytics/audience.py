@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.hashing import salt, word_bit
+from shoptide.functions.hashing import salt
 from shoptide.functions.time import HOUR_MS, local_day, tumbling_end
+from shoptide.operators import bloom
+from shoptide.operators.bloom import BloomFilter
 from shoptide.operators.filters import filter_page_views
 
 # 2**14 entries give both kinds of sketch a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14
 
-# With up to 3 users per word and 6 bits each, under 0.3% of newcomers look familiar.
-USERS_PER_WORD = 3
-_BITS_PER_USER = 6
-
 _TILES = 4
 
 
@@ -80,49 +78,25 @@ def audience_overlap(user_behavior: DataFrame) -> DataFrame:
     )
 
 
-def visitor_memory(user_behavior: DataFrame, words: int, earlier: DataFrame | None = None) -> DataFrame:
-    """A blocked Bloom filter of all viewers, as rows ``word, bits``, added to an ``earlier`` one."""
-    marks = _daily_marks(user_behavior, words).select("word", "bits")
-    marks = marks if earlier is None else marks.unionByName(earlier)
-    return marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-
-
-def is_crowded(memory: DataFrame, words: int, tolerated: float = 0.01) -> bool:
-    """Whether a `visitor_memory` would take more than a share of newcomers for returning users."""
-    all_bits_set = F.pow(F.bit_count("bits") / 64, _BITS_PER_USER)
-    return memory.agg(F.zeroifnull(F.sum(all_bits_set))).first()[0] / words > tolerated
-
-
-def new_visitors(user_behavior: DataFrame, words: int, earlier: DataFrame | None = None) -> DataFrame:
+def new_visitors(user_behavior: DataFrame, size: int, memory: Sequence[BloomFilter] = ()) -> DataFrame:
     """Per local day: the exact ``visitors``, and the ``new_visitors`` no earlier day had.
 
-    Earlier days are known only through a `visitor_memory` of ``words`` words: ``earlier`` for
-    those before this input. It can mistake a newcomer for a returning user, never the reverse.
+    Earlier days are known only through Bloom filters: ``memory`` for those before this input, and
+    a running one of ``size`` words for those in it. They can mistake a newcomer for a returning
+    user, never the reverse.
     """
-    visitors = _daily_marks(user_behavior, words).distinct()
-    if earlier is not None:
-        visitors = visitors.unionByName(earlier, allowMissingColumns=True)
-    # The stored memory has no day. It is placed before every real one.
-    day_number = F.coalesce(F.unix_date("day"), F.lit(-(2**40)))
-    days_before = Window.partitionBy("word").orderBy(day_number)
-    known = F.bit_or("bits").over(days_before.rangeBetween(Window.unboundedPreceding, -1))
-    return (
-        visitors.withColumn("is_new", F.zeroifnull(known).bitwiseAND(F.col("bits")) != F.col("bits"))
-        .where(F.col("day").isNotNull())
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("visitors"), F.count_if("is_new").alias("new_visitors"))
+    views = filter_page_views(user_behavior, "user_id", "event_time")
+    visitors = views.select("user_id", local_day().alias("day")).distinct()
+    by_day = Window.partitionBy("word").orderBy(F.unix_date("day"))
+    until_yesterday = F.bit_or("bits").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    visitors = bloom.with_marks(visitors, "user_id", size).select(
+        "user_id", "day", bloom.is_marked_in(until_yesterday).alias("seen")
     )
-
-
-def _daily_marks(user_behavior: DataFrame, words: int) -> DataFrame:
-    """For each view, the word of the filter that its user belongs to and the bits they set."""
-    draw = F.xxhash64(F.lit("bits"), "user_id")
-    bits = (word_bit(F.shiftright(draw, 6 * place)) for place in range(_BITS_PER_USER))
-    return filter_page_views(user_behavior, "user_id", "event_time").select(
-        "user_id",
-        local_day().alias("day"),
-        salt(words, "user_id").alias("word"),
-        reduce(Column.bitwiseOR, bits).alias("bits"),
+    for earlier in memory:
+        asked = earlier.look_up(visitors, "user_id", "remembered")
+        visitors = asked.select("user_id", "day", (F.col("seen") | F.col("remembered")).alias("seen"))
+    return visitors.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count_if(~F.col("seen")).alias("new_visitors")
     )
 
 

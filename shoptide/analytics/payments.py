@@ -15,7 +15,7 @@ from shoptide.analytics import orders
 from shoptide.functions.events import has_text, present
 from shoptide.functions.time import elapsed_us, epoch_ms, epoch_us, floor_div, micros
 from shoptide.operators.filters import filter_pay_events
-from shoptide.operators.skew import skew_join
+from shoptide.operators.skew import HotKeys, skew_join
 from shoptide.operators.timeline import Timeline, after, before, greatest, least, nearest
 
 TOLERANCE = "15 seconds"
@@ -71,10 +71,16 @@ def matched_pairs(
         "pay_channel",
         F.col("event_time").alias("received"),
     )
-    pairs = skew_join(pays, receipts, ["tx_id", "bucket"])
+    keys, fits = ["tx_id", "bucket"], F.abs(elapsed_us("paid", "received")) <= reach
+    if HotKeys.find(pays, keys):
+        # A crowded bucket is mostly repeats, so compare each receipt only once per instant.
+        instants = pays.select(*keys, "paid").distinct()
+        pairs = skew_join(pays, skew_join(receipts, instants, keys).where(fits), [*keys, "paid"])
+    else:
+        pairs = skew_join(receipts, pays, keys).where(fits)
     if completed_after is not None:
         pairs = pairs.where(F.greatest("paid", "received") > completed_after)
-    return pairs.where(F.abs(elapsed_us("paid", "received")) <= reach).select(
+    return pairs.select(
         "pay_seq",
         "receipt_seq",
         "tx_id",

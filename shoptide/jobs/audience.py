@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shoptide.analytics import audience
 from shoptide.functions.time import local_day
 from shoptide.jobs.warehouse import by_window_day
+from shoptide.operators import bloom
+from shoptide.operators.bloom import BloomFilter
 from shoptide.operators.filters import filter_page_views
 from shoptide.sources.feeds import read_parquet
 from shoptide.sources.files import Location
@@ -17,10 +19,10 @@ from shoptide.sources.loads import content_name
 from shoptide.sources.sinks import publish
 from shoptide.sources.tables import VersionedTable
 
-_GROWTH_ALLOWANCE = 16
-_SIZE_NOTE = "_words"
-
-_log = logging.getLogger(__name__)
+# Ten filters cover a millionfold growth, and together miss no more than 2% of newcomers.
+_MAX_ERROR_PER_FILTER = 0.002
+_GROWTH_PER_FILTER = 4
+_SIZES_NOTE = "_sizes"
 
 
 def sketch_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -39,30 +41,43 @@ def merge_hourly_sketches(user_behavior: DataFrame, path: str, load: str | None
     table.merge(audience.hourly_sketches(user_behavior), load or content_name(user_behavior), unite)
 
 
-def count_new_visitors(user_behavior: DataFrame, path: str, capacity: int | None = None) -> DataFrame:
+def count_new_visitors(user_behavior: DataFrame, path: str) -> DataFrame:
     """Tell new from returning visitors on some whole days, and remember them for the next run.
 
     ``path`` holds one memory per run, named after its last day. A run starts from the newest one
-    that ends before its own first day, so running the same days again gives the same answer. The
-    first run fixes the size: for ``capacity`` users, by default 16 times as many as it sees.
+    that ends before its own first day, so running the same days again gives the same answer.
     """
-    spark = user_behavior.sparkSession
-    first_day, last_day, users = (
-        filter_page_views(user_behavior, "user_id", "event_time")
-        .agg(F.min(local_day()), F.max(local_day()), F.approx_count_distinct("user_id"))
-        .first()
-    )
-    words = (capacity or _GROWTH_ALLOWANCE * users) // audience.USERS_PER_WORD + 1
+    views = filter_page_views(user_behavior, "user_id", "event_time")
+    extent = views.agg(F.min(local_day()), F.max(local_day()), F.approx_count_distinct("user_id"))
+    first_day, last_day, users = extent.first()
+    size = bloom.size_for(2 * users)
     if first_day is None:
-        return audience.new_visitors(user_behavior, words)
+        return audience.new_visitors(views, size)
 
-    memories, memory = Location(spark, path), None
+    memories = Location(views.sparkSession, path)
     earlier = [name for name in memories.names() if name < f"through={first_day}"]
-    if earlier:
-        words = int((memories / earlier[-1] / _SIZE_NOTE).read_text())
-        memory = read_parquet(spark, "word bigint, bits bigint", (memories / earlier[-1]).path)
-        if audience.is_crowded(memory, words):
-            _log.warning("the visitor memory in %s is over capacity and misses newcomers", path)
-    updated = audience.visitor_memory(user_behavior, words, memory)
-    publish(updated, memories, f"through={last_day}", notes={_SIZE_NOTE: str(words)})
-    return audience.new_visitors(user_behavior, words, memory)
+    memory = _read_memory(memories / earlier[-1]) if earlier else []
+    _write_memory(_remember(views, memory, size), memories, f"through={last_day}")
+    return audience.new_visitors(views, size, memory)
+
+
+def _remember(views: DataFrame, memory: list[BloomFilter], size: int) -> list[BloomFilter]:
+    """Add viewers to the newest filter, or to a new, larger one if that would overfill it."""
+    if memory:
+        newest = memory[-1].including(views, "user_id")
+        if newest.error_rate() <= _MAX_ERROR_PER_FILTER:
+            return [*memory[:-1], newest]
+        size = max(size, _GROWTH_PER_FILTER * newest.size)
+    return [*memory, BloomFilter.of(views, "user_id", size)]
+
+
+def _write_memory(memory: list[BloomFilter], parent: Location, name: str) -> None:
+    pages = (each.pages.withColumn("size", F.lit(each.size).cast("bigint")) for each in memory)
+    sizes = " ".join(str(each.size) for each in memory)
+    publish(reduce(DataFrame.unionByName, pages), parent, name, notes={_SIZES_NOTE: sizes})
+
+
+def _read_memory(folder: Location) -> list[BloomFilter]:
+    pages = read_parquet(folder.spark, "size bigint, page bigint, words array<bigint>", folder.path)
+    sizes = map(int, (folder / _SIZES_NOTE).read_text().split())
+    return [BloomFilter(size, pages.where(F.col("size") == size).drop("size")) for size in sizes]

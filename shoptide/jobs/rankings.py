@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.analytics import items, items_sql, pages
 from shoptide.functions.events import VIEW, behaved, is_get
 from shoptide.functions.time import DAY_MS, floor_div
-from shoptide.operators.ranking import changelog, top_n
+from shoptide.operators.ranking import changelog
 from shoptide.operators.windows import sliding_top_n
 from shoptide.sources.files import join
 from shoptide.sources.logs import BEHAVIOR_LINES, access_lines
@@ -16,7 +18,7 @@ from shoptide.sources.sinks import Output
 from shoptide.sources.tables import VersionedTable
 from shoptide.streaming.job import MicroBatch, StreamConfig, StreamJob
 from shoptide.streaming.panes import write_sliding_windows
-from shoptide.streaming.windows import watermark_bounded, window_counts
+from shoptide.streaming.windows import watermark_bounded
 
 _RANKED_ITEM = "item_id bigint, window_end bigint, cnt bigint, row_num bigint"
 
@@ -34,10 +36,9 @@ def hot_items(
 ) -> StreamJob:
     """Rank the most viewed items of each sliding window, once, when it closes."""
     job = StreamJob(spark, config)
-    events = watermark_bounded(job.read(BEHAVIOR_LINES), job.delay)
-    counts = window_counts(events, behaved(VIEW), ["item_id"], size, slide)
-    # All counts of a window come out in the same batch, so ranking needs no state of its own.
-    job.for_each_batch(counts, lambda batch: batch.emit(HOT_ITEMS, top_n(batch.rows, "item_id", n)))
+    events = job.read(BEHAVIOR_LINES)
+    rank = partial(sliding_top_n, key="item_id", n=n, size=size, slide=slide)
+    write_sliding_windows(job, HOT_ITEMS, events, behaved(VIEW), ["item_id"], size, slide, rank)
     return job.run()
 
 
@@ -52,10 +53,7 @@ def hot_pages(
     """Rank the most requested URLs of each sliding window, once, when it closes."""
     job = StreamJob(spark, config, delay=pages.ALLOWED_DISORDER)
     events = job.read(access_lines(time_zone))
-
-    def rank(panes: DataFrame) -> DataFrame:
-        return sliding_top_n(panes, "url", n, size, slide)
-
+    rank = partial(sliding_top_n, key="url", n=n, size=size, slide=slide)
     write_sliding_windows(job, HOT_PAGES, events, is_get(), ["url"], size, slide, rank)
     return job.run()
 

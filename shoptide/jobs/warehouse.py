@@ -22,8 +22,8 @@ _HOUR = "1 hour"
 _ITEM_COUNTERS = {"views": VIEW, "carts": CART, "buys": BUY}
 
 # Neighbouring order ids share a partition, so a load of recent orders rewrites few of them.
-_ORDERS_PER_RANGE = 2**22
-_ORDER_PARTITIONS = 1024
+_ORDERS_PER_RANGE = 2**24
+_ORDER_PARTITIONS = 64
 
 
 def by_window_day() -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.analytics import ads
-from shoptide.functions.events import present
 from shoptide.functions.time import elapsed_ms, epoch_ms, floor_div, millis
 from shoptide.models.logistic import fit_probability
 from shoptide.sources.scratch import materialize, materialize_measured
@@ -24,7 +23,7 @@ def early_blacklist_risk(
     span_ms, blacklisted, score``, where ``blacklisted`` is what really happened.
     """
     if not 2 <= first <= max_count:
-        raise ValueError("need at least two clicks to judge by, and no more than the cap")
+        raise ValueError("need at least two clicks to go by, and no more than the cap")
     last_day = ads.dated_clicks(ad_clicks).agg(F.max("day")).first()[0]
     number = F.col("click_no")
     early = F.when(number <= first, F.struct("click_no", "event_time", "ad_id"))

@@ -59,7 +59,7 @@ def recommend(history: DataFrame, n: int = 10, shrinkage: float = 20.0) -> DataF
 
 
 def before_last_day(user_behavior: DataFrame) -> DataFrame:
-    """The interactions before the log's last local day, which is left to judge suggestions by."""
+    """The interactions before the log's last local day, which is held out to test suggestions on."""
     events = _interactions(user_behavior)
     last_day = events.agg(F.max(local_day())).first()[0]
     return events.where(local_day() < F.lit(last_day))

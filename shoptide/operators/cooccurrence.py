@@ -3,7 +3,8 @@
 Groups of at most ``small_size`` members are paired up directly, which costs a bounded factor.
 Larger groups are handled by *profile*: members that are in exactly the same large groups are
 interchangeable as far as those go, so their overlap is worked out once per profile. A single
-group with a third of all rows adds one profile, whatever its size.
+group with a third of all rows makes one profile, whatever its size. What remains quadratic is the
+number of different profiles in a group, and that join is salted.
 """
 
 from __future__ import annotations

@@ -7,9 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Used unless the deployment sets them. RocksDB keeps streaming state off the heap.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# Streaming state in RocksDB, where it can be larger than the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -18,11 +17,10 @@ _DEFAULTS = {
 
 
 def build_session(app_name: str = "shoptide") -> SparkSession:
-    """A session with this library's defaults; master and sizing are left to ``spark-submit``."""
+    """A session with this library's defaults wherever the deployment has made no choice."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for name, value in _DEFAULTS.items():
-        if not deployed.contains(name):
+    for name, value in {"spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}.items():
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 

@@ -7,7 +7,6 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptide.sources.feeds import column_names, read_parquet
 from shoptide.sources.files import Location, OwnFolders

@@ -31,12 +31,20 @@ class Stretch:
     """The time after ``start`` up to and including ``end``. No event up to ``end`` is to come."""
 
     events: DataFrame
-    start: Column
-    end: Column
+    start_us: int
+    end_us: int
     _batch: MicroBatch
     _received: Location | None
     _handed_on: Location
 
+    @property
+    def start(self) -> Column:
+        return F.timestamp_micros(F.lit(self.start_us))
+
+    @property
+    def end(self) -> Column:
+        return F.timestamp_micros(F.lit(self.end_us))
+
     def cache(self, rows: DataFrame) -> DataFrame:
         return self._batch.cache(rows)
 
@@ -102,8 +110,7 @@ def for_each_stretch(job: StreamJob, released: DataFrame, step: Callable[[Stretc
             created.add(handed_on.make_folder())
 
         events = batch.rows.where(F.col("event").isNotNull()).select("event.*")
-        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (start, end))
-        step(Stretch(events, *bounds, batch, received, handed_on))
+        step(Stretch(events, start, end, batch, received, handed_on))
         for folder in created:
             if folder not in (received, handed_on):
                 created.remove(folder)

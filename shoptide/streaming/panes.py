@@ -1,4 +1,4 @@
-"""Finely sliding windows on streams, with one count per pane in place of one per window.
+"""Sliding windows on streams of many keys, with one count per pane in place of one per window.
 
 Spark's sliding windows keep a counter for every key and window: 120 per request for ten minutes
 at five-second steps. Here a key has one counter per pane in which it occurs, and windows are put
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.events import present
-from shoptide.functions.time import EVENT_TIME, epoch_ms, first_window_end, millis
+from shoptide.functions.time import EVENT_TIME, millis
 from shoptide.operators.windows import pane_counts
 from shoptide.sources.sinks import Output
 from shoptide.streaming.job import StreamJob
@@ -37,18 +37,24 @@ def write_sliding_windows(
     """
     first, last = F.col("first_end"), F.col("last_end")
 
-    def still_open(panes: DataFrame, time: Column) -> DataFrame:
-        trimmed = F.greatest(first, first_window_end(epoch_ms(time), size, slide))
+    def last_closed(time_us: int) -> int:
+        time = time_us // 1_000
+        return time - (time - millis(size)) % millis(slide)
+
+    def ending_after(panes: DataFrame, window_end: int) -> DataFrame:
+        trimmed = F.greatest(first, F.lit(window_end + millis(slide)))
         return panes.withColumn("first_end", trimmed).where(first <= last)
 
     def step(stretch: Stretch) -> None:
-        arrived = still_open(pane_counts(stretch.events, keys, size, slide), stretch.start)
-        panes = stretch.cache(stretch.with_carried("panes", arrived))
-        last_closed = first_window_end(epoch_ms(stretch.end), size, slide) - millis(slide)
-        closing = panes.withColumn("last_end", F.least(last, last_closed)).where(first <= last)
-        stretch.carry("panes", still_open(panes, stretch.end))
-        if not closing.isEmpty():
+        closed_before, closed = last_closed(stretch.start_us), last_closed(stretch.end_us)
+        arrived = ending_after(pane_counts(stretch.events, keys, size, slide), closed_before)
+        panes = stretch.with_carried("panes", arrived)
+        if closed > closed_before:
+            panes = stretch.cache(panes)
+            closing = panes.withColumn("last_end", F.least(last, F.lit(closed))).where(first <= last)
             stretch.emit(output, assemble(closing))
+        remaining = ending_after(panes, closed).groupBy(*keys, "first_end", "last_end")
+        stretch.carry("panes", remaining.agg(F.sum("cnt").alias("cnt")))
 
     event = F.when(counted & present(*keys), F.struct(*keys, EVENT_TIME))
     for_each_stretch(job, on_arrival(events, event, job.delay), step)

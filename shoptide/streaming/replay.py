@@ -19,7 +19,7 @@ from shoptide.sources.logs import LogFormat
 from shoptide.sources.scratch import new_workspace
 from shoptide.streaming.job import EVENTS, LINES, StreamConfig
 
-ROWS_PER_STATE_PARTITION = 500_000
+ROWS_PER_STATE_PARTITION = 1_000_000
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -34,19 +34,19 @@ def replay(
     deliveries: int = 1,
     as_arrived: bool = False,
     delay: str | None = None,
+    state_per_row: int = 1,
 ) -> str:
     """Stream whole tables of ``data_dir`` through ``job``; returns the job's output folder.
 
-    Input is handed over in at least ``deliveries`` parts, and in more if it would not fit the
-    state of one micro-batch. The job stops after each part and restarts from its checkpoint for
-    the next. Parts are ranges of event time, so no row is late however the log is ordered. With
-    ``as_arrived`` they are ranges of ``seq``, and rows are as late as they were in production.
+    Input is handed over in at least ``deliveries`` parts, and in more if one micro-batch would
+    hold too much state; a row makes up to ``state_per_row`` entries. The job stops after each part
+    and restarts from its checkpoint for the next. Parts are ranges of event time, so no row is
+    late however the log is ordered. With ``as_arrived`` they are ranges of ``seq``, and rows are
+    as late as they were in production.
     """
     rows = sum(_table(source).load(spark, data_dir).count() for source in sources)
-    needed = math.ceil(rows / ROWS_PER_STATE_PARTITION)
-    available = int(spark.conf.get(_PARTITIONS_SETTING))
-    partitions = min(available, max(needed, spark.sparkContext.defaultParallelism))
-    deliveries = max(deliveries, math.ceil(needed / partitions))
+    partitions, needed_deliveries = size_replay(spark, rows * state_per_row)
+    deliveries = max(deliveries, needed_deliveries)
     workspace = new_workspace(spark, "replay")
     output = (workspace / "output").path
 
@@ -77,6 +77,18 @@ def replay(
     return output
 
 
+def size_replay(spark: SparkSession, state_rows: int) -> tuple[int, int]:
+    """How many state partitions and deliveries so much state needs.
+
+    Streams get no adaptive execution, and every partition costs files in every batch, so a small
+    replay uses fewer partitions than the session would.
+    """
+    needed = math.ceil(state_rows / ROWS_PER_STATE_PARTITION)
+    available = int(spark.conf.get(_PARTITIONS_SETTING))
+    partitions = min(available, max(needed, spark.sparkContext.defaultParallelism))
+    return partitions, math.ceil(needed / partitions)
+
+
 def _stage(
     staging: Location, data_dir: str, sources: Sequence[Source], parts: int, as_arrived: bool
 ) -> tuple[list[Location], int]:

@@ -5,13 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.analytics import audience
-from shoptide.functions.time import local_day
 from shoptide.jobs import audience as audience_jobs
 from shoptide.plans import sql
 from shoptide.plans.catalog import QUERIES
-from shoptide.sources.feeds import ACCESS_LOG, AD_CLICKS, ORDER_EVENTS, USER_BEHAVIOR, column_names
-from tests.compare import connect, rows_of
+from shoptide.sources.feeds import ACCESS_LOG, AD_CLICKS, ORDER_EVENTS, USER_BEHAVIOR
+from tests.compare import connect
 from tests.events import START
 
 VISITS = f"(SELECT *, {sql.day()} AS day FROM {sql.views()} WHERE user_id IS NOT NULL)"
@@ -27,6 +25,7 @@ def crowded_dir(spark, tmp_path_factory):
 
     order = F.floor(F.col("id") / 2)
     is_pay = F.col("id") != order * 2
+    wait_ms = is_pay.cast("int") * draw("wait", 10**6)
     events = spark.range(500_000).withColumns(
         {
             "seq": F.col("id"),
@@ -43,12 +42,12 @@ def crowded_dir(spark, tmp_path_factory):
             "order_id": order,
             "event_type": F.when(is_pay, "pay").otherwise("create"),
             "tx_id": F.lit(""),
-            "event_time": F.timestamp_millis((START + order) * 1_000 + is_pay.cast("int") * draw("wait", 10**6)),
+            "event_time": F.timestamp_millis((START + order) * 1_000 + wait_ms),
         }
     )
     for feed in (USER_BEHAVIOR, AD_CLICKS, ORDER_EVENTS):
-        events.select(column_names(feed.schema)).write.parquet(feed.path(folder))
-    requests = events.withColumn("user_id", F.lit("-")).select(column_names(ACCESS_LOG.schema))
+        events.select(*feed.types).write.parquet(feed.path(folder))
+    requests = events.withColumn("user_id", F.lit("-")).select(*ACCESS_LOG.types)
     requests.write.parquet(ACCESS_LOG.path(folder))
     return folder
 
@@ -168,22 +167,21 @@ def test_frequent_urls(spark, data_dir):
     assert not found
 
 
-def test_daily_runs_continue_from_the_stored_memory(spark, crowded_dir, tmp_path):
-    views = USER_BEHAVIOR.load(spark, crowded_dir)
-    at_once = rows_of(audience_jobs.count_new_visitors(views, str(tmp_path / "all"), 200_000))
-
-    for day, visitors, new in [*at_once, at_once[-1]]:
-        today = views.where(local_day() == day)
-        counted = audience_jobs.count_new_visitors(today, str(tmp_path / "daily"), 200_000)
-        assert rows_of(counted) == [(day, visitors, new)]
-
-
-def test_a_memory_over_capacity_is_noticed(spark, crowded_dir):
-    views = USER_BEHAVIOR.load(spark, crowded_dir)
-    enough = 200_000 // audience.USERS_PER_WORD
+def test_daily_runs_share_a_compact_memory_that_grows_with_the_audience(spark, tmp_path):
+    audiences = [1_000, 1_500, 20_000, 100_000]
+    for day in (0, 1, 2, 3, 3):
+        views = spark.range(audiences[day]).select(
+            F.xxhash64("id").alias("user_id"),
+            F.lit("pv").alias("behavior"),
+            F.timestamp_seconds(F.lit(START + day * 86_400)).alias("event_time"),
+        )
+        [(_, visitors, estimate)] = audience_jobs.count_new_visitors(views, str(tmp_path)).collect()
+        new = audiences[day] - (audiences[day - 1] if day else 0)
+        assert visitors == audiences[day]
+        assert 0.98 * new <= estimate <= new
 
-    assert not audience.is_crowded(audience.visitor_memory(views, enough), enough)
-    assert audience.is_crowded(audience.visitor_memory(views, enough // 4), enough // 4)
+    stored_bytes = sum(file.stat().st_size for file in max(tmp_path.iterdir()).glob("*.parquet"))
+    assert stored_bytes < 8 * audiences[-1]
 
 
 def test_hourly_summaries_are_small_and_take_late_and_repeated_loads(spark, crowded_dir, tmp_path):

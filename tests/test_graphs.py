@@ -58,7 +58,7 @@ def test_links_do_not_depend_on_which_groups_count_as_large(memberships, sliced,
 
 def test_huge_groups_are_not_paired_up(spark):
     members = 100_000
-    everyone = spark.range(members).select(F.col("id").alias("member"), F.explode(F.lit([1, 2, 3])).alias("group"))
+    everyone = spark.range(members).toDF("member").withColumn("group", F.explode(F.lit([1, 2, 3])))
 
     links = cooccurrence.links(everyone, 3)
     assert rows_of(links.degrees.groupBy("links").count()) == [(members - 1, members)]

@@ -164,7 +164,9 @@ def test_a_timeout_rate_waits_for_its_last_order(live):
     assert job.written(timeouts.TIMEOUT_RATE) == [(ms(600), 2, 1, 0.5)]
 
 
-@pytest.mark.parametrize("start, held", [(payments.pair_payments, "waiting"), (payments.match_payments, "recent")])
+@pytest.mark.parametrize(
+    "start, held", [(payments.pair_payments, "waiting"), (payments.match_payments, "recent")]
+)
 def test_a_pay_waits_for_the_slower_log(spark, live, start, held):
     job = live(start, ORDER_EVENTS, RECEIPTS)
 
@@ -205,8 +207,9 @@ def test_any_order_of_arrival_within_the_delay_gives_the_same_result(spark, awkw
     )
 
     assert_matches_sql(payments.read_report(spark, output), database, QUERIES["tx_reconcile_job"].sql)
+    bad_lines = QUERIES["quarantine_bad_lines"].sql
     for log in logs:
-        rejected = f"SELECT * EXCLUDE (feed) FROM ({QUERIES['quarantine_bad_lines'].sql}) WHERE feed = '{log.name}'"
+        rejected = f"SELECT * EXCLUDE (feed) FROM ({bad_lines}) WHERE feed = '{log.name}'"
         assert assert_matches_sql(quarantine(log).read(spark, output), database, rejected) > 0
 
 

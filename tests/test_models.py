@@ -34,13 +34,14 @@ def auc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def dated(rows: str) -> str:
     """Rows with ``age``: how many local days before the last one they happened."""
-    return f"(SELECT *, max({sql.day()}) OVER () - {sql.day()} AS age FROM {rows} WHERE event_time IS NOT NULL)"
+    age = f"max({sql.day()}) OVER () - {sql.day()}"
+    return f"(SELECT *, {age} AS age FROM {rows} WHERE event_time IS NOT NULL)"
 
 
 def with_other_last_day(events, **changes):
-    last_day = events.agg(F.max(local_day())).first()[0]
+    is_last_day = local_day() == events.agg(F.max(local_day())).first()[0]
     return events.withColumns(
-        {name: F.when(local_day() == last_day, value).otherwise(F.col(name)) for name, value in changes.items()}
+        {name: F.when(is_last_day, value).otherwise(F.col(name)) for name, value in changes.items()}
     )
 
 
@@ -50,14 +51,14 @@ def assert_same_scores(first, second, keys, score="score"):
 
 
 def test_suggestions_hit_more_often_than_the_hot_list(spark, week):
-    events = connect(week).sql(
-        f"""SELECT DISTINCT user_id, item_id, age = 0 AS held_out FROM {dated(
-            "(FROM user_behavior WHERE behavior IN ('pv', 'fav', 'cart', 'buy')"
-            " AND user_id IS NOT NULL AND item_id IS NOT NULL)"
-        )}"""
-    ).df()
-    known, wanted = (events[events.held_out == flag].groupby("user_id").item_id.agg(set) for flag in (False, True))
-    hot_list = list(events[~events.held_out].groupby("item_id").size().sort_values(ascending=False, kind="stable").index)
+    interactions = """(
+        FROM user_behavior
+        WHERE behavior IN ('pv', 'fav', 'cart', 'buy') AND user_id IS NOT NULL AND item_id IS NOT NULL
+    )"""
+    statement = f"SELECT DISTINCT user_id, item_id, age = 0 AS held_out FROM {dated(interactions)}"
+    (_, history), (_, held_out) = connect(week).sql(statement).df().groupby("held_out")
+    known, wanted = (events.groupby("user_id").item_id.agg(set) for events in (history, held_out))
+    hot_list = list(history.groupby("item_id").size().sort_values(ascending=False, kind="stable").index)
     result = QUERIES["item_recommendations"].run(spark, week).toArrow().to_pandas()
     suggested = result.groupby("user_id").item_id.agg(set)
 
@@ -120,8 +121,9 @@ def test_the_last_day_does_not_influence_propensity(spark, small_week):
 
 def test_the_forecast_beats_repeating_the_day_before(spark, week):
     result = QUERIES["traffic_forecast"].run(spark, week)
+    views = dated(f"(FROM {sql.views()} WHERE category_id IS NOT NULL)")
     facts = f"""
-        WITH views AS (SELECT *, {sql.tumbling(sql.HOUR)} FROM {dated(f"(FROM {sql.views()} WHERE category_id IS NOT NULL)")}),
+        WITH views AS (SELECT *, {sql.tumbling(sql.HOUR)} FROM {views}),
         midnight AS (SELECT epoch_ms(max({sql.day()})::TIMESTAMP) - 8 * {sql.HOUR} FROM views),
         hours AS (
             SELECT category_id, (FROM midnight) + unnest(range(1, 25)) * {sql.HOUR} AS window_end
@@ -142,8 +144,9 @@ def test_the_forecast_beats_repeating_the_day_before(spark, week):
 def test_the_last_day_does_not_influence_the_forecast(spark, small_week):
     events = USER_BEHAVIOR.load(spark, small_week)
     other = with_other_last_day(events, behavior="pv", category_id=-7)
+    results = map(forecast.traffic_forecast, (events, other))
 
-    assert_same_scores(*map(forecast.traffic_forecast, (events, other)), ["category_id", "window_end"], "forecast")
+    assert_same_scores(*results, ["category_id", "window_end"], "forecast")
 
 
 @pytest.mark.parametrize("folder", ["week", "small_week"])
@@ -151,7 +154,8 @@ def test_segments_are_tight_clusters(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     result = QUERIES["shopper_segments"].run(spark, data_dir)
     facts = """
-        SELECT user_id, count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'fav') AS favs,
+        SELECT user_id,
+               count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'fav') AS favs,
                count(*) FILTER (behavior = 'cart') AS carts, count(*) FILTER (behavior = 'buy') AS buys
         FROM user_behavior WHERE user_id IS NOT NULL GROUP BY user_id
     """

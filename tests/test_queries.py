@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoptide.plans.catalog import QUERIES
+from shoptide.session import STATE_ON_DISK, settings
 from shoptide.streaming import replay
 from tests.awkward import write_empty_folder
 from tests.compare import assert_matches_sql, connect, physical_plan
@@ -13,6 +14,12 @@ STATED = [name for name, query in QUERIES.items() if query.sql]
 NEVER_IN_A_PLAN = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
+@pytest.fixture
+def in_parts(monkeypatch):
+    """Give live jobs their input in two parts, with a restart between them."""
+    monkeypatch.setattr(replay, "size_replay", lambda spark, state_rows: (4, 2))
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
@@ -24,14 +31,28 @@ def test_on_sample_data(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_hot_keys_and_restarts(spark, awkward_dir, sliced, monkeypatch, name):
-    # So few rows fit a batch that live jobs get their input in parts, and restart between them.
-    monkeypatch.setattr(replay, "ROWS_PER_STATE_PARTITION", 120)
+def test_on_awkward_data_with_hot_keys_and_restarts(spark, awkward_dir, sliced, in_parts, name):
     result = QUERIES[name].run(spark, awkward_dir)
 
     assert assert_matches_sql(result, connect(awkward_dir), QUERIES[name].sql) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_visit_sessions", "stream_order_results"])
+def test_with_state_on_disk(spark, awkward_dir, in_parts, name):
+    with settings(spark, STATE_ON_DISK):
+        result = QUERIES[name].run(spark, awkward_dir)
+
+    assert_matches_sql(result, connect(awkward_dir), QUERIES[name].sql)
+
+
+def test_replays_grow_in_partitions_and_then_in_deliveries(spark):
+    cores, full = spark.sparkContext.defaultParallelism, replay.ROWS_PER_STATE_PARTITION
+    with settings(spark, {"spark.sql.shuffle.partitions": 2_000}):
+        sizes = [replay.size_replay(spark, rows) for rows in (10, 1_000 * full, 5_000 * full)]
+
+    assert sizes == [(cores, 1), (1_000, 1), (2_000, 3)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ def stored(spark, tmp_path):
 
 
 def values(spark, value, *ids):
-    return spark.range(1).select(F.explode(F.lit(list(ids)).cast("array<bigint>")).alias("id"), F.lit(value).alias("value"))
+    return spark.createDataFrame(pa.table({"id": list(ids), "value": [value] * len(ids)}))
 
 
 def test_a_load_rewrites_only_the_partitions_it_touches(spark, stored, tmp_path):
@@ -40,9 +41,12 @@ def test_a_load_is_applied_once_even_after_later_ones(spark, stored):
 
 def test_a_failed_load_leaves_the_table_readable_and_can_be_retried(spark, stored):
     stored.upsert(values(spark, "old", 1, 11), ["id"], "first")
-    breaks_halfway = F.when(F.col("id") > 10, F.raise_error("disk full")).otherwise("half")
+
+    def break_halfway(old, _):
+        return old.withColumn("value", F.when(F.col("id") > 10, F.raise_error("disk full")).otherwise("half"))
+
     with pytest.raises(Exception, match="disk full"):
-        stored.merge(values(spark, "new", 1, 11), "second", lambda old, _: old.withColumn("value", breaks_halfway))
+        stored.merge(values(spark, "new", 1, 11), "second", break_halfway)
     assert rows_of(stored.read()) == [(1, "old"), (11, "old")]
 
     stored.upsert(values(spark, "new", 1, 11), ["id"], "second")
@@ -56,11 +60,12 @@ def test_replaced_partitions_are_freed_only_by_the_run_that_wrote_them(spark, st
     for load in "234":
         stored.upsert(values(spark, load, 1), ["id"], load)
 
-    assert sorted(path.parent.name for path in tmp_path.glob("*/part=0")) == ["version=1", "version=3", "version=4"]
+    kept = sorted(path.parent.name for path in tmp_path.glob("*/part=0"))
+    assert kept == ["version=1", "version=3", "version=4"]
     assert rows_of(stored.read()) == [(1, "4")]
 
 
-def test_order_status_does_not_depend_on_how_loads_are_split_ordered_or_repeated(spark, awkward_dir, tmp_path):
+def test_order_status_is_the_same_for_shuffled_and_repeated_loads(spark, awkward_dir, tmp_path):
     events = ORDER_EVENTS.load(spark, awkward_dir)
     for part in (2, 0, 2, 1):
         warehouse.merge_order_events(events.where(F.pmod("seq", F.lit(3)) == part), str(tmp_path))
