@@ -10,17 +10,16 @@ from shoptide.operators.filters import filter_page_views
 from shoptide.sources.scratch import materialize_measured
 
 _HOURS = 24
+_LEVEL_DAYS = 365
 
 
-def traffic_forecast(
-    user_behavior: DataFrame, level_decay: float = 0.4, share_decay: float = 0.95
-) -> DataFrame:
+def traffic_forecast(user_behavior: DataFrame, share_decay: float = 0.95) -> DataFrame:
     """Forecast the log's last local day from the days before it.
 
     The forecast is the site's daily level, times the category's share, times the hour's share.
-    Each factor is an average over past days whose weights decay per day. The level follows recent
-    days closely. The shares are pooled over many, which evens out promotions and the noise of
-    small categories. Returns ``category_id, window_end, actual, day_before, forecast``.
+    The level is smoothed exponentially. The shares are pooled over many days, each weighing
+    ``share_decay`` times the next, which evens out promotions and the noise of small categories.
+    Returns ``category_id, window_end, actual, day_before, forecast``.
     """
     local_hours = floor_div(epoch_ms(), HOUR_MS) + SHOP_UTC_OFFSET_HOURS
     counts, measured = materialize_measured(
@@ -35,13 +34,9 @@ def traffic_forecast(
     )
     age, views = measured["last_day"] - F.col("day"), F.col("count")
     history = counts.where(age > 0)
-    # Ages count from the newest day of history, so that a gap in the log cannot zero all weights.
-    since_newest = age - (history.agg(F.min(age)).first()[0] or 0)
-    weight = F.pow(F.lit(level_decay), since_newest)
-    weighted = views * F.pow(F.lit(share_decay), since_newest)
-
-    days = history.groupBy("day").agg(F.sum(views).alias("count"))
-    level = days.agg(F.sum(views * weight) / F.sum(weight)).first()[0] or 0.0
+    days = history.groupBy("day").agg(F.sum(views).alias("views")).orderBy("day").tail(_LEVEL_DAYS)
+    level = _next_level([day.views for day in days]) if days else 0.0
+    weighted = views * F.pow(F.lit(share_decay), (days[-1].day if days else 0) - F.col("day"))
     by_hour = (F.sum(F.when(F.col("hour") == hour, weighted)) for hour in range(_HOURS))
     hour_weights = [value or 0.0 for value in history.agg(*by_hour).first()]
     total = sum(hour_weights) or 1.0
@@ -68,3 +63,16 @@ def traffic_forecast(
             (level * F.col("category_share") * F.col("hour_share")).alias("forecast"),
         )
     )
+
+
+def _next_level(daily_views: list[int]) -> float:
+    """Exponential smoothing with the weight that predicted each past day best."""
+
+    def smooth(weight: float) -> tuple[float, float]:
+        error, level = 0.0, float(daily_views[0])
+        for views in daily_views[1:]:
+            error += (views - level) ** 2
+            level += weight * (views - level)
+        return error, level
+
+    return min((smooth(tenths / 10) for tenths in range(10, 0, -1)), key=lambda fit: fit[0])[1]

@@ -1,16 +1,15 @@
 """Graph algorithms on DataFrames.
 
-Every iteration is written to the shared folder. That cuts the lineage, and both sides of each
-join are then plain tables of known size, so adaptive execution can split the partitions of hubs.
+Every iteration is written to the shared folder, which cuts the lineage and survives the loss of
+executors. Hubs are salted in every join, and combined before every other shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.skew import HotKeys
 from shoptide.sources.scratch import materialize, materialize_measured
 
 
@@ -23,22 +22,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     iterations (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     merges = []
-    edges = materialize(edges)
-    while True:
-        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(leaders)
-        contracted = (
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where(F.col("leader_a") != F.col("leader_b"))
-            .select(
-                F.least("leader_a", "leader_b").alias("a"),
-                F.greatest("leader_a", "leader_b").alias("b"),
-            )
+    edges, measured = materialize_measured(edges)
+    while not merges or measured["rows"]:
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+        hubs = HotKeys.find(ends, ["node"], row_count=2 * measured["rows"])
+        leaders = materialize(_lowest_neighbours(ends, seed=len(merges)))
+        merges.append((leaders, hubs))
+        merged = _relabel(_relabel(edges, "a", leaders, hubs), "b", leaders, hubs)
+        between = merged.where(F.col("a") != F.col("b"))
+        edges, measured = materialize_measured(
+            between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
-        edges, measured = materialize_measured(contracted.distinct())
-        if not measured["rows"]:
-            return reduce(_follow_merges, reversed(merges)).toDF("node", "component")
+
+    # Only a hub can lead many nodes, so the same hot keys serve on the way back.
+    final, _ = merges.pop()
+    for leaders, hubs in reversed(merges):
+        final = _relabel(leaders.toDF("member", "leader"), "leader", final, hubs).toDF("node", "leader")
+    return materialize(final.toDF("node", "component"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -53,9 +53,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
     edges = materialize(edges.select("source", "target", "share").unionByName(loops))
 
+    hubs = HotKeys.find(edges, ["source"])
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     for _ in range(iterations):
-        flows = edges.join(scores, "source").groupBy("target")
+        flows = hubs.join(edges, scores).groupBy("target")
         received, measured = materialize_measured(
             flows.agg(F.sum(F.col("score") * F.col("share")).alias("received")),
             passed_on=F.zeroifnull(F.sum("received")),
@@ -74,14 +75,15 @@ def breadth_first(edges: DataFrame, start: DataFrame) -> DataFrame:
     """
     no_node = F.lit(None).cast(start.schema["node"].dataType)
     frontier = reached = materialize(start.select("node", F.lit(0).alias("depth"), no_node.alias("via")))
+    hubs = HotKeys.find(edges, ["source"])
     depth = 0
     while True:
         depth += 1
         onward = (
-            edges.join(frontier.select(F.col("node").alias("source")), "source")
-            .join(reached.select(F.col("node").alias("target")), "target", "anti")
+            hubs.join(edges, frontier.select(F.col("node").alias("source")))
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
+            .join(reached, "node", "anti")
         )
         frontier, measured = materialize_measured(onward)
         if not measured["rows"]:
@@ -91,19 +93,14 @@ def breadth_first(edges: DataFrame, start: DataFrame) -> DataFrame:
             reached = materialize(reached)
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
+def _lowest_neighbours(ends: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
-    lower_end = F.least(ranked("a"), ranked("b")).alias("lower")
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
-        .groupBy("node")
-        .agg(F.min("lower")["node"].alias("leader"))
-    )
+    return ends.groupBy("node").agg(F.min(F.least(ranked("a"), ranked("b")))["node"].alias("leader"))
 
 
-def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Where the nodes of an iteration end up, given where those of the next one do."""
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    joined = hubs.join(rows.withColumnRenamed(column, "node"), leaders.toDF("node", "_leader"), "left")
+    return joined.withColumn(column, F.coalesce("_leader", "node")).select(*rows.columns)

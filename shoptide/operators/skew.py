@@ -39,15 +39,17 @@ class HotKeys:
     _table: pa.Table
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-        """Sample ``rows``; None if no key is hot. A null key is a key like any other."""
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+    ) -> HotKeys:
+        """Sample ``rows``, counting them first unless that is known. Null is a key like any other."""
         spark = rows.sparkSession
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slices = min(task_count(rows) * _SLICES_PER_TASK, MAX_CUTS // 2)
-        total = rows.count()
+        total = rows.count() if row_count is None else row_count
         slice_rows = max(total // slices + 1, smallest)
         if total <= slice_rows:
-            return None
+            return cls(tuple(keys), tuple(order), pa.table({}))
 
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = (
@@ -57,12 +59,26 @@ class HotKeys:
             .orderBy("_key", "_position")
             .limit(2 * slices * per_slice)
         )
-        table = _cut_every(sample.toArrow(), per_slice)
-        return cls(tuple(keys), tuple(order), table) if table.num_rows else None
+        return cls(tuple(keys), tuple(order), _cut_every(sample.toArrow(), per_slice))
+
+    def __bool__(self) -> bool:
+        """Whether any key is hot."""
+        return self._table.num_rows > 0
+
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Equi-join on the keys, salting the hot ones in ``rows`` and replicating them in ``other``."""
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"a salted join must be inner, left, semi or anti, not {how!r}")
+        if not self:
+            return rows.join(other, list(self._keys), how)
+        slices = F.col("_slices")
+        salted = self.with_slice_count(rows).withColumn("_salt", salt(slices, *rows.columns))
+        copies = self.with_slice_count(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return salted.drop("_slices").join(copies.drop("_slices"), [*self._keys, "_salt"], how).drop("_salt")
 
     def has_tied_cuts(self) -> bool:
         """Whether rows that are equal in key and order would fill a slice by themselves."""
-        return any(a == b for cuts in self._table["_cuts"] for a, b in pairwise(cuts))
+        return bool(self) and any(a == b for cuts in self._table["_cuts"] for a, b in pairwise(cuts))
 
     def with_slice_count(self, rows: DataFrame) -> DataFrame:
         """Add ``_slices``: over how many tasks the row's key is to be spread."""
@@ -97,16 +113,7 @@ def skew_join(
     Only the hot keys' rows of ``other`` are replicated. ``sample_from`` may name a cheaper
     DataFrame with a similar spread of keys, to avoid computing ``rows`` just to sample it.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a salted join must be inner, left, semi or anti, not {how!r}")
-    hot = HotKeys.find(rows if sample_from is None else sample_from, keys)
-    if not hot:
-        return rows.join(other, list(keys), how)
-
-    slices = F.col("_slices")
-    salted = hot.with_slice_count(rows).withColumn("_salt", salt(slices, *rows.columns))
-    copies = hot.with_slice_count(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    return HotKeys.find(rows if sample_from is None else sample_from, keys).join(rows, other, how)
 
 
 def task_count(rows: DataFrame) -> int:

@@ -124,7 +124,7 @@ class Timeline:
             rows, sample = rows.withColumn(_WHOLE, whole), sample.withColumn(_WHOLE, whole)
             keys = [_WHOLE]
         hot = HotKeys.find(sample, keys, order)
-        if copies and hot and hot.has_tied_cuts():
+        if copies and hot.has_tied_cuts():
             rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(copies))
         elif copies:
             rows = rows.withColumn(copies, F.lit(1).cast("bigint"))

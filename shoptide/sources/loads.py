@@ -7,19 +7,20 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LOWEST_SEQ, _END_OF_SEQ = -(2**63), 2**63
+
 
 def borders(rows: DataFrame, column: str, parts: int) -> list[float]:
-    """Borders, from minus to plus infinity, of up to ``parts`` ranges with about as many rows."""
+    """The values that cut a column into up to ``parts`` ranges with about as many rows each."""
     quantiles = [part / parts for part in range(1, parts)]
-    inner = rows.approxQuantile(column, quantiles, 0.1 / parts) if quantiles else []
-    return [float("-inf"), *sorted(set(inner)), float("inf")]
+    return sorted(set(rows.approxQuantile(column, quantiles, 0.1 / parts))) if quantiles else []
 
 
 def in_arrival_order(rows: DataFrame, loads: int) -> list[DataFrame]:
     """All of ``rows`` as consecutive ranges of ``seq``, for backfilling a table load by load."""
-    seq = F.col("seq").cast("double")
-    ranges = pairwise(borders(rows, "seq", loads))
-    return [rows.where((seq >= low) & (seq < high)) for low, high in ranges]
+    starts = [_LOWEST_SEQ, *(int(at) for at in borders(rows, "seq", loads) if _LOWEST_SEQ < at < _END_OF_SEQ)]
+    ranges = pairwise([*starts, _END_OF_SEQ])
+    return [rows.where(F.col("seq").between(start, end - 1)) for start, end in ranges]
 
 
 def content_name(rows: DataFrame) -> str:

@@ -95,7 +95,7 @@ def _stage(
     """Write each source as folders ``part=<n>``, cut at the same positions for all."""
     tables = [_with_position(staging.spark, data_dir, source, as_arrived) for source in sources]
     positions = reduce(DataFrame.union, (table.select("position") for table in tables))
-    splits = borders(positions, "position", parts)
+    splits = [-math.inf, *borders(positions, "position", parts), math.inf]
     for source, table in zip(sources, tables):
         if len(splits) > 2:
             table = Bucketizer(splits=splits, inputCol="position", outputCol="part").transform(table)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrame
 
+from shoptide.operators.skew import MIN_SLICE_ROWS_SETTING
 from shoptide.plans.catalog import QUERIES
 from shoptide.session import STATE_ON_DISK, settings
 from shoptide.streaming import replay
@@ -14,32 +19,55 @@ STATED = [name for name, query in QUERIES.items() if query.sql]
 NEVER_IN_A_PLAN = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
-@pytest.fixture
-def in_parts(monkeypatch):
-    """Give live jobs their input in two parts, with a restart between them."""
-    monkeypatch.setattr(replay, "size_replay", lambda spark, state_rows: (4, 2))
+def two_parts(spark, state_rows):
+    """Sizes a replay so that a live job gets its input in two parts, with a restart between them."""
+    return 4, 2
+
+
+def check_all(request, spark, test, data_dir, overrides) -> dict[str, Future]:
+    """Compare a test's selected queries with their SQL, several at a time as each leaves cores idle."""
+
+    def check(name: str) -> DataFrame:
+        session = spark.newSession()
+        with settings(session, overrides):
+            result = QUERIES[name].run(session, data_dir)
+            assert assert_matches_sql(result, connect(data_dir), QUERIES[name].sql) > 0
+        return result
+
+    cases = (item for item in request.session.items if getattr(item, "function", None) is test)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in (case.callspec.params["name"] for case in cases)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_root):
+    return check_all(request, spark, test_on_sample_data, str(data_root / "sf0.01"), {})
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with mock.patch.object(replay, "size_replay", two_parts):
+        test = test_on_awkward_data_with_hot_keys_and_restarts
+        return check_all(request, spark, test, awkward_dir, {MIN_SLICE_ROWS_SETTING: 1})
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    result = QUERIES[name].run(spark, data_dir)
+def test_on_sample_data(on_sample, name):
+    plan = physical_plan(on_sample[name].result())
 
-    assert assert_matches_sql(result, connect(data_dir), QUERIES[name].sql) > 0
-    plan = physical_plan(result)
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_hot_keys_and_restarts(spark, awkward_dir, sliced, in_parts, name):
-    result = QUERIES[name].run(spark, awkward_dir)
+def test_on_awkward_data_with_hot_keys_and_restarts(on_awkward, name):
+    plan = physical_plan(on_awkward[name].result())
 
-    assert assert_matches_sql(result, connect(awkward_dir), QUERIES[name].sql) > 0
+    assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
 @pytest.mark.parametrize("name", ["stream_visit_sessions", "stream_order_results"])
-def test_with_state_on_disk(spark, awkward_dir, in_parts, name):
-    with settings(spark, STATE_ON_DISK):
+def test_with_state_on_disk(spark, awkward_dir, name):
+    with settings(spark, STATE_ON_DISK), mock.patch.object(replay, "size_replay", two_parts):
         result = QUERIES[name].run(spark, awkward_dir)
 
     assert_matches_sql(result, connect(awkward_dir), QUERIES[name].sql)
