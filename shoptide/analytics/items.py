@@ -9,7 +9,7 @@ from shoptide.analytics import ads
 from shoptide.functions.time import local_day, millis, tumbling_end
 from shoptide.operators.filters import filter_page_views
 from shoptide.operators.ranking import top_n
-from shoptide.operators.skew import skew_join
+from shoptide.operators.skew import join_exceptions
 from shoptide.operators.windows import pane_counts, sliding_counts, sliding_top_n
 from shoptide.sources.scratch import materialize
 
@@ -57,11 +57,9 @@ def hot_items_without_blacklisted(
 ) -> DataFrame:
     """`hot_items` without the views of users blacklisted that day, which ``removed`` counts."""
     blacklist = ads.blacklisted_days(ad_clicks, max_count).withColumn("listed", F.lit(True))
-    views = _item_views(user_behavior).select(
-        "user_id", "item_id", "event_time", local_day().alias("day")
-    )
+    views = _item_views(user_behavior).withColumn("day", local_day())
     panes = pane_counts(
-        skew_join(views, blacklist, ["user_id", "day"], "left"),
+        join_exceptions(views, blacklist, ["user_id", "day"], "left"),
         ["item_id"],
         size,
         slide,

@@ -17,6 +17,7 @@ from shoptide.functions.time import elapsed_us, epoch_ms, epoch_us, floor_div, m
 from shoptide.operators.filters import filter_pay_events
 from shoptide.operators.skew import HotKeys, skew_join
 from shoptide.operators.timeline import Timeline, after, before, greatest, least, nearest
+from shoptide.sources.scratch import materialize
 
 TOLERANCE = "15 seconds"
 
@@ -207,7 +208,7 @@ def order_settlement(
     tolerance: str = TOLERANCE,
 ) -> DataFrame:
     """Every create with its timely pay and that pay's nearest receipt, and where it stopped."""
-    # A create stands in the ledger at its pay's place. Unpaid ones have no id to be grouped by.
+    # A create stands in the ledger at its pay's place.
     creates = orders.creates_with_pay(order_events, within, details=["tx_id"]).select(
         "seq",
         "order_id",
@@ -216,14 +217,10 @@ def order_settlement(
         F.coalesce("follower.event_time", "event_time").alias("event_time"),
         F.lit(False).alias("is_receipt"),
     )
+    # Rows without an id fit nothing, so each can be a group by itself.
     apart = F.when(~has_text("tx_id"), F.col("seq"))
-    entries = creates.unionByName(_entries(receipts, receipt_entry()), allowMissingColumns=True)
-    timeline = Timeline.of(
-        entries.withColumn("apart", apart),
-        ["tx_id", "apart"],
-        _LEDGER_ORDER,
-        sample_from=ledger(order_events, receipts).withColumn("apart", apart),
-    )
+    entries = materialize(creates).unionByName(_entries(receipts, receipt_entry()), allowMissingColumns=True)
+    timeline = Timeline.of(entries.withColumn("apart", apart), ["tx_id", "apart"], _LEDGER_ORDER)
     receipt = F.col("receipt")
     status = F.when(F.col("paid").isNull(), "timed_out").when(receipt.isNull(), "unconfirmed")
     return (

@@ -70,7 +70,7 @@ def conversion_funnel(user_behavior: DataFrame) -> DataFrame:
     unsettled = journeys.where(
         (F.col("first_cart") < F.col("first_view")) & (F.col("last_cart") > F.col("last_buy"))
     )
-    carts = events.where(behaved(CART)).select(*pair, "event_time")
+    carts = events.where(behaved(CART)).select(*pair, *EVENT_ORDER)
     through_other_carts = (
         skew_join(carts, unsettled, pair)
         .where(converts("event_time"))

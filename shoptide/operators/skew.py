@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.hashing import salt
+from shoptide.sources.scratch import materialize_measured
 
 MIN_SLICE_ROWS_SETTING = "spark.shoptide.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
@@ -23,6 +24,10 @@ DEFAULT_MIN_SLICE_ROWS = 10_000
 MAX_CUTS = 32_768
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
+_NO_CUTS = pa.table({})
+
+# About 100 MB as a hash table, for rows of a few numbers.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,24 +47,24 @@ class HotKeys:
     def find(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
     ) -> HotKeys:
-        """Sample ``rows``, counting them first unless that is known. Null is a key like any other."""
-        spark = rows.sparkSession
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slices = min(task_count(rows) * _SLICES_PER_TASK, MAX_CUTS // 2)
-        total = rows.count() if row_count is None else row_count
-        slice_rows = max(total // slices + 1, smallest)
-        if total <= slice_rows:
-            return cls(tuple(keys), tuple(order), pa.table({}))
-
-        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = (
+        """Sample ``rows`` in one pass, unless a known ``row_count`` shows that no key can be hot.
+
+        Null is a key like any other.
+        """
+        smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        if row_count is not None and row_count <= smallest:
+            return cls(tuple(keys), tuple(order), _NO_CUTS)
+        # Dense enough for the smallest slices. Once its size is known, it is thinned to a bound.
+        drawn = (
             rows.select(*keys, *order)
-            .sample(per_slice / slice_rows, seed=0)
+            .sample(min(_SAMPLES_PER_SLICE / smallest, 1.0), seed=0)
             .select(F.struct(*keys).alias("_key"), F.struct(*(order or keys)).alias("_position"))
-            .orderBy("_key", "_position")
-            .limit(2 * slices * per_slice)
+            .persist()
         )
-        return cls(tuple(keys), tuple(order), _cut_every(sample.toArrow(), per_slice))
+        try:
+            return cls(tuple(keys), tuple(order), _cut(drawn, min(_SAMPLES_PER_SLICE, smallest)))
+        finally:
+            drawn.unpersist()
 
     def __bool__(self) -> bool:
         """Whether any key is hot."""
@@ -116,11 +121,34 @@ def skew_join(
     return HotKeys.find(rows if sample_from is None else sample_from, keys).join(rows, other, how)
 
 
+def join_exceptions(rows: DataFrame, exceptions: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join with a table of fixed-width columns that is usually, but not surely, short.
+
+    It is computed and counted first. If it is short, ``rows`` is not shuffled at all.
+    """
+    exceptions, measured = materialize_measured(exceptions)
+    if measured["rows"] <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(exceptions), list(keys), how)
+    return skew_join(rows, exceptions, keys, how)
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks the session wants a shuffle to have."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cut(drawn: DataFrame, min_per_slice: int) -> pa.Table:
+    """The table of `HotKeys` from a sample of any size."""
+    slices = min(task_count(drawn) * _SLICES_PER_TASK, MAX_CUTS // 2)
+    size = drawn.count()
+    drawn_per_slice = max(size // slices + 1, min_per_slice)
+    if size <= drawn_per_slice:
+        return _NO_CUTS
+    per_slice = min(_SAMPLES_PER_SLICE, drawn_per_slice)
+    thinned = drawn.sample(per_slice / drawn_per_slice, seed=1).orderBy("_key", "_position")
+    return _cut_every(thinned.limit(2 * slices * per_slice).toArrow(), per_slice)
+
+
 def _cut_every(sample: pa.Table, per_slice: int) -> pa.Table:
     """The table of `HotKeys` from a sorted sample in which ``per_slice`` rows stand for a slice."""
     cuts, start = [], 0

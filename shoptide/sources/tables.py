@@ -45,7 +45,8 @@ class VersionedTable:
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``.
 
-        Does nothing if a load of this name has been merged before.
+        ``combine`` must return rows for exactly those partitions. Does nothing if a load of this name
+        has been merged before.
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", load):
             raise ValueError(f"a load's name may hold letters, digits and ._- only, got {load!r}")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.operators import skew
 from shoptide.operators.skew import HotKeys, skew_join
 from shoptide.operators.timeline import Timeline, after, before, greatest, least, nearest, total
 from shoptide.session import settings
@@ -111,3 +112,14 @@ def test_salted_join_spreads_a_hot_key(spark):
         joined = skew_join(a_third_on_one_key(spark), other, ["key"], "left")
 
         assert largest_task_share(joined, "extra") < 0.15
+
+
+@pytest.mark.parametrize("limit, strategy", [(2, "BroadcastHashJoin [key"), (1, "SortMergeJoin [key")])
+def test_exceptions_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit, strategy):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    rows, exceptions = a_third_on_one_key(spark), spark.range(-2, 0).toDF("key")
+    with settings(spark, FIXED_PARTITIONS):
+        kept = skew.join_exceptions(rows, exceptions, ["key"], "anti")
+
+        assert strategy in physical_plan(kept)
+        assert kept.count() == rows.where("key >= 0").count()
