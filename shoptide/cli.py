@@ -110,6 +110,14 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge(feed.read(spark, args.source), args.table, args.load)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.name == "dashboard":
+        inputs = {feed.name: feed.load(spark, args.data) for feed in warehouse.DASHBOARD_FEEDS}
+        warehouse.refresh_dashboard(path=args.table, **inputs)
+    else:
+        audience.count_new_visitors(USER_BEHAVIOR.load(spark, args.data), args.table).orderBy("day").show()
+
+
 def _stream_config(args: argparse.Namespace) -> StreamConfig:
     known = {field.name for field in fields(StreamConfig)}
     return StreamConfig(**{name: value for name, value in vars(args).items() if name in known})
@@ -168,4 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--source", required=True, help="Parquet folder with the load's events")
     merge.add_argument("--table", required=True, help="folder of the stored table")
     merge.add_argument("--load", help="name of the load; by default derived from its rows")
+
+    refresh = command("refresh", _refresh, ["dashboard", "new_visitors"], "update a stored report")
+    refresh.add_argument("--data", required=True, help="data folder with the whole days to report on")
+    refresh.add_argument("--table", required=True, help="folder of the dashboard or the visitor memory")
     return parser

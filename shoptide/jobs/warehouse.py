@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from shoptide.analytics import ads, orders, traffic
 from shoptide.functions.events import BUY, CART, VIEW, behaved, is_create, is_pay, present
 from shoptide.functions.time import DAY_MS, epoch_ms, floor_div, millis, tumbling_end
+from shoptide.sources.feeds import AD_CLICKS, MARKET_EVENTS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
 from shoptide.sources.loads import content_name
 from shoptide.sources.tables import VersionedTable
 
+DASHBOARD_FEEDS = (USER_BEHAVIOR, AD_CLICKS, MARKET_EVENTS, ORDER_EVENTS, RECEIPTS)
+
 _HOUR = "1 hour"
 _ITEM_COUNTERS = {"views": VIEW, "carts": CART, "buys": BUY}
 

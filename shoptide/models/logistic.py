@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -28,5 +29,7 @@ def fit_probability(
         return F.lit((measured["positives"] + 1) / (measured["rows"] + 2))
 
     model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5).fit(training)
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order in which tasks finish, so leave them out.
+    intercept, *weights = np.append(model.intercept, model.coefficients.toArray()).round(6).tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

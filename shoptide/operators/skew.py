@@ -92,14 +92,18 @@ class HotKeys:
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the row's ``_slice`` and its key's ``_first_slice``; null for ordinary keys."""
         most_cuts = max(self._table["_slices"].to_pylist()) - 1
-        rows = self._attach(rows, "_first_slice", "_cuts").withColumn("_passed", F.lit(0))
+        rows = self._attach(rows, "_first_slice", "_cuts").withColumns(
+            {"_position": F.when(F.col("_cuts").isNotNull(), F.struct(*self._order)), "_passed": F.lit(0)}
+        )
         # A binary search over the cut points, one projection per step.
         for bit in reversed(range(most_cuts.bit_length())):
             probe = F.col("_passed") + (1 << bit)
-            reached = F.try_element_at("_cuts", probe) <= F.struct(*self._order)
+            reached = F.try_element_at("_cuts", probe) <= F.col("_position")
             rows = rows.withColumn("_passed", F.when(reached, probe).otherwise(F.col("_passed")))
-        numbered = rows.withColumn("_slice", F.col("_first_slice") + F.col("_passed"))
-        return numbered.drop("_passed", "_cuts")
+        # Catalyst inlines the projections behind a join key, tripling it in size with every step of
+        # the search. It does not look behind a generator.
+        number = F.explode_outer(F.array(F.col("_first_slice") + F.col("_passed")))
+        return rows.drop("_cuts", "_position").withColumn("_slice", number).drop("_passed")
 
     def _attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         bounded = F.broadcast(rows.sparkSession.createDataFrame(self._table.select(["_key", *columns])))

@@ -153,7 +153,6 @@ class Timeline:
             return replace(self, _rows=local)
 
         outside = {name: f"_outside_{name}" for name in folds}
-        # A filter on `_slice` itself would make Catalyst inline the whole search that computes it.
         other_slices = (
             self._rows.where(F.col("_first_slice").isNotNull())
             .groupBy("_first_slice", "_slice")

@@ -175,8 +175,8 @@ GROUP BY 1, 2
 def hourly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, capped ad clicks, installs, order timeouts and receipts in one hourly table."""
     path = new_workspace(spark, "dashboard").path
-    inputs = (feed for feed in feeds.FEEDS if feed is not feeds.ACCESS_LOG)
-    warehouse.refresh_dashboard(path=path, **{feed.name: feed.load(spark, data_dir) for feed in inputs})
+    inputs = {feed.name: feed.load(spark, data_dir) for feed in warehouse.DASHBOARD_FEEDS}
+    warehouse.refresh_dashboard(path=path, **inputs)
     return warehouse.dashboard_table(spark, path).read()
 
 

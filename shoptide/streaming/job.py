@@ -77,6 +77,7 @@ class MicroBatch:
         self._output = output
         self._cached: list[DataFrame] = []
         self.rows = self.cache(rows)
+        self.measured: dict[str, object] = {}
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch is done, because several writes read them."""
@@ -141,15 +142,21 @@ class StreamJob:
         self._add(output.label, writer.option("path", output.path(self.config.output)))
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[MicroBatch], None],
+        mode: str = "append",
+        **measures: Column,
     ) -> None:
-        """Call ``handle`` with every micro-batch of a stream that has rows."""
+        """Call ``handle`` with every micro-batch that has rows, and ``measures`` taken over it."""
+        aggregates = [value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **measures}.items()]
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             batch = MicroBatch(rows, batch_id, self.config.output)
             try:
                 # Spark saves state only for partitions that were computed, so compute them all.
-                if batch.rows.count():
+                batch.measured = batch.rows.agg(*aggregates).first().asDict()
+                if batch.measured["rows"]:
                     handle(batch)
             finally:
                 batch.release()

@@ -104,7 +104,7 @@ def for_each_stretch(job: StreamJob, released: DataFrame, step: Callable[[Stretc
         earlier = [name for name in handovers.names() if name < batch.name]
         received = handovers / earlier[-1] if earlier else None
         start = int(earlier[-1].rpartition("_")[2]) if earlier else _BEGINNING_US
-        end = batch.rows.agg(F.greatest(F.max(epoch_us("due")), F.lit(start))).first()[0]
+        end = max(batch.measured["last_due"] or start, start)
         handed_on = handovers / f"{batch.name}_{end}"
         if not handed_on.exists():
             created.add(handed_on.make_folder())
@@ -115,4 +115,4 @@ def for_each_stretch(job: StreamJob, released: DataFrame, step: Callable[[Stretc
             if folder not in (received, handed_on):
                 created.remove(folder)
 
-    job.for_each_batch(released, on_batch)
+    job.for_each_batch(released, on_batch, last_due=F.max(epoch_us("due")))

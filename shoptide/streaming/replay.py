@@ -31,6 +31,7 @@ def replay(
     job: Callable[[SparkSession, StreamConfig], object],
     data_dir: str,
     *sources: Source,
+    output: str | None = None,
     deliveries: int = 1,
     as_arrived: bool = False,
     delay: str | None = None,
@@ -38,6 +39,8 @@ def replay(
 ) -> str:
     """Stream whole tables of ``data_dir`` through ``job``; returns the job's output folder.
 
+    Unless ``output`` names one, that is a fresh folder in the shared scratch space.
+
     Input is handed over in at least ``deliveries`` parts, and in more if one micro-batch would
     hold too much state; a row makes up to ``state_per_row`` entries. The job stops after each part
     and restarts from its checkpoint for the next. Parts are ranges of event time, so no row is
@@ -48,7 +51,7 @@ def replay(
     partitions, needed_deliveries = size_replay(spark, rows * state_per_row)
     deliveries = max(deliveries, needed_deliveries)
     workspace = new_workspace(spark, "replay")
-    output = (workspace / "output").path
+    output = output or (workspace / "output").path
 
     def run(paths: Sequence[str], is_last: bool) -> None:
         config = StreamConfig(

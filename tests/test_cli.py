@@ -5,7 +5,7 @@ import pytest
 from shoptide import cli
 from shoptide.jobs import rankings, warehouse
 from shoptide.plans.catalog import QUERIES
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, connect, rows_of
 from tests.events import START, ms
 
 
@@ -45,3 +45,12 @@ def test_from_log_files_to_a_report_a_stored_table_and_a_live_job(spark, run, lo
     places = ["--source", events, "--source-format", "events", "--output", out, "--checkpoint", out / "cp"]
     run("stream", "hot_items", *places, "--end-of-input", "--set", "n=1", "--set", "slide=1 hour")
     assert rows_of(rankings.HOT_ITEMS.read(spark, str(out))) == [(ms(3600), 7, 2, 1)]
+
+
+def test_stored_reports_can_be_refreshed(spark, run, awkward_dir, tmp_path, capsys):
+    for report in ("dashboard", "new_visitors"):
+        run("refresh", report, "--data", awkward_dir, "--table", tmp_path / report)
+
+    dashboard = warehouse.dashboard_table(spark, str(tmp_path / "dashboard")).read()
+    assert_matches_sql(dashboard, connect(awkward_dir), QUERIES["hourly_dashboard"].sql)
+    assert "|2025-04-02|" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -87,6 +88,15 @@ def test_a_hot_key_is_spread_over_tasks(spark):
         assert largest_task_share(numbered, "place") < 0.15
 
 
+def test_thousands_of_slices_are_planned_quickly(spark, sliced):
+    with settings(spark, {"spark.sql.shuffle.partitions": 5_000}):
+        numbered = Timeline.of(spark.range(200_000), [], ["id"]).numbered("place").rows
+    started = time.monotonic()
+
+    assert numbered.where("place = id + 1").count() == 200_000
+    assert time.monotonic() - started < 30
+
+
 def test_a_hot_group_of_exact_copies_is_merged(spark):
     copies = a_third_on_one_key(spark).select("key", F.lit(0).alias("at"))
     merged = Timeline.of(copies, ["key"], ["at"], copies="n").rows
