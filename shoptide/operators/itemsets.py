@@ -13,7 +13,7 @@ from shoptide.operators.timeline import Timeline
 from shoptide.sources.feeds import read_parquet
 from shoptide.sources.scratch import materialize, materialize_measured
 
-# FP-growth holds a group as one list and recurses once per member, so it needs short ones.
+# FP-growth recurses once per member of a group, and overflows the default stack at about 250.
 LONGEST_LIST = 128
 
 

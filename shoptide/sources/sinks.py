@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.sources.feeds import column_names, read_parquet
 from shoptide.sources.files import Location, join
+from shoptide.sources.scratch import new_workspace
 
 
 @dataclass(frozen=True)
@@ -65,18 +66,19 @@ def write_labelled(
 ) -> StreamingQuery | None:
     """Write a batch or stream under ``path`` with a label, or print it if there is no path.
 
-    Each label has its own folder, ``label=<label>``. For a stream, returns the running query.
+    Each label has its own folder, ``label=<label>``, which a batch must find unused. For a stream
+    this returns the running query; it can be resumed only if it is given a ``checkpoint``.
     """
     if path is None:
         rows = rows.select(F.lit(label).alias("label"), "*")
-    writer = rows.writeStream if rows.isStreaming else rows.write
-    if path is None:
-        writer = writer.format("console").option("truncate", False)
+        target = {"format": "console", "truncate": False}
     else:
-        writer = writer.format("parquet").option("path", labelled_path(path, label))
-    if not rows.isStreaming:
-        return writer.save()
-    return (writer.option("checkpointLocation", checkpoint) if checkpoint else writer).start()
+        target = {"format": "parquet", "path": labelled_path(path, label)}
+    if rows.isStreaming:
+        checkpoint = checkpoint or new_workspace(rows.sparkSession, "progress").path
+        return rows.writeStream.start(checkpointLocation=checkpoint, **target)
+    rows.write.save(**target)
+    return None
 
 
 def labelled_path(path: str, label: str) -> str:

@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shoptide.session import settings
 from shoptide.sources.feeds import column_names, read_parquet
 from shoptide.sources.files import Location, OwnFolders
 from shoptide.sources.sinks import publish
 
 _MANIFEST = "_manifest.json"
 _VERSIONS_KEPT_READABLE = 20
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
 
 
 class VersionedTable:
@@ -59,7 +61,8 @@ class VersionedTable:
         if (applied / load).exists():
             return
 
-        changes = changes.select("*").persist()
+        with settings(self._root.spark, _COALESCE_CACHED):
+            changes = changes.select("*").persist()
         try:
             touched = self._touched_by(changes)
             merged = combine(self._read(manifest["partitions"], touched), changes)

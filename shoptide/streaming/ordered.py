@@ -70,7 +70,8 @@ def admit(events: DataFrame, event: Column, delay: str) -> DataFrame:
 
     ``event`` is a struct that includes ``event_time`` and ``seq``, or null for a row that only
     tells the time. Each row also leaves a mark at the watermark it causes. Marks come out with
-    the events, and so tell how far time has moved even where nothing happened.
+    the events, and so tell how far time has moved even where nothing happened. Marks that are out
+    of date show up in Spark's count of dropped rows, so that overstates the events lost as late.
     """
 
     def entry(due: Column, content: Column) -> Column:

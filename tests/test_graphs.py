@@ -79,12 +79,13 @@ def test_frequent_sets_equal_counting_all_subsets(spark, longest_list):
     assert any(len(subset) > 2 for subset, _ in rows_of(found))
 
 
-def test_frequent_sets_with_one_basket_that_holds_everything(spark):
-    wholesale = [act(0, 0, item, "buy") for item in range(3_000)]
-    pairs = [act(0, 1 + item // 2 * 2 + buyer, item, "buy") for item in range(3_000) for buyer in (0, 1)]
+@pytest.mark.parametrize("items", [itemsets.LONGEST_LIST, 3_000])
+def test_frequent_sets_with_one_basket_that_holds_everything(spark, items):
+    wholesale = [act(0, 0, item, "buy") for item in range(items)]
+    pairs = [act(0, 1 + item // 2 * 2 + buyer, item, "buy") for item in range(items) for buyer in (0, 1)]
     found = baskets.frequent_baskets(table(spark, USER_BEHAVIOR, *wholesale, *pairs))
 
-    assert rows_of(found, "item_ids", "baskets") == [([item, item + 1], 3) for item in range(0, 3_000, 2)]
+    assert rows_of(found, "item_ids", "baskets") == [([item, item + 1], 3) for item in range(0, items, 2)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -184,7 +184,7 @@ def test_a_pay_waits_for_the_slower_log(spark, live, start, held):
     assert job.carried(held).isEmpty()
 
 
-def test_text_files_are_a_source_and_line_order_breaks_ties(spark, tmp_path):
+def test_text_files_are_a_source_and_line_order_breaks_ties(spark, tmp_path, sliced):
     (tmp_path / "in").mkdir()
     output = str(tmp_path / "out")
     config = partial(StreamConfig, str(tmp_path / "in"), output, str(tmp_path / "cp"), source_format=TEXT)
