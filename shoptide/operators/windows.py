@@ -34,19 +34,23 @@ def with_window_end(windowed: DataFrame) -> DataFrame:
     return windowed.select(epoch_ms("window.end").alias("window_end"), "*").drop("window")
 
 
+def pane_bounds(size: str, slide: str) -> list[Column]:
+    """``first_end`` and ``last_end`` of the pane that an event is in."""
+    _check_windows(size, slide)
+    return [
+        first_window_end(epoch_ms(), size, slide).alias("first_end"),
+        last_window_end(epoch_ms(), size, slide).alias("last_end"),
+    ]
+
+
 def pane_counts(
     events: DataFrame, keys: Sequence[str], size: str, slide: str, **measures: Column
 ) -> DataFrame:
     """Additive ``measures`` per key and pane; by default the number of events, ``cnt``."""
-    _check_windows(size, slide)
     measures = measures or {"cnt": F.count(F.lit(1))}
     return (
         events.where(F.col(EVENT_TIME).isNotNull())
-        .groupBy(
-            *keys,
-            first_window_end(epoch_ms(), size, slide).alias("first_end"),
-            last_window_end(epoch_ms(), size, slide).alias("last_end"),
-        )
+        .groupBy(*keys, *pane_bounds(size, slide))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.events import present
 from shoptide.functions.time import EVENT_TIME, millis
-from shoptide.operators.windows import pane_counts
+from shoptide.operators.windows import pane_bounds
 from shoptide.sources.sinks import Output
 from shoptide.streaming.job import StreamJob
 from shoptide.streaming.ordered import Stretch, for_each_stretch, on_arrival
@@ -35,6 +35,7 @@ def write_sliding_windows(
     ``assemble`` gets `pane_counts` trimmed to the windows that are closing. A late row still
     counts in those of its windows that are open.
     """
+    bounds = pane_bounds(size, slide)
     first, last = F.col("first_end"), F.col("last_end")
 
     def last_closed(time_us: int) -> int:
@@ -47,14 +48,17 @@ def write_sliding_windows(
 
     def step(stretch: Stretch) -> None:
         closed_before, closed = last_closed(stretch.start_us), last_closed(stretch.end_us)
-        arrived = ending_after(pane_counts(stretch.events, keys, size, slide), closed_before)
-        panes = stretch.with_carried("panes", arrived)
+        arrived = stretch.events.select(*keys, *bounds, F.lit(1).cast("bigint").alias("cnt"))
+        panes = (
+            stretch.with_carried("panes", ending_after(arrived, closed_before))
+            .groupBy(*keys, "first_end", "last_end")
+            .agg(F.sum("cnt").alias("cnt"))
+        )
         if closed > closed_before:
             panes = stretch.cache(panes)
             closing = panes.withColumn("last_end", F.least(last, F.lit(closed))).where(first <= last)
             stretch.emit(output, assemble(closing))
-        remaining = ending_after(panes, closed).groupBy(*keys, "first_end", "last_end")
-        stretch.carry("panes", remaining.agg(F.sum("cnt").alias("cnt")))
+        stretch.carry("panes", ending_after(panes, closed))
 
-    event = F.when(counted & present(*keys), F.struct(*keys, EVENT_TIME))
+    event = F.when(counted & present(*keys, EVENT_TIME), F.struct(*keys, EVENT_TIME))
     for_each_stretch(job, on_arrival(events, event, job.delay), step)

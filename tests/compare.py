@@ -43,7 +43,7 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
             [value for (value,) in rows.order(exact).select(f'"{name}"').fetchall()]
             for rows in (actual, expected)
         )
-        assert got == pytest.approx(wanted, rel=1e-9)
+        assert got == [None if value is None else pytest.approx(value, rel=1e-9) for value in wanted]
     return len(expected)
 
 

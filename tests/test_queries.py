@@ -51,6 +51,15 @@ def on_awkward(request, spark, awkward_dir):
         return check_all(request, spark, test, awkward_dir, {MIN_SLICE_ROWS_SETTING: 1})
 
 
+@pytest.fixture(scope="module")
+def on_arrival(request, spark, data_root):
+    # No row of the sample data is more than six hours late.
+    disordered = mock.patch.dict(replay.replay.__kwdefaults__, as_arrived=True, delay="7 hours")
+    with disordered, mock.patch.object(replay, "size_replay", two_parts):
+        test = test_in_order_of_arrival_with_enough_delay
+        return check_all(request, spark, test, str(data_root / "sf0.01"), {})
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(on_sample, name):
     plan = physical_plan(on_sample[name].result())
@@ -65,6 +74,11 @@ def test_on_awkward_data_with_hot_keys_and_restarts(on_awkward, name):
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
+@pytest.mark.parametrize("name", [name for name in STATED if name.startswith("stream_")])
+def test_in_order_of_arrival_with_enough_delay(on_arrival, name):
+    on_arrival[name].result()
+
+
 @pytest.mark.parametrize("name", ["stream_visit_sessions", "stream_order_results"])
 def test_with_state_on_disk(spark, awkward_dir, name):
     with settings(spark, STATE_ON_DISK), mock.patch.object(replay, "size_replay", two_parts):
