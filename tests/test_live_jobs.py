@@ -11,7 +11,7 @@ from shoptide.jobs import counts, marketing, payments, rankings, timeouts, traff
 from shoptide.plans.catalog import QUERIES
 from shoptide.sources.feeds import ACCESS_LOG, AD_CLICKS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
 from shoptide.sources.logs import ORDER_LINES, RECEIPT_LINES
-from shoptide.streaming.job import TEXT, MicroBatch, StreamConfig, quarantine
+from shoptide.streaming.job import TEXT, MicroBatch, StreamConfig, StreamJob, quarantine
 from shoptide.streaming.replay import replay
 from tests.compare import assert_matches_sql, connect, rows_of
 from tests.events import START, LiveJob, act, click, create, ms, pay, receipt, request
@@ -44,6 +44,17 @@ def test_a_job_whose_input_has_ended_refuses_more(live):
         job.run([act(2)])
 
 
+def test_a_failing_query_stops_the_rest_of_its_job(spark, awkward_dir, tmp_path):
+    source = ORDER_LINES.lines.path(awkward_dir)
+    config = StreamConfig(source, str(tmp_path / "out"), str(tmp_path / "cp"), interval="1 second")
+    job = StreamJob(spark, config)
+    job.for_each_batch(job.read_events(ORDER_LINES), lambda batch: 1 / 0)
+
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        job.run().wait()
+    assert [query.isActive for query in job.queries] == [False, False]
+
+
 def test_the_end_of_input_waits_for_a_backlog_read_in_small_batches(live):
     job = live(traffic.unique_visitors, USER_BEHAVIOR, max_files_per_batch=1)
     for user in (1, 2, 1, 3):

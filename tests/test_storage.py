@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from contextlib import nullcontext
+from unittest import mock
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +127,16 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark, tmp
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
+@pytest.mark.parametrize("master, may_use_temporary", [("yarn", False), ("local[2]", True)])
+def test_only_a_local_session_may_lack_a_shared_folder(master, may_use_temporary):
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with nullcontext() if may_use_temporary else pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session)
+
+    assert session.sparkContext.setCheckpointDir.called == may_use_temporary
+
+
 def test_a_folder_made_elsewhere_cannot_be_removed(spark, tmp_path):
     with pytest.raises(ValueError):
         OwnFolders().remove(Location(spark, str(tmp_path)))
