@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.skew import HotKeys
-from shoptide.sources.scratch import materialize, materialize_measured
+from shoptide.sources.scratch import discard, materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,10 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_lowest_neighbours(ends, seed=len(merges)))
         merges.append((leaders, hubs))
         merged = _relabel(_relabel(edges, "a", leaders, hubs), "b", leaders, hubs)
-        between = merged.where(F.col("a") != F.col("b"))
+        between, spent = merged.where(F.col("a") != F.col("b")), edges
         edges, measured = materialize_measured(
             between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
+        discard(spent)
 
     # Only a hub can lead many nodes, so the same hot keys serve on the way back.
     final, _ = merges.pop()
@@ -55,12 +56,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     hubs = HotKeys.find(edges, ["source"])
     scores = nodes.withColumn("score", F.lit(1 / node_count))
+    spent = []
     for _ in range(iterations):
         flows = hubs.join(edges, scores).groupBy("target")
         received, measured = materialize_measured(
             flows.agg(F.sum(F.col("score") * F.col("share")).alias("received")),
             passed_on=F.zeroifnull(F.sum("received")),
         )
+        discard(*spent)
+        spent = [received]
         evenly = (1 - damping * measured["passed_on"]) / node_count
         scores = received.select(
             F.col("target").alias("source"), (evenly + damping * F.col("received")).alias("score")

@@ -19,12 +19,16 @@ STATE_ON_DISK = {
 def build_session(app_name: str = "shoptide") -> SparkSession:
     """A session with this library's defaults wherever the deployment has made no choice."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for name, value in {"spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in not_chosen(spark, {"spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def not_chosen(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of ``defaults`` for which the session has no setting of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a block. A streaming query keeps those it was started with."""

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.session import settings
 from shoptide.sources.files import Location, OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored nothing needs its shuffle files, which Spark would otherwise keep for a long time.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _created = OwnFolders()
+_steps: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -48,9 +54,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark, "step").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_workspace(spark, "step")
+    with settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _steps[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again."""
+    for rows in stored:
+        _created.remove(_steps.pop(rows))
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
