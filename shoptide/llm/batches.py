@@ -54,11 +54,18 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(batches))
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, so that an idle worker does not keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def resized(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut and join batches so that each holds nearly ``limit`` bytes of ``column``, or one larger value."""
     waiting, size = [], 0

@@ -34,7 +34,9 @@ from shoptide.llm.words import NOT_SPACE, Words
 from shoptide.sources.scratch import discard, materialize, materialize_measured
 
 _BLOCK_BYTES = 8 << 20
+_QUESTIONS_AT_ONCE = 1 << 17
 _END = 0
+_SECOND = 0xFFFFFFFF
 
 # So many of the commonest words at most are coded by their rank, which compresses far better than a hash.
 _SHORT_CODES = 1 << 20
@@ -136,7 +138,7 @@ class LanguageModel:
             **grid.spread(self._stripes, "words"),
         )
         sums = gather(
-            partial(_add_up, smoothed_total=self.tokens + grid.vocabulary + 1),
+            partial(grid.add_up, self.tokens),
             "key long, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>",
             answers=relay(materialize(answers), block_count),
             block=blocks,
@@ -216,8 +218,29 @@ class _Grid:
                 block = unpack(parcel.as_py())
                 pairs = np.sort(_pairs(block))
                 pairs = pairs[changes(pairs)]
+                # Numbered cell by cell, the questions of a parcel count up, which compresses to nothing.
+                pairs = pairs[self._cells(block, pairs).argsort(kind="stable")]
                 numbers = np.arange(len(pairs), dtype=np.int32)
-                yield from self._to_cells(block, pairs, block_key=np.full_like(numbers, key), number=numbers)
+                asker = np.zeros(len(block["codes"]), np.int32)
+                np.maximum.at(asker, pairs & _SECOND, numbers)
+                marks = {"block_key": np.full_like(numbers, key), "wants_count": asker[pairs & _SECOND] == numbers}
+                yield from self._to_cells(block, pairs, number=numbers, **marks)
+
+    def add_up(self, tokens: int, key: int, block: Records, answers: Records) -> Iterator[dict]:
+        """The sums over each document of a block, from the answers to its questions."""
+        pairs, pair_of_token = np.unique(_pairs(block), return_inverse=True)
+        answered = self._cells(block, pairs).argsort(kind="stable")[answers["number"]]
+        logs = np.empty(len(pairs), np.float32)
+        logs[answered] = answers["log"]
+        counts = np.bincount(pairs[answered] & _SECOND, answers["count"])
+        base, offsets = np.log10((counts + 1) / (tokens + self.vocabulary + 1)), offsets_of(block["lengths"])
+        yield {
+            "key": key,
+            "n_tokens": block["lengths"],
+            "n_known": run_sums((counts > 0)[block["tokens"]], offsets),
+            "base_score": run_sums(base[block["tokens"]], offsets, np.float64),
+            "score": run_sums(logs[pair_of_token], offsets, np.float64),
+        }
 
     def open_stripe(self, key: int, words: Records) -> Iterator[dict]:
         """The chain starts with every customer at a table of their own."""
@@ -229,7 +252,8 @@ class _Grid:
     def open_cell(self, key: int, bigrams: Records | None = None, **stripes: Records) -> Iterator[dict]:
         """All ``dishes`` with their counts, and those ``shared`` by several customers, whose seating can vary."""
         if bigrams:
-            pairs = _places(stripes["contexts"], bigrams["context"]) << 32 | _places(stripes["words"], bigrams["word"])
+            context = _places(stripes["contexts"], bigrams.pop("context"))
+            pairs = _paired(context, _places(stripes["words"], bigrams.pop("word")))
             order = pairs.argsort()
             first = np.flatnonzero(changes(pairs[order]))
             pairs, counts = pairs[order[first]], np.add.reduceat(bigrams["count"][order], first, dtype=np.int64)
@@ -258,32 +282,42 @@ class _Grid:
         rates = np.full(len(counts), discount * shared_draw / (self.vocabulary + 1))
         tables = draw_tables(counts - of_words, rates, discount, random)
         if (sample := sweep - self.settings.burn_in) >= 0:
-            words |= {f"in_context {sample}": in_contexts, f"of_word {sample}": of_words, f"tables {sample}": tables}
+            kept = {"in_context": in_contexts, "of_word": of_words, "tables": tables}
+            words |= {f"{name} {sample}": _narrowed(values) for name, values in kept.items()}
         yield self._stripe(key, words, counts - in_contexts, counts - of_words, tables, random)
 
     def answer(
         self, parents: tuple[_Parent, ...], block_count: int, key: int, asked: Records | None = None, **model: Records
     ) -> Iterator[dict]:
-        """The mean predictive probability of each bigram asked for, and the count of its second word."""
+        """The mean predictive probability of each bigram asked for, and where wanted its second word's count."""
         if not asked:
             return
         discount, strength = self.settings.discount, self.settings.strength
         contexts, words = model.get("contexts"), model.get("words")
         context, word = _places(contexts, asked.pop("context")), _places(words, asked.pop("word"))
-        mass = np.zeros(len(word))
+        pairs, seated = np.zeros(0, np.int64), np.zeros(1)
         if dishes := model.get("dishes"):
-            tables = np.ones(len(dishes["count"]))
-            tables[dishes["count"] > 1] = model["shared"]["table_sum"] / len(parents)
-            places = find(dishes["step"].cumsum(), context << 32 | word)
-            mass += np.append(dishes["count"] - discount * tables, 0)[places]
+            pairs, seated = dishes.pop("step").cumsum(), np.append(dishes.pop("count") - discount, 0)
+            seated[seated > 1] -= discount * (model["shared"]["table_sum"] / len(parents) - 1)
+        backoffs, from_parents = [], []
         for sample, parent in enumerate(parents):
             tables = _padded(contexts, "count") - _padded(contexts, f"in_context {sample}")
             customers = _padded(words, "count") - _padded(words, f"of_word {sample}")
-            from_parent = self._from_parent(customers - discount * _padded(words, f"tables {sample}"), parent)
-            mass += ((strength + discount * tables) / len(parents))[context] * from_parent[word]
-        mass /= (strength + _padded(contexts, "count"))[context]
-        answers = {"log": np.log10(mass).astype(np.float32), "count": _padded(words, "count")[word]}
-        yield from dispatch({"number": asked["number"], **answers}, asked["block_key"], block_count)
+            backoffs.append((strength + discount * tables) / len(parents))
+            from_parents.append(self._from_parent(customers - discount * _padded(words, f"tables {sample}"), parent))
+        totals, counts = strength + _padded(contexts, "count"), _narrowed(_padded(words, "count"))
+        for records in model.values():
+            records.clear()
+
+        logs = np.empty(len(word), np.float32)
+        for start in range(0, len(word), _QUESTIONS_AT_ONCE):
+            part = slice(start, start + _QUESTIONS_AT_ONCE)
+            mass = seated[find(pairs, _paired(context[part], word[part]))]
+            for backoff, from_parent in zip(backoffs, from_parents):
+                mass += backoff[context[part]] * from_parent[word[part]]
+            logs[part] = np.log10(mass / totals[context[part]])
+        answers = {"number": asked["number"], "log": logs, "count": counts[word] * asked["wants_count"]}
+        yield from dispatch(answers, asked["block_key"], block_count)
 
     def _from_parent(self, mass: np.ndarray, parent: _Parent) -> np.ndarray:
         """The parent's probability of words that have this mass at its tables."""
@@ -311,9 +345,12 @@ class _Grid:
         }
 
     def _to_cells(self, block: Records, pairs: np.ndarray, **values: np.ndarray) -> Iterator[dict]:
-        context, word, stripes = pairs >> 32, pairs & 0xFFFFFFFF, (block["codes"] % self.side).astype(np.int32)
-        records = {"context": block["codes"][context], "word": block["codes"][word], **values}
-        return dispatch(records, stripes[context] * self.side + stripes[word], self.side**2)
+        records = {"context": block["codes"][pairs >> 32], "word": block["codes"][pairs & _SECOND], **values}
+        return dispatch(records, self._cells(block, pairs), self.side**2)
+
+    def _cells(self, block: Records, pairs: np.ndarray) -> np.ndarray:
+        stripes = (block["codes"] % self.side).astype(np.min_scalar_type(self.side**2))
+        return stripes[pairs >> 32] * self.side + stripes[pairs & _SECOND]
 
     def _random(self, *stream: int) -> np.random.Generator:
         """Seeded by the piece of work, so that a task that is run again draws the same."""
@@ -338,27 +375,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _pairs(block: Records) -> np.ndarray:
     """Each token with the one before it. A block ends in an end mark, which the first token follows too."""
-    return np.roll(block["tokens"], 1).astype(np.int64) << 32 | block["tokens"]
+    return _paired(np.roll(block["tokens"], 1), block["tokens"])
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.int64) << 32 | second
 
 
-def _add_up(key: int, block: Records, answers: Records, smoothed_total: int) -> Iterator[dict]:
-    place = np.empty(len(answers["number"]), np.int32)
-    place[answers["number"]] = np.arange(len(place))
-    place = place[np.unique(_pairs(block), return_inverse=True)[1]]
-    offsets, counts = offsets_of(block["lengths"]), answers["count"][place]
-    yield {
-        "key": key,
-        "n_tokens": block["lengths"],
-        "n_known": run_sums(counts > 0, offsets),
-        "base_score": run_sums(np.log10((counts + 1) / smoothed_total), offsets, np.float64),
-        "score": run_sums(answers["log"][place], offsets, np.float64),
-    }
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(-1 - int(counts.max(initial=0))))
 
 
 def _places(stripe: Records | None, codes: np.ndarray) -> np.ndarray:
     """The place of each code in a stripe, or -1."""
     known = pa.array(stripe["code"] if stripe else [], pa.int64())
-    return pc.index_in(codes, known).fill_null(-1).to_numpy().astype(np.int64)
+    return pc.index_in(codes, known).fill_null(-1).to_numpy()
 
 
 def _padded(stripe: Records | None, name: str) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptide.llm.arrays import changes
+from shoptide.llm.batches import release_memory
 
 PARCELS = "key long, records binary"
 
@@ -69,11 +70,9 @@ def gather(function: Callable[..., Iterable[dict]], schema: str, **inputs: DataF
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
-        parts = {}
-        for name, parcel in zip(group["input"].to_pylist(), group["records"]):
-            parts.setdefault(name, []).append(unpack(parcel.as_py()))
-        merged = {name: _concatenated(parts.pop(name)) for name in list(parts)}
-        return pa.Table.from_pylist(list(function(group["key"][0].as_py(), **merged)), arrow_schema)
+        rows = list(function(group["key"][0].as_py(), **_by_input(group)))
+        release_memory()
+        return pa.Table.from_pylist(rows, arrow_schema)
 
     tagged = (rows.select(F.col("key").cast("long"), F.lit(name).alias("input"), "records") for name, rows in inputs.items())
     return reduce(DataFrame.union, tagged).groupBy("key").applyInArrow(apply, schema)
@@ -99,5 +98,12 @@ def _pass_on(key: int, records: Records, span: int) -> Iterator[dict]:
     return _split(records, span)
 
 
+def _by_input(group: pa.Table) -> dict[str, Records]:
+    parts = {}
+    for name, parcel in zip(group["input"].to_pylist(), group["records"]):
+        parts.setdefault(name, []).append(unpack(parcel.as_py()))
+    return {name: _concatenated(own) if len(own) > 1 else own[0] for name, own in parts.items()}
+
+
 def _concatenated(parts: list[Records]) -> Records:
     return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
