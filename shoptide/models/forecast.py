@@ -10,7 +10,6 @@ from shoptide.operators.filters import filter_page_views
 from shoptide.sources.scratch import materialize_measured
 
 _HOURS = 24
-_LEVEL_DAYS = 365
 
 
 def traffic_forecast(user_behavior: DataFrame, share_decay: float = 0.95) -> DataFrame:
@@ -34,7 +33,7 @@ def traffic_forecast(user_behavior: DataFrame, share_decay: float = 0.95) -> Dat
     )
     age, views = measured["last_day"] - F.col("day"), F.col("count")
     history = counts.where(age > 0)
-    days = history.groupBy("day").agg(F.sum(views).alias("views")).orderBy("day").tail(_LEVEL_DAYS)
+    days = history.groupBy("day").agg(F.sum(views).alias("views")).orderBy("day").collect()
     level = _next_level([day.views for day in days]) if days else 0.0
     weighted = views * F.pow(F.lit(share_decay), (days[-1].day if days else 0) - F.col("day"))
     by_hour = (F.sum(F.when(F.col("hour") == hour, weighted)) for hour in range(_HOURS))

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.analytics import items, items_sql
-from shoptide.functions.time import millis
 from shoptide.jobs import counts, rankings
 from shoptide.operators import ranking
 from shoptide.plans import sql
@@ -17,8 +14,6 @@ from shoptide.sources.logs import BEHAVIOR_LINES
 from shoptide.sources.scratch import new_workspace
 from shoptide.streaming.replay import replay
 
-_replay_per_window = partial(replay, state_per_row=millis(items.SIZE) // millis(items.SLIDE))
-
 
 def _counts_sql(behavior: str = "user_behavior") -> str:
     return sql.sliding_counts(sql.views(behavior), "item_id", sql.HOUR, 5 * sql.MINUTE)
@@ -174,7 +169,7 @@ HOT_ITEMS_JOB_SQL = sql.ranking(_counts_sql(sql.loaded("behavior_lines")), "item
 
 def hot_items_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live, in SQL, from the raw behaviour log: what the top-five changelog adds up to."""
-    output = _replay_per_window(spark, rankings.hot_items_changelog, data_dir, BEHAVIOR_LINES)
+    output = replay(spark, rankings.hot_items_changelog, data_dir, BEHAVIOR_LINES)
     return rankings.current_ranking(rankings.RANK_CHANGES.read(spark, output))
 
 
@@ -185,7 +180,7 @@ SELECT item_id, window_end, cnt, row_num FROM ({HOT_ITEMS_JOB_SQL}) WHERE row_nu
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live: every item's views in the last hour, every five minutes."""
-    output = _replay_per_window(spark, counts.item_views, data_dir, USER_BEHAVIOR)
+    output = replay(spark, counts.item_views, data_dir, USER_BEHAVIOR)
     return counts.item_views.output.read(spark, output)
 
 
@@ -203,7 +198,7 @@ STREAM_TOP_N_SQL = HOT_ITEMS_SQL
 
 def stream_rank_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live: every add and retract of the top five items, in the order of ``revision``."""
-    output = _replay_per_window(
-        spark, rankings.hot_items_changelog, data_dir, USER_BEHAVIOR, deliveries=3
+    output = replay(
+        spark, rankings.hot_items_changelog, data_dir, USER_BEHAVIOR, deliveries=3, fixed_borders=True
     )
     return rankings.RANK_CHANGES.read(spark, output)

@@ -72,7 +72,9 @@ GROUP BY ALL
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live, in order of arrival and waiting 100 ms: requests per sliding ten minutes."""
-    output = replay(spark, counts.requests, data_dir, ACCESS_LOG, deliveries=3, as_arrived=True)
+    output = replay(
+        spark, counts.requests, data_dir, ACCESS_LOG, deliveries=3, as_arrived=True, fixed_borders=True
+    )
     return counts.requests.output.read(spark, output)
 
 

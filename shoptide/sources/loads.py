@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LOWEST_SEQ, _END_OF_SEQ = -(2**63), 2**63
+_SAMPLES_PER_PART = 1_000
 
 
 def borders(rows: DataFrame, column: str, parts: int) -> list[float]:
-    """The values that cut a column into up to ``parts`` ranges with about as many rows each."""
-    quantiles = [part / parts for part in range(1, parts)]
-    return sorted(set(rows.approxQuantile(column, quantiles, 0.1 / parts))) if quantiles else []
+    """The values that cut a column into up to ``parts`` ranges with about as many rows each.
+
+    They are taken from the values that hash lowest, so they depend on nothing but the data.
+    """
+    values = rows.select(column).dropna().orderBy(F.xxhash64(column), column)
+    sample = sorted(value for (value,) in values.limit(_SAMPLES_PER_PART * parts).collect())
+    return sorted({sample[(len(sample) - 1) * part // parts] for part in range(1, parts) if sample})
 
 
 def in_arrival_order(rows: DataFrame, loads: int) -> list[DataFrame]:

@@ -14,6 +14,8 @@ from shoptide.sources.feeds import column_names, read_parquet
 from shoptide.sources.files import Location, join
 from shoptide.sources.scratch import new_workspace
 
+_ALL_ROWS = 2**30
+
 
 @dataclass(frozen=True)
 class Output:
@@ -34,9 +36,9 @@ class Output:
         folder = Location(rows.sparkSession, self.path(root))
         publish(self.select(rows), folder, f"load={load}")
 
-    def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """All that has been written so far, which may be nothing."""
-        folder = Location(spark, self.path(root))
+    def read(self, spark: SparkSession, root: str, load: str | None = None) -> DataFrame:
+        """All that has been written so far, or only by one ``load``. It may be nothing."""
+        folder = Location(spark, join(self.path(root), f"load={load}") if load else self.path(root))
         return read_parquet(spark, self.schema, *([folder.path] if folder.exists() else []))
 
 
@@ -62,16 +64,21 @@ def publish(
 
 
 def write_labelled(
-    rows: DataFrame, label: str, path: str | None = None, checkpoint: str | None = None
+    rows: DataFrame,
+    label: str,
+    path: str | None = None,
+    checkpoint: str | None = None,
+    preview_rows: int | None = None,
 ) -> StreamingQuery | None:
     """Write a batch or stream under ``path`` with a label, or print it if there is no path.
 
     Each label has its own folder, ``label=<label>``, which a batch must find unused. For a stream
     this returns the running query; it can be resumed only if it is given a ``checkpoint``.
+    Printing shows every row, unless ``preview_rows`` limits it to the first of each batch.
     """
     if path is None:
         rows = rows.select(F.lit(label).alias("label"), "*")
-        target = {"format": "console", "truncate": False}
+        target = {"format": "console", "truncate": False, "numRows": preview_rows or _ALL_ROWS}
     else:
         target = {"format": "parquet", "path": labelled_path(path, label)}
     if rows.isStreaming:
@@ -81,6 +88,12 @@ def write_labelled(
     return None
 
 
+def print_labelled(rows: DataFrame, label: str) -> None:
+    """Print every row as a line of JSON after the label, fetching one partition at a time."""
+    for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(f"{label}> {line}", flush=True)
+
+
 def labelled_path(path: str, label: str) -> str:
     """The folder in which `write_labelled` keeps a label."""
     if not label or "/" in label:

@@ -35,21 +35,22 @@ def replay(
     deliveries: int = 1,
     as_arrived: bool = False,
     delay: str | None = None,
-    state_per_row: int = 1,
+    fixed_borders: bool = False,
 ) -> str:
     """Stream whole tables of ``data_dir`` through ``job``; returns the job's output folder.
 
     Unless ``output`` names one, that is a fresh folder in the shared scratch space.
 
     Input is handed over in at least ``deliveries`` parts, and in more if one micro-batch would
-    hold too much state; a row makes up to ``state_per_row`` entries. The job stops after each part
+    hold too much state. A job whose result depends on its batches needs ``fixed_borders``: then there
+    are never more parts, and the data alone decides where they begin. The job stops after each part
     and restarts from its checkpoint for the next. Parts are ranges of event time, so no row is
     late however the log is ordered. With ``as_arrived`` they are ranges of ``seq``, and rows are
     as late as they were in production.
     """
     rows = sum(_table(source).load(spark, data_dir).count() for source in sources)
-    partitions, needed_deliveries = size_replay(spark, rows * state_per_row)
-    deliveries = max(deliveries, needed_deliveries)
+    partitions, needed_deliveries = size_replay(spark, rows)
+    deliveries = deliveries if fixed_borders else max(deliveries, needed_deliveries)
     workspace = new_workspace(spark, "replay")
     output = output or (workspace / "output").path
 
