@@ -16,18 +16,14 @@ from shoptide.analytics import ads, orders, traffic
 from shoptide.functions.events import BUY, CART, VIEW, behaved, is_create, is_pay, present
 from shoptide.functions.time import DAY_MS, epoch_ms, floor_div, millis, tumbling_end
 from shoptide.sources.feeds import AD_CLICKS, MARKET_EVENTS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
-from shoptide.sources.loads import content_name
-from shoptide.sources.tables import VersionedTable
+from shoptide.sources.loads import content_name, not_loaded_before
+from shoptide.sources.tables import SummaryTable, VersionedTable
 
 DASHBOARD_FEEDS = (USER_BEHAVIOR, AD_CLICKS, MARKET_EVENTS, ORDER_EVENTS, RECEIPTS)
 
 _HOUR = "1 hour"
 _ITEM_COUNTERS = {"views": VIEW, "carts": CART, "buys": BUY}
 
-# Neighbouring order ids share a partition, so a load of recent orders rewrites few of them.
-_ORDERS_PER_RANGE = 2**24
-_ORDER_PARTITIONS = 64
-
 
 def by_window_day() -> Column:
     """The partition of a table of windows: the UTC day on which the window ends."""
@@ -35,28 +31,19 @@ def by_window_day() -> Column:
 
 
 def merge_order_events(order_events: DataFrame, path: str, load: str | None = None) -> None:
-    """Merge a load into the stored state of each order. Loads may come in any order."""
-    events = order_events.where(present("order_id", "event_time")).select(
+    """Add a load to the stored state of each order. Loads may come in any order, and may overlap."""
+    table, load = _order_table(order_events.sparkSession, path), load or content_name(order_events)
+    if table.has(load):
+        return
+    events = not_loaded_before(order_events, path, load, table.loads())
+    events = events.where(present("order_id", "event_time")).select(
         "order_id",
         F.when(is_create(), F.col("event_time")).alias("first_create"),
         F.when(is_pay(), F.struct("event_time", "seq", "tx_id")).alias("first_pay"),
         F.struct("event_time", "seq", "event_type").alias("last_event"),
         F.lit(1).alias("event_count"),
     )
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(
-            F.min("first_create").alias("first_create"),
-            F.min("first_pay").alias("first_pay"),
-            F.max("last_event").alias("last_event"),
-            F.sum("event_count").alias("event_count"),
-        )
-
-    _order_table(order_events.sparkSession, path).merge(
-        summarise(events),
-        load or content_name(order_events),
-        lambda stored, changes: summarise(stored.unionByName(changes)),
-    )
+    table.add(_summarise_orders(events), load)
 
 
 def read_order_status(spark: SparkSession, path: str, within: str = orders.PAY_WITHIN) -> DataFrame:
@@ -89,11 +76,15 @@ def item_counts_table(spark: SparkSession, path: str) -> VersionedTable:
 def merge_item_counts(user_behavior: DataFrame, path: str, load: str | None = None) -> None:
     """Add a load to the hourly counts per item, correcting past hours for its late rows.
 
-    Rows with the same ``seq`` count once, provided that they come in the same load.
+    Rows with the same ``seq`` count once, in however many loads they come.
     """
+    table, load = item_counts_table(user_behavior.sparkSession, path), load or content_name(user_behavior)
+    if table.has(load):
+        return
     keys = ["window_end", "item_id"]
     counts = (
-        user_behavior.where(F.col("behavior").isin(*_ITEM_COUNTERS.values()))
+        not_loaded_before(user_behavior, path, load, table.loads())
+        .where(F.col("behavior").isin(*_ITEM_COUNTERS.values()))
         .where(present("item_id", "event_time"))
         .select("seq", tumbling_end(_HOUR), "item_id", "behavior")
         .distinct()
@@ -105,8 +96,7 @@ def merge_item_counts(user_behavior: DataFrame, path: str, load: str | None = No
         totals = (F.sum(name).alias(name) for name in _ITEM_COUNTERS)
         return stored.unionByName(changes).groupBy(*keys).agg(*totals)
 
-    table = item_counts_table(user_behavior.sparkSession, path)
-    table.merge(counts, load or content_name(user_behavior), add)
+    table.merge(counts, load, add)
 
 
 def dashboard_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -149,11 +139,19 @@ def refresh_dashboard(
     )
 
 
-def _order_table(spark: SparkSession, path: str) -> VersionedTable:
+def _summarise_orders(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(
+        F.min("first_create").alias("first_create"),
+        F.min("first_pay").alias("first_pay"),
+        F.max("last_event").alias("last_event"),
+        F.sum("event_count").alias("event_count"),
+    )
+
+
+def _order_table(spark: SparkSession, path: str) -> SummaryTable:
     schema = (
         "order_id bigint, first_create timestamp,"
         " first_pay struct<event_time:timestamp,seq:bigint,tx_id:string>,"
         " last_event struct<event_time:timestamp,seq:bigint,event_type:string>, event_count bigint"
     )
-    partition = F.pmod(floor_div(F.col("order_id"), _ORDERS_PER_RANGE), F.lit(_ORDER_PARTITIONS))
-    return VersionedTable(spark, path, schema, partition)
+    return SummaryTable(spark, path, schema, _summarise_orders)

@@ -1,12 +1,17 @@
-"""Dividing a stored table into consecutive loads, and naming loads."""
+"""Dividing a stored table into consecutive loads, naming loads, and trimming their overlaps."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.sources.feeds import read_parquet
+from shoptide.sources.files import Location
+from shoptide.sources.sinks import publish
+
 _LOWEST_SEQ, _END_OF_SEQ = -(2**63), 2**63
 _SAMPLES_PER_PART = 1_000
 
@@ -33,3 +38,24 @@ def content_name(rows: DataFrame) -> str:
     digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
     count, total = rows.agg(F.count(F.lit(1)), digest).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
+def not_loaded_before(rows: DataFrame, table_path: str, load: str, completed: Sequence[str]) -> DataFrame:
+    """The rows of a load whose ``seq`` was in none of a table's ``completed`` loads.
+
+    Each load's numbers are stored beside the table first, as 64-bit words of a bitmap. They count
+    only once the load is complete, so one that failed holds back nothing.
+    """
+    folder = Location(rows.sparkSession, table_path) / "seqs"
+    word, bit = F.shiftright("seq", 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("seq", F.lit(64)))
+    publish(rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), folder, load)
+    stored = set(folder.names()).intersection(completed)
+    if not stored:
+        return rows
+    schema = "_word bigint, _bits bigint"
+    own = read_parquet(rows.sparkSession, schema, (folder / load).path)
+    low, high = own.agg(F.min("_word"), F.max("_word")).first()
+    earlier = read_parquet(rows.sparkSession, schema, *((folder / name).path for name in stored))
+    taken = earlier.where(F.col("_word").between(low, high)).groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    marked = rows.join(taken, word == F.col("_word"), "left")
+    return marked.where(F.zeroifnull("_bits").bitwiseAND(bit) == 0).select(*rows.columns)

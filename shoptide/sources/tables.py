@@ -1,12 +1,20 @@
-"""Stored tables that are updated in place, on plain Parquet."""
+"""Stored tables that take one load at a time, atomically and at most once, on plain Parquet.
+
+A load is written to a new folder ``version=<n>``, whose manifest says which folders now make up the
+table. The folder appears in one rename, so a failed load changes nothing. There must be a single
+writer at a time.
+"""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptide.session import settings
 from shoptide.sources.feeds import column_names, read_parquet
@@ -18,20 +26,120 @@ _VERSIONS_KEPT_READABLE = 20
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
 
 
-class VersionedTable:
-    """A table that takes one load at a time, atomically and at most once.
+class _Versions:
+    """The numbered versions of a table, and the names of the loads that made them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._root = Location(spark, path)
+        self._written = OwnFolders()
+
+    def has(self, load: str) -> bool:
+        """Whether a load of this name has been completed."""
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", load):
+            raise ValueError(f"a load's name may hold letters, digits and ._- only, got {load!r}")
+        return (self._recorded_loads() / load).exists()
+
+    def loads(self) -> list[str]:
+        """The names of all completed loads."""
+        return self._recorded_loads().names()
+
+    def _recorded_loads(self) -> Location:
+        # Recorded only now, so that the record can neither precede a load nor be lost in a crash.
+        if latest := self._latest():
+            (self._root / "_loads" / self._manifest(latest)["load"]).make_folder()
+        return self._root / "_loads"
+
+    def _manifest(self, version: int) -> dict:
+        if version < 1:
+            return {"load": None, "partitions": {}, "parts": []}
+        return json.loads((self._root / f"version={version}" / _MANIFEST).read_text())
+
+    def _latest(self) -> int:
+        """Versions have no gaps, so a few probes find the last one however many there are."""
+        latest, step = 0, 1
+        while step:
+            if (self._root / f"version={latest + step}").exists():
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest
+
+
+class SummaryTable(_Versions):
+    """Summaries that ``combine`` merges in any order, such as counts. A load is appended as a new part.
 
-    A load rewrites only the partitions it touches, into a new folder ``version=<n>``. That
-    folder's manifest says which version holds each partition, and the folder appears in one
-    rename. So a failed load changes nothing. There must be a single writer at a time.
+    It takes with it the latest parts that are not much larger than itself. So there are only
+    logarithmically many parts, and a small load never rewrites a large one. A part is let go once
+    the integer ``needed_until`` of all its rows has passed.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        needed_until: Column | None = None,
+    ) -> None:
+        super().__init__(spark, path)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._combine = combine
+        self._needed_until = F.lit(0) if needed_until is None else needed_until
+
+    def read(self) -> DataFrame:
+        """The combined summaries as of the last completed load."""
+        return self._combine(self.read_parts())
+
+    def read_parts(self, before: str | None = None) -> DataFrame:
+        """The stored rows, not yet combined. If the last load was ``before``, those that it found."""
+        latest = self._latest()
+        manifest = self._manifest(latest)
+        return self._read((self._manifest(latest - 1) if manifest["load"] == before else manifest)["parts"])
+
+    def add(self, summaries: DataFrame, load: str, now: int | None = None) -> None:
+        """Append a load, unless one of this name has been added, and let go of what ``now`` has passed."""
+        if self.has(load):
+            return
+        latest = self._latest()
+        parts = [part for part in self._manifest(latest)["parts"] if now is None or part["until"] >= now]
+        with _cached(summaries.select(*self._schema.names)) as rows:
+            size, until = rows.agg(F.count(F.lit(1)), F.max(self._needed_until)).first()
+            taken = []
+            while parts and parts[-1]["rows"] <= 2 * size:
+                taken.append(parts.pop())
+                size, until = size + taken[-1]["rows"], max(until, taken[-1]["until"])
+            if taken:
+                rows = self._combine(rows.unionByName(self._read(taken)))
+            if size:
+                parts.append({"version": latest + 1, "rows": size, "until": until})
+            notes = {_MANIFEST: json.dumps({"load": load, "parts": parts})}
+            publish(rows.withColumn("part", F.lit(0)), self._root, f"version={latest + 1}", ["part"], notes)
+        if size:
+            self._written.add(self._folder(parts[-1]))
+        self._discard_replaced_by(latest + 1 - _VERSIONS_KEPT_READABLE)
+
+    def _read(self, parts: Sequence[dict]) -> DataFrame:
+        return read_parquet(self._root.spark, self._schema, *(self._folder(part).path for part in parts))
+
+    def _folder(self, part: dict) -> Location:
+        return self._root / f"version={part['version']}" / "part=0"
+
+    def _discard_replaced_by(self, version: int) -> None:
+        """Free the parts that an old version replaced, if this object wrote them."""
+        current = self._manifest(version)["parts"]
+        for part in self._manifest(version - 1)["parts"]:
+            if part not in current and self._folder(part) in self._written:
+                self._written.remove(self._folder(part))
+
+
+class VersionedTable(_Versions):
+    """A partitioned table in which a load rewrites only the partitions that it touches."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
         """``partition`` maps a row to an integer with few values, such as its day."""
-        self._root = Location(spark, path)
+        super().__init__(spark, path)
         self._schema = schema
         self._partition = partition.cast("bigint").alias("part")
-        self._written = OwnFolders()
 
     def read(self) -> DataFrame:
         """The table as of the last completed load."""
@@ -50,28 +158,17 @@ class VersionedTable:
         ``combine`` must return rows for exactly those partitions. Does nothing if a load of this name
         has been merged before.
         """
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", load):
-            raise ValueError(f"a load's name may hold letters, digits and ._- only, got {load!r}")
+        if self.has(load):
+            return
         latest = self._latest()
         manifest = self._manifest(latest)
-        applied = self._root / "_loads"
-        # Recorded only now, so that the record can neither precede a load nor be lost in a crash.
-        if latest:
-            (applied / manifest["load"]).make_folder()
-        if (applied / load).exists():
-            return
-
-        with settings(self._root.spark, _COALESCE_CACHED):
-            changes = changes.select("*").persist()
-        try:
+        with _cached(changes) as changes:
             touched = self._touched_by(changes)
             merged = combine(self._read(manifest["partitions"], touched), changes)
             rows = merged.select(*column_names(self._schema), self._partition)
             partitions = manifest["partitions"] | dict.fromkeys(touched, latest + 1)
             notes = {_MANIFEST: json.dumps({"load": load, "partitions": partitions})}
             publish(rows.hint("rebalance", "part"), self._root, f"version={latest + 1}", ["part"], notes)
-        finally:
-            changes.unpersist()
         for part in touched:
             self._written.add(self._folder(latest + 1, part))
         self._discard_replaced_by(latest + 1 - _VERSIONS_KEPT_READABLE)
@@ -92,24 +189,19 @@ class VersionedTable:
     def _folder(self, version: int, part: str) -> Location:
         return self._root / f"version={version}" / f"part={part}"
 
-    def _manifest(self, version: int) -> dict:
-        if version < 1:
-            return {"load": None, "partitions": {}}
-        return json.loads((self._root / f"version={version}" / _MANIFEST).read_text())
-
-    def _latest(self) -> int:
-        """Versions have no gaps, so a few probes find the last one however many there are."""
-        latest, step = 0, 1
-        while step:
-            if (self._root / f"version={latest + step}").exists():
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        return latest
-
     def _discard_replaced_by(self, version: int) -> None:
         """Free the partitions that an old version replaced, if this object wrote them."""
         current = self._manifest(version)["partitions"]
         for part, earlier in self._manifest(version - 1)["partitions"].items():
             if current[part] != earlier and self._folder(earlier, part) in self._written:
                 self._written.remove(self._folder(earlier, part))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    with settings(rows.sparkSession, _COALESCE_CACHED):
+        cached = rows.select("*").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
