@@ -44,8 +44,9 @@ def merge_hourly_sketches(user_behavior: DataFrame, path: str, load: str | None
 def count_new_visitors(user_behavior: DataFrame, path: str) -> DataFrame:
     """Tell new from returning visitors on some whole days, and remember them for the next run.
 
-    ``path`` holds one memory per run, named after its last day. A run starts from the newest one
-    that ends before its own first day, so running the same days again gives the same answer.
+    ``path`` holds memories named after their last day. A run starts from the newest one that ends
+    before its own first day, so running the same days again gives the same answer. Such a rerun
+    adds any late visitors to new revisions of its own memory and of all later ones.
     """
     views = filter_page_views(user_behavior, "user_id", "event_time")
     extent = views.agg(F.min(local_day()), F.max(local_day()), F.approx_count_distinct("user_id"))
@@ -55,10 +56,18 @@ def count_new_visitors(user_behavior: DataFrame, path: str) -> DataFrame:
         return audience.new_visitors(views, size)
 
     memories = Location(views.sparkSession, path)
-    earlier = [name for name in memories.names() if name < f"through={first_day}"]
-    memory = _read_memory(memories / earlier[-1]) if earlier else []
-    _write_memory(_remember(views, memory, size), memories, f"through={last_day}")
-    return audience.new_visitors(views, size, memory)
+    names = memories.names()
+    latest = {name.partition("_")[0]: name for name in names}
+    first, last = f"through={first_day}", f"through={last_day}"
+
+    def newest(days: list[str]) -> list[BloomFilter]:
+        return _read_memory(memories / latest[max(days)]) if days else []
+
+    for day in {last, *(day for day in latest if day >= first)}:
+        so_far = views.where(local_day() <= day.removeprefix("through="))
+        memory = newest([known for known in latest if known <= day])
+        _write_memory(_remember(so_far, memory, size), memories, f"{day}_{len(names):09d}")
+    return audience.new_visitors(views, size, newest([known for known in latest if known < first]))
 
 
 def _remember(views: DataFrame, memory: list[BloomFilter], size: int) -> list[BloomFilter]:

@@ -10,9 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptide.operators.timeline import Timeline
 from shoptide.sources.files import Location
 from shoptide.sources.logs import LogFormat
+from shoptide.sources.rotation import number_files
+from shoptide.sources.scratch import materialize, temporary_steps
 from shoptide.sources.sinks import Output
 from shoptide.sources.text import scan_lines
 from shoptide.streaming.job import LINES, TEXT, StreamConfig, StreamJob, quarantine
@@ -30,16 +31,17 @@ def ingest(
     spark: SparkSession, log: LogFormat, source: str, output: str, source_format: str = LINES
 ) -> DataFrame:
     """Load the lines of ``source`` that are not loaded yet; returns what the typed table holds."""
-    if source_format == TEXT:
-        lines = _number_lines(log, scan_lines(spark, source), output)
-    else:
-        lines = log.lines.read(spark, source)
-    _load(log, lines, output)
+    with temporary_steps():
+        if source_format == TEXT:
+            lines = _number_lines(log, scan_lines(spark, source), output)
+        else:
+            lines = log.lines.read(spark, source)
+        _load(log, lines, output)
     return typed_table(log).read(spark, output)
 
 
 def ingest_stream(spark: SparkSession, log: LogFormat, config: StreamConfig) -> StreamJob:
-    """`ingest` as a stream, which reads each file only once."""
+    """`ingest` as a stream. That reads each path only once, so logs that rotate in place need `ingest`."""
     job = StreamJob(spark, config)
 
     def load(lines: DataFrame) -> None:
@@ -59,9 +61,12 @@ def quarantine_bad_lines(log: LogFormat, lines: DataFrame, output: str) -> DataF
 
 
 def _load(log: LogFormat, lines: DataFrame, output: str) -> None:
-    parsed = log.parse(lines)
-    _append_new(log.accepted(parsed), typed_table(log), output)
-    _append_new(log.rejected(parsed), quarantine(log), output)
+    parsed = log.parse(lines).persist()
+    try:
+        _append_new(log.accepted(parsed), typed_table(log), output)
+        _append_new(log.rejected(parsed), quarantine(log), output)
+    finally:
+        parsed.unpersist()
 
 
 def _append_new(rows: DataFrame, table: Output, output: str) -> None:
@@ -79,26 +84,11 @@ def _append_new(rows: DataFrame, table: Output, output: str) -> None:
 def _number_lines(log: LogFormat, lines: DataFrame, output: str) -> DataFrame:
     """Turn the positions from `scan_lines` into numbers that are the same in every run."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    located = lines.select("seq.*", "line")
-    blocks = located.groupBy("modified", "file", "block").count()
-    first_seq = F.col("number") * LINES_PER_FILE + F.zeroifnull(F.sum("count").over(earlier)) + 1
-    numbers = _file_numbers(log, blocks.select("modified", "file").distinct(), output)
-    starts = blocks.join(numbers, "file").select("file", "block", first_seq.alias("first_seq"))
-    seq = F.col("first_seq") + F.col("row")
-    return located.join(starts, ["file", "block"]).select(seq.alias("seq"), "line")
-
-
-def _file_numbers(log: LogFormat, files: DataFrame, output: str) -> DataFrame:
-    """Give files not seen before the next numbers, oldest first; returns all files' numbers."""
-    spark = files.sparkSession
-    registry = Output(f"files/feed={log.name}", "file string, number bigint")
-    known = registry.read(spark, output)
-    last = known.agg(F.zeroifnull(F.max("number"))).first()[0]
-    unseen = files.join(known, "file", "anti").persist()
-    try:
-        if not unseen.isEmpty():
-            numbered = Timeline.of(unseen, [], ["modified", "file"]).numbered("number").rows
-            registry.append(numbered.withColumn("number", F.col("number") + last), output, f"after-{last}")
-    finally:
-        unseen.unpersist()
-    return registry.read(spark, output)
+    # Stored first, so that all steps see the same lines even if a file is being written to.
+    located = materialize(lines.select("seq.*", "line"))
+    blocks = located.groupBy("file", "block").count()
+    starts = blocks.select("file", "block", F.zeroifnull(F.sum("count").over(earlier)).alias("passed"))
+    located = located.join(starts, ["file", "block"]).withColumn("line_no", F.col("passed") + F.col("row") + 1)
+    numbers = number_files(located, output, f"files/feed={log.name}")
+    seq = F.col("number") * LINES_PER_FILE + F.col("line_no")
+    return located.join(numbers, "file").select(seq.alias("seq"), "line")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,11 @@ class Location:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location that a percent-encoded URI names, as Spark reports those of its input files."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, join(self.path, name))
 
@@ -23,6 +29,12 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system().isFile(self._hadoop_path())
 
+    def modified_ms(self) -> int | None:
+        """When this was last changed, in epoch milliseconds; None if it does not exist."""
+        if not self.exists():
+            return None
+        return self._file_system().getFileStatus(self._hadoop_path()).getModificationTime()
+
     def names(self) -> list[str]:
         """Sorted names of a folder's entries, without the hidden ones that Spark skips too."""
         if not self.exists():

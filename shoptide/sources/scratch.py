@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,7 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _created = OwnFolders()
 _steps: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_temporary: ContextVar[list[Location]] = ContextVar("temporary_steps")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -59,6 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.mode("append").parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _steps[stored] = folder
+    _temporary.get([]).append(folder)
     return stored
 
 
@@ -68,6 +73,20 @@ def discard(*stored: DataFrame) -> None:
         _created.remove(_steps.pop(rows))
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, at the end of a block, what `materialize` has stored within it."""
+    folders = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            if folder in _created:
+                _created.remove(folder)
+
+
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning the row count (``rows``) and aggregates taken on the way."""
     observation = Observation()
