@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.skew import HotKeys
+from shoptide.sources.scratch import materialize
 
 _WHOLE = "_whole"
 _BEFORE, _AFTER, _ALL = "before", "after", "all"
@@ -128,7 +129,9 @@ class Timeline:
             rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(copies))
         elif copies:
             rows = rows.withColumn(copies, F.lit(1).cast("bigint"))
-        return cls(hot.with_slice(rows) if hot else rows, tuple(keys), tuple(order), bool(hot))
+        # Every `add` reads sliced rows a second time, for the summaries of the slices.
+        rows = materialize(hot.with_slice(rows)) if hot else rows
+        return cls(rows, tuple(keys), tuple(order), bool(hot))
 
     @property
     def rows(self) -> DataFrame:
