@@ -3,8 +3,10 @@
 Groups of at most ``small_size`` members are paired up directly, which costs a bounded factor.
 Larger groups are handled by *profile*: members that are in exactly the same large groups are
 interchangeable as far as those go, so their overlap is worked out once per profile. A single
-group with a third of all rows makes one profile, whatever its size. What remains quadratic is the
-number of different profiles in a group, and that join is salted.
+group with a third of all rows makes one profile, whatever its size.
+
+A profile looks for partners only outside its few largest groups, since a partner that shares more
+than those must share another one too. The largest are then checked by a join, pair by pair.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ class _Overlaps:
 
     ``profiles`` (``member, profile``) and ``profile_pairs`` (``profile, other_profile, in_large``)
     cover the large groups, and are None if there are none. A profile's id is its least member.
+    ``profile_pairs`` has at least the pairs that `_overlaps` was asked for.
     """
 
     pairs: DataFrame
@@ -51,7 +54,7 @@ def top_partners(memberships: DataFrame, n: int, small_size: int = SMALL_GROUP_S
 
     ``memberships`` has the columns ``member`` and ``group``; repeats do not matter.
     """
-    found = _overlaps(memberships, small_size)
+    found = _overlaps(memberships, small_size, min_shared=2, lowest=n + 1)
     candidates = found.pairs.drop("in_large")
     if found.profiles is not None:
         # One more than n, because a member finds itself among its profile's best partners.
@@ -77,7 +80,7 @@ def top_partners(memberships: DataFrame, n: int, small_size: int = SMALL_GROUP_S
 
 def links(memberships: DataFrame, min_shared: int, small_size: int = SMALL_GROUP_SIZE) -> Links:
     """The `Links` between members that share at least ``min_shared`` groups."""
-    found = _overlaps(memberships, small_size)
+    found = _overlaps(memberships, small_size, min_shared)
     enough_in_large = F.col("in_large") >= min_shared
     listed = materialize(found.pairs.where((F.col("shared") >= min_shared) & ~enough_in_large))
     partners = listed.select("member", F.lit(1).alias("links"))
@@ -95,7 +98,8 @@ def links(memberships: DataFrame, min_shared: int, small_size: int = SMALL_GROUP
     return Links(degrees.where(F.col("links") > 0), edges.toDF("a", "b"))
 
 
-def _overlaps(memberships: DataFrame, small_size: int) -> _Overlaps:
+def _overlaps(memberships: DataFrame, small_size: int, min_shared: int, lowest: int = 0) -> _Overlaps:
+    """Pairs a profile with all that share ``min_shared`` groups, and with the ``lowest`` of its largest."""
     memberships = materialize(memberships.select("member", "group").distinct())
     sizes = memberships.groupBy("group").count()
     large, measured = materialize_measured(sizes.where(F.col("count") > small_size).select("group"))
@@ -106,22 +110,42 @@ def _overlaps(memberships: DataFrame, small_size: int) -> _Overlaps:
     profiles = materialize(_profiles(in_large))
     spokesmen = profiles.where(F.col("member") == F.col("profile"))
     attendance = materialize(in_large.join(spokesmen, "member").select("profile", "group"))
-    profile_pairs = materialize(
-        skew_join(attendance, _as_other(attendance), ["group"])
-        .groupBy("profile", "other_profile")
-        .agg(F.count(F.lit(1)).alias("in_large"))
-    )
 
     small = materialize(_small_group_pairs(skew_join(memberships, large, ["group"], "anti")))
     profiled = skew_join(small, profiles, ["member"], "left")
-    profiled = skew_join(profiled, _as_other(profiles), ["other"], "left", sample_from=small)
-    pairs = skew_join(materialize(profiled), profile_pairs, ["profile", "other_profile"], "left")
+    profiled = materialize(skew_join(profiled, _as_other(profiles), ["other"], "left", sample_from=small))
+    wanted = profiled.select("profile", "other_profile").dropna()
+    profile_pairs = _profile_pairs(attendance, wanted, min_shared - 1, lowest)
+    pairs = skew_join(profiled, profile_pairs, ["profile", "other_profile"], "left")
     pairs = pairs.fillna(0, ["in_large"]).select(
         "member", "other", (F.col("shared") + F.col("in_large")).alias("shared"), "in_large"
     )
     return _Overlaps(pairs, profiles, profile_pairs)
 
 
+def _profile_pairs(attendance: DataFrame, wanted: DataFrame, skipped: int, lowest: int) -> DataFrame:
+    """``in_large`` of the ``wanted`` pairs, and of those that meet outside a profile's ``skipped`` largest groups."""
+    crowds = attendance.groupBy("group").agg(F.count(F.lit(1)).alias("crowd"))
+    ranked = top_n(skew_join(attendance, crowds, ["group"]), "group", skipped, "crowd", ["profile"])
+    largest = materialize(ranked.select("profile", "group"))
+    others = _as_other(attendance)
+    if lowest:
+        leading = first_per_group(others, ["group"], ["other_profile"], lowest, "place")
+        wanted = wanted.union(skew_join(largest, leading, ["group"]).select(*wanted.columns))
+
+    proposing = attendance.join(largest, ["profile", "group"], "anti")
+    met = skew_join(proposing, others, ["group"], sample_from=attendance)
+    proposed = materialize(
+        met.select(*wanted.columns, F.lit(1).alias("met"))
+        .union(wanted.withColumn("met", F.lit(0)))
+        .groupBy(*wanted.columns)
+        .agg(F.sum("met").alias("met"))
+    )
+    checks = skew_join(proposed, largest, ["profile"])
+    confirmed = skew_join(checks, others, ["other_profile", "group"], "semi").select(*wanted.columns, F.lit(1))
+    return materialize(proposed.union(confirmed).groupBy(*wanted.columns).agg(F.sum("met").alias("in_large")))
+
+
 def _small_group_pairs(memberships: DataFrame) -> DataFrame:
     """Shared groups per ordered pair, for groups already known to be small."""
     return (
