@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.analytics.items import SIZE, SLIDE
+from shoptide.functions.time import millis
 
 EVENT_VIEW = "item_events"
 
-_COUNT_VIEWS = """
-SELECT item_id, unix_millis(window.end) AS window_end, count(*) AS cnt
-FROM IDENTIFIER(:events)
-WHERE behavior = 'pv' AND item_id IS NOT NULL
-GROUP BY window(event_time, :size, :slide), item_id
+# Views are counted per pane, the span between two window borders, before any are copied into windows.
+_COUNT_PANES = """
+WITH views AS (
+    SELECT item_id, unix_millis(event_time) AS ms
+    FROM {events}
+    WHERE behavior = 'pv' AND item_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT item_id,
+       ms - pmod(ms - :size, :slide) + :slide AS first_end,
+       ms - pmod(ms, :slide) + :size AS last_end,
+       count(*) AS cnt
+FROM views
+GROUP BY ALL
+"""
+
+_SUM_WINDOWS = """
+SELECT item_id, window_end, sum(cnt) AS cnt
+FROM (SELECT /*+ REPARTITION(item_id) */ * FROM {panes})
+LATERAL VIEW explode(sequence(first_end, last_end, :slide)) AS window_end
+GROUP BY item_id, window_end
 """
 
 _RANK_COUNTS = """
@@ -33,9 +49,14 @@ def register_event_view(user_behavior: DataFrame, name: str = EVENT_VIEW) -> str
     return name
 
 
-def count_views(spark: SparkSession, view: str, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
-    """Views per item and sliding window of an event view."""
-    return spark.sql(_COUNT_VIEWS, {"events": view, "size": size, "slide": slide})
+def count_panes(events: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
+    """Views per item and pane, with the ends of the pane's first and last window."""
+    return events.sparkSession.sql(_COUNT_PANES, {"size": millis(size), "slide": millis(slide)}, events=events)
+
+
+def sum_windows(panes: DataFrame, slide: str = SLIDE) -> DataFrame:
+    """Views per item and sliding window, from those per pane."""
+    return panes.sparkSession.sql(_SUM_WINDOWS, {"slide": millis(slide)}, panes=panes)
 
 
 def rank_counts(counts: DataFrame, n: int) -> DataFrame:
@@ -47,4 +68,4 @@ def hot_items_sql(
     spark: SparkSession, view: str, n: int = 5, size: str = SIZE, slide: str = SLIDE
 ) -> DataFrame:
     """The ``n`` most viewed items per sliding window of an event view over stored events."""
-    return rank_counts(count_views(spark, view, size, slide), n)
+    return rank_counts(sum_windows(count_panes(spark.table(view), size, slide), slide), n)

@@ -13,7 +13,8 @@ from shoptide.functions.events import VIEW, behaved, is_get
 from shoptide.sources import logs
 from shoptide.sources.logs import LogFormat
 from shoptide.sources.sinks import Output
-from shoptide.streaming.job import StreamConfig, StreamJob
+from shoptide.streaming.job import IN_ORDER, StreamConfig, StreamJob
+from shoptide.streaming.panes import write_sliding_counts
 from shoptide.streaming.windows import watermark_ascending, watermark_bounded, window_counts
 
 
@@ -42,10 +43,13 @@ class WindowCounter:
         return f"Count {self.log.events.name} per {' and '.join([*self.keys, self.size])}{step}."
 
     def __call__(self, spark: SparkSession, config: StreamConfig) -> StreamJob:
-        job = StreamJob(spark, config)
+        job = StreamJob(spark, config, self.delay or IN_ORDER)
         events, delay = job.read(self.log), config.delay or self.delay
-        events = watermark_bounded(events, delay) if delay else watermark_ascending(events)
-        job.write(self.output, window_counts(events, self.counted(), self.keys, self.size, self.slide))
+        if self.slide:
+            write_sliding_counts(job, self.output, events, self.counted(), self.keys, self.size, self.slide)
+        else:
+            events = watermark_bounded(events, delay) if delay else watermark_ascending(events)
+            job.write(self.output, window_counts(events, self.counted(), self.keys, self.size))
         return job.run()
 
 

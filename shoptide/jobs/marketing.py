@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from shoptide.analytics import ads, audience, channels
 from shoptide.functions.events import EVENT_ORDER, present
-from shoptide.functions.time import SHOP_UTC_OFFSET_HOURS, epoch_ms, local_day
+from shoptide.functions.time import DAY_MS, HOUR_MS, SHOP_UTC_OFFSET_HOURS, epoch_ms
 from shoptide.operators.filters import channel_behavior_key
 from shoptide.operators.ranking import first_per_group
 from shoptide.sources.feeds import MARKET_EVENTS
+from shoptide.sources.files import join
 from shoptide.sources.logs import AD_CLICK_LINES
 from shoptide.sources.sinks import Output
-from shoptide.streaming.job import StreamConfig, StreamJob
+from shoptide.sources.tables import SummaryTable
+from shoptide.streaming.job import MicroBatch, StreamConfig, StreamJob
 from shoptide.streaming.ordered import Stretch, admit, for_each_stretch, in_event_order
-from shoptide.streaming.windows import local_day_window, watermark_bounded, window_counts
+from shoptide.streaming.panes import write_sliding_counts
+from shoptide.streaming.windows import local_day_window, watermark_bounded, window_day
 
 PROVINCE_COUNTS = Output("province_counts", "window_end bigint, province string, cnt bigint")
 WARNINGS = Output(
     "warnings", "user_id bigint, day date, ad_id bigint, warned_at timestamp, msg string"
 )
+PASSED_CLICKS = Output("passed_clicks", AD_CLICK_LINES.events.schema)
 AD_REACH = Output("ad_reach", "day date, ad_id bigint, click_count bigint, reach bigint")
 CHANNEL_COUNTS = Output("channel_counts", "channel_behavior string, cnt bigint, window_end bigint")
 
@@ -35,13 +39,18 @@ def ad_clicks(
     per_ad: bool = False,
     daily: bool = True,
     utc_offset_hours: int = SHOP_UTC_OFFSET_HOURS,
+    keep_passed: bool = False,
 ) -> StreamJob:
     """Cap each user's ad clicks, warn once about those over it, and count the rest per province.
 
-    The cap spans all ads unless ``per_ad``, and starts afresh at local midnight if ``daily``.
+    The cap spans all ads unless ``per_ad``, and starts afresh at local midnight if ``daily``. With
+    ``keep_passed`` the clicks that pass are written out too.
     """
+    job = StreamJob(spark, config)
 
     def report(stretch: Stretch, passed: DataFrame) -> None:
+        if keep_passed:
+            stretch.emit(PASSED_CLICKS, passed.withColumn("seq", job.numeric_seq()))
         parts = stretch.with_carried("open_windows", ads.ad_clicks_by_province(passed, size))
         counts = stretch.cache(parts.groupBy("window_end", "province").agg(F.sum("cnt").alias("cnt")))
         closed = F.col("window_end") <= epoch_ms(stretch.end)
@@ -49,7 +58,7 @@ def ad_clicks(
         stretch.carry("open_windows", counts.where(~closed))
 
     keys = ["user_id", "ad_id"] if per_ad else ["user_id"]
-    return _run_cap(StreamJob(spark, config), max_count, keys, daily, utc_offset_hours, report)
+    return _run_cap(job, max_count, keys, daily, utc_offset_hours, report)
 
 
 def blacklist_warnings(
@@ -70,7 +79,7 @@ def ad_reach(spark: SparkSession, config: StreamConfig) -> StreamJob:
         .groupBy(local_day_window(), "ad_id")
         .agg(F.count_if(present("user_id", "ad_id")).alias("click_count"), audience.visitor_sketch())
         .where(F.col("click_count") > 0)
-        .withColumns({"day": local_day("window.start"), "reach": F.hll_sketch_estimate("sketch")})
+        .withColumns({"day": window_day(), "reach": F.hll_sketch_estimate("sketch")})
     )
     job.write(AD_REACH, per_day)
     return job.run()
@@ -81,11 +90,50 @@ def channel_counts(
 ) -> StreamJob:
     """Count app promotion events per channel, behaviour and sliding window."""
     job = StreamJob(spark, config)
-    events = watermark_bounded(channel_behavior_key(job.read(MARKET_EVENTS)), job.delay)
-    job.write(CHANNEL_COUNTS, window_counts(events, F.lit(True), ["channel_behavior"], size, slide))
+    events = channel_behavior_key(job.read(MARKET_EVENTS))
+    write_sliding_counts(job, CHANNEL_COUNTS, events, F.lit(True), ["channel_behavior"], size, slide)
+    return job.run()
+
+
+def click_gate(
+    spark: SparkSession,
+    config: StreamConfig,
+    max_count: int = ads.MAX_CLICKS,
+    utc_offset_hours: int = SHOP_UTC_OFFSET_HOURS,
+) -> StreamJob:
+    """Decide each ad click as it arrives, and forward those within their day's cap as a clean feed.
+
+    Arrival decides, not event time. No click is too late, so the counts of all days are kept.
+    """
+    job = StreamJob(spark, config)
+    groups = [*ads.PER_USER, "day"]
+    clicks = ads.dated_clicks(job.read_events(AD_CLICK_LINES), ads.PER_USER, utc_offset_hours)
+    totals = clicks.groupBy(*groups).agg(F.count(F.lit(1)).alias("total"))
+
+    def decide(batch: MicroBatch) -> None:
+        # A batch holds its clicks, and for each of their groups a total that includes them.
+        earlier = batch.rows.groupBy(*groups).agg(F.sum(F.coalesce("total", F.lit(-1))).alias("earlier"))
+        arrived = batch.rows.where(F.col("total").isNull())
+        tagged = batch.cache(_tag_clicks(arrived, earlier, groups, ["seq"], max_count))
+        batch.emit(WARNINGS, _warnings(tagged))
+        batch.emit(PASSED_CLICKS, _passed(tagged).withColumn("seq", job.numeric_seq()))
+
+    job.for_each_batch(clicks.unionByName(totals, allowMissingColumns=True), decide, mode="update")
     return job.run()
 
 
+def click_counts_table(spark: SparkSession, checkpoint: str, groups: Sequence[str]) -> SummaryTable:
+    """How many clicks the cap has counted so far; a day's counts are let go when it is over."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*groups).agg(F.sum("earlier").alias("earlier"))
+
+    types = AD_CLICK_LINES.events.types | {"day": "date", "earlier": "bigint"}
+    schema = ", ".join(f"{name} {types[name]}" for name in [*groups, "earlier"])
+    needed_until = F.unix_date("day") if "day" in groups else None
+    return SummaryTable(spark, join(checkpoint, "click_counts"), schema, add_up, needed_until)
+
+
 def _run_cap(
     job: StreamJob,
     max_count: int,
@@ -96,28 +144,41 @@ def _run_cap(
 ) -> StreamJob:
     """Apply the cap, write the warnings, and give each stretch's passed clicks to ``report``."""
     groups = [*keys, "day"] if daily else list(keys)
+    counts = click_counts_table(job.spark, job.config.checkpoint, groups)
 
     def step(stretch: Stretch) -> None:
         clicks = ads.dated_clicks(stretch.events, keys, utc_offset_hours)
-        # Nothing after a group's first click too many matters, so a hot user shuffles few rows.
-        leading = first_per_group(clicks, groups, EVENT_ORDER, max_count + 1, "click_no")
-        so_far = stretch.carried("click_counts", leading.select(*groups, "click_no").schema)
-        numbered = stretch.cache(
-            leading.join(so_far.withColumnRenamed("click_no", "earlier"), groups, "left")
-            .withColumn("click_no", F.col("click_no") + F.zeroifnull("earlier"))
-            .withColumn("msg", ads.click_tag(max_count))
-        )
-        warnings = numbered.where(F.col("msg") == ads.WARNING)
-        stretch.emit(WARNINGS, warnings.withColumnRenamed("event_time", "warned_at"))
+        stored = stretch.sharing_keys(counts.read_parts(before=stretch.name), clicks.select(*groups))
+        earlier = stored.groupBy(*groups).agg(F.sum("earlier").alias("earlier"))
+        tagged = stretch.cache(_tag_clicks(clicks, earlier, groups, EVENT_ORDER, max_count))
+        stretch.emit(WARNINGS, _warnings(tagged))
         if report:
-            report(stretch, numbered.where(F.col("msg") == ads.PASSED))
-
-        counts = so_far.unionByName(numbered.select(*so_far.columns))
-        if daily:
-            counts = counts.where(F.col("day") >= local_day(stretch.end, utc_offset_hours))
-        stretch.carry("click_counts", counts.groupBy(*groups).agg(F.max("click_no").alias("click_no")))
+            report(stretch, _passed(tagged))
+        today = (stretch.end_us // 1_000 + utc_offset_hours * HOUR_MS) // DAY_MS if daily else None
+        counts.add(tagged.groupBy(*groups).agg(F.count(F.lit(1)).alias("earlier")), stretch.name, today)
 
     events = job.read(AD_CLICK_LINES)
-    click = F.when(present(*keys), F.struct("seq", "user_id", "ad_id", "province", "event_time"))
+    click = F.when(present(*keys), F.struct(*events.columns))
     for_each_stretch(job, in_event_order(admit(events, click, job.delay)), step)
     return job.run()
+
+
+def _tag_clicks(
+    clicks: DataFrame, earlier: DataFrame, groups: Sequence[str], order: Sequence[str], max_count: int
+) -> DataFrame:
+    """The clicks that can matter, with what the cap does to them after their group's ``earlier`` ones."""
+    # Nothing after a group's first click too many matters, so a hot user shuffles few rows.
+    leading = first_per_group(clicks, groups, order, max_count + 1, "click_no")
+    return (
+        leading.join(earlier, list(groups), "left")
+        .withColumn("click_no", F.col("click_no") + F.zeroifnull("earlier"))
+        .withColumn("msg", ads.click_tag(max_count))
+    )
+
+
+def _warnings(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("msg") == ads.WARNING).withColumnRenamed("event_time", "warned_at")
+
+
+def _passed(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("msg") == ads.PASSED)

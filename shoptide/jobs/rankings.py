@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.analytics import items, items_sql, pages
 from shoptide.functions.events import VIEW, behaved, is_get
-from shoptide.functions.time import DAY_MS, floor_div
-from shoptide.operators.ranking import changelog
+from shoptide.operators.ranking import changelog, leaderboard
 from shoptide.operators.windows import sliding_top_n
 from shoptide.sources.files import join
-from shoptide.sources.logs import BEHAVIOR_LINES, access_lines
+from shoptide.sources.logs import ACCESS_LINES, BEHAVIOR_LINES, LogFormat, access_lines
 from shoptide.sources.sinks import Output
-from shoptide.sources.tables import VersionedTable
-from shoptide.streaming.job import MicroBatch, StreamConfig, StreamJob
-from shoptide.streaming.panes import write_sliding_windows
-from shoptide.streaming.windows import watermark_bounded
+from shoptide.streaming.job import IN_ORDER, StreamConfig, StreamJob
+from shoptide.streaming.ordered import Stretch, for_each_stretch, on_arrival
+from shoptide.streaming.panes import OpenPanes, write_sliding_windows
 
 _RANKED_ITEM = "item_id bigint, window_end bigint, cnt bigint, row_num bigint"
 
@@ -26,6 +25,10 @@ HOT_ITEMS = Output("hot_items", "window_end bigint, item_id bigint, cnt bigint,
 HOT_PAGES = Output("hot_pages", "window_end bigint, url string, cnt bigint, row_num bigint")
 RANK_CHANGES = Output("rank_changes", f"revision bigint, is_add boolean, {_RANKED_ITEM}")
 
+_BOARD_KEYS = (("item_id", "bigint"), ("url", "string"))
+_BOARD = "board string, window_end bigint, top array<struct<row_num:bigint,item_id:bigint,url:string,cnt:bigint>>"
+BOARDS = {name: Output(name, _BOARD) for name in ("items", "pages")}
+
 
 def hot_items(
     spark: SparkSession,
@@ -72,26 +75,63 @@ def hot_items_changelog(
     than its additions.
     """
     job = StreamJob(spark, config)
-    events = watermark_bounded(job.read_events(BEHAVIOR_LINES), job.delay)
-    counts = items_sql.count_views(spark, items_sql.register_event_view(events, view), size, slide)
-    published = VersionedTable(
-        spark, join(config.checkpoint, "ranking"), _RANKED_ITEM, floor_div(F.col("window_end"), DAY_MS)
-    )
-
-    def revise(batch: MicroBatch) -> None:
-        windows = batch.rows.select("window_end").distinct()
-        before = batch.cache(published.read_near(windows).join(windows, "window_end", "semi"))
+    events = spark.table(items_sql.register_event_view(job.read_events(BEHAVIOR_LINES), view))
+    panes = OpenPanes(job, events.select("item_id"), size, slide)
+
+    def revise(stretch: Stretch) -> None:
+        arrived = stretch.cache(panes.open_at(items_sql.count_panes(stretch.events, size, slide), stretch.end_us))
+        earlier = panes.open_at(stretch.sharing_keys(panes.before(stretch), arrived.select("item_id")), stretch.end_us)
+        counts = items_sql.sum_windows(arrived.unionByName(earlier), slide)
+        before = stretch.carried("ranking", _RANKED_ITEM).where(F.col("window_end") > panes.last_closed(stretch.end_us))
         # Counts only grow, so an item that was not ranked and has not changed cannot enter.
-        contenders = batch.rows.unionByName(before.drop("row_num")).groupBy("item_id", "window_end")
-        after = batch.cache(items_sql.rank_counts(contenders.agg(F.max("cnt").alias("cnt")), n))
-        revision = F.col("is_add").cast("bigint") + 2 * batch.id
-        batch.emit(RANK_CHANGES, changelog(before, after).withColumn("revision", revision))
-        published.upsert(after, ["window_end"], batch.name)
-
-    job.for_each_batch(counts, revise, mode="update")
+        contenders = items_sql.rank_counts(counts, n).unionByName(before).groupBy("item_id", "window_end")
+        after = stretch.cache(items_sql.rank_counts(contenders.agg(F.max("cnt").alias("cnt")), n))
+        revision = F.col("is_add").cast("bigint") + 2 * stretch.number
+        stretch.emit(RANK_CHANGES, changelog(before, after).withColumn("revision", revision))
+        stretch.carry("ranking", after)
+        panes.add(stretch, arrived)
+
+    for_each_stretch(job, on_arrival(events, F.struct("*"), job.delay), revise)
     return job.run()
 
 
+def leaderboards(spark: SparkSession, config: StreamConfig) -> StreamJob:
+    """Publish the hot items (``source``) and hot pages (``second_source``) as one ordered list per window.
+
+    Each board runs by its own log's time, so one that falls silent does not hold up the other.
+    """
+    if not config.second_source:
+        raise ValueError("the boards need the web log as their second source")
+
+    def board(name: str, source: str, delay: str) -> StreamJob:
+        return StreamJob(spark, replace(config, source=source, checkpoint=join(config.checkpoint, name)), delay)
+
+    def write(job: StreamJob, name: str, log: LogFormat, counted: Column, key: str, n: int, *window: str) -> None:
+        def as_lists(panes: DataFrame) -> DataFrame:
+            entry = (F.col(own) if own == key else F.lit(None).cast(kind).alias(own) for own, kind in _BOARD_KEYS)
+            ranked = sliding_top_n(panes, key, n, *window).select("window_end", "row_num", *entry, "cnt")
+            return leaderboard(ranked, *dict(_BOARD_KEYS)).withColumn("board", F.lit(name))
+
+        write_sliding_windows(job, BOARDS[name], job.read(log), counted, [key], *window, as_lists)
+
+    item_job = board("items", config.source, IN_ORDER)
+    page_job = board("pages", config.second_source, pages.ALLOWED_DISORDER)
+    write(item_job, "items", BEHAVIOR_LINES, behaved(VIEW), "item_id", 10, items.SIZE, items.SLIDE)
+    write(page_job, "pages", ACCESS_LINES, is_get(), "url", 5, pages.SIZE, pages.SLIDE)
+    item_job.run()
+    try:
+        item_job.queries += page_job.run().queries
+    except Exception:
+        item_job.stop()
+        raise
+    return item_job
+
+
+def read_boards(spark: SparkSession, output: str) -> DataFrame:
+    """All lists that `leaderboards` has written."""
+    return BOARDS["items"].read(spark, output).unionByName(BOARDS["pages"].read(spark, output))
+
+
 def current_ranking(changes: DataFrame) -> DataFrame:
     """What a consumer holds after applying all `RANK_CHANGES` in order."""
     entries = changes.groupBy("item_id", "window_end", "cnt", "row_num")

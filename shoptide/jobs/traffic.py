@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from shoptide.analytics import shoppers, traffic
 from shoptide.functions.events import ANONYMOUS, VIEW, behaved, has_text, is_get, present
 from shoptide.functions.hashing import bitmap_position, salt
-from shoptide.functions.time import EVENT_TIME, epoch_ms, local_day
+from shoptide.functions.time import EVENT_TIME, epoch_ms, epoch_us
 from shoptide.operators.filters import filter_page_views
 from shoptide.sources.files import join
 from shoptide.sources.logs import ACCESS_LINES, BEHAVIOR_LINES
 from shoptide.sources.sinks import Output
 from shoptide.sources.tables import VersionedTable
+from shoptide.streaming.clock import CLOCK
 from shoptide.streaming.job import MicroBatch, StreamConfig, StreamJob
+from shoptide.streaming.ordered import late
 from shoptide.streaming.windows import (
     local_day_window,
     running_counts,
@@ -22,6 +24,7 @@ from shoptide.streaming.windows import (
     watermark_bounded,
     window_bitmap_counts,
     window_counts,
+    window_day,
     window_distinct_counts,
 )
 
@@ -89,7 +92,7 @@ def visit_sessions(
     visits = (
         watermark_bounded(job.read(ACCESS_LINES), job.delay)
         .withColumn("user_id", visitor)
-        .groupBy("ip", "user_id", F.session_window(EVENT_TIME, gap))
+        .groupBy("ip", "user_id", F.session_window(CLOCK, gap))
         .agg(
             F.min(epoch_ms()).alias("start_ms"),
             F.max(epoch_ms()).alias("end_ms"),
@@ -104,14 +107,26 @@ def visit_sessions(
 def dedupe_behavior(spark: SparkSession, config: StreamConfig) -> StreamJob:
     """Write each behaviour event as soon as it is first seen, and never its copies.
 
-    An event is remembered for the configured delay; rows later than that are dropped.
+    An event is remembered for the configured delay; rows later than that go to the `late` output.
     """
     job = StreamJob(spark, config)
     events = CLEAN_BEHAVIOR.select(job.read_events(BEHAVIOR_LINES)).where(present(EVENT_TIME))
+    counted = running_counts(watermark_bounded(events, job.delay), [CLOCK, *events.columns]).drop(CLOCK, "cnt")
+
+    def write(batch: MicroBatch) -> None:
+        batch.emit(CLEAN_BEHAVIOR, batch.rows.where("is_new"))
+        # Spark drops the rows up to its watermark, so those are earlier than any that it has counted.
+        first_counted = batch.measured["first_counted"]
+        if first_counted != batch.measured["first_seen"]:
+            dropped = batch.rows if first_counted is None else batch.rows.where(epoch_us() < first_counted)
+            batch.emit(late(job.feeds[0]), dropped.withColumn("seq", F.lit(None).cast("bigint")))
+
     job.for_each_batch(
-        running_counts(watermark_bounded(events, job.delay), events.columns),
-        lambda batch: batch.emit(CLEAN_BEHAVIOR, batch.rows.where("is_new")),
+        counted.unionByName(events, allowMissingColumns=True),
+        write,
         mode="update",
+        first_seen=F.min(epoch_us()),
+        first_counted=F.min(F.when(present("is_new"), epoch_us())),
     )
     return job.run()
 
@@ -125,6 +140,7 @@ def daily_visitors_table(spark: SparkSession, output: str) -> VersionedTable:
 def daily_visitors(spark: SparkSession, config: StreamConfig) -> StreamJob:
     """Keep each local day's views and exact visitors per category current while the day runs."""
     job = StreamJob(spark, config)
+    job.claim("daily_visitors")
     table = daily_visitors_table(spark, config.output)
     keys = ["day", "category_id"]
     # A view counts under its user, and under no user for the category's total.
@@ -137,7 +153,7 @@ def daily_visitors(spark: SparkSession, config: StreamConfig) -> StreamJob:
         return stored.unionByName(changes).groupBy(*keys).agg(*totals)
 
     def update(batch: MicroBatch) -> None:
-        dated = batch.rows.withColumn("day", local_day("window.start"))
+        dated = batch.rows.withColumn("day", window_day())
         changes = dated.groupBy(*keys).agg(
             F.max("cnt").alias("page_views"),
             F.count_if(F.col("is_new") & present("user_id")).alias("visitors"),

@@ -37,9 +37,9 @@ def top_n(
     return ranked.drop("_descending")
 
 
-def leaderboard(ranked: DataFrame, key: str) -> DataFrame:
+def leaderboard(ranked: DataFrame, *keys: str) -> DataFrame:
     """One row per window, with the rows of its `top_n` as the ordered list ``top``."""
-    entries = F.collect_list(F.struct("row_num", key, "cnt"))
+    entries = F.collect_list(F.struct("row_num", *keys, "cnt"))
     return ranked.groupBy("window_end").agg(F.sort_array(entries).alias("top"))
 
 

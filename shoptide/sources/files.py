@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -55,12 +56,14 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
-        """Create a small file that does not exist yet."""
-        stream = self._file_system().create(self._hadoop_path(), False)
+        """Create a small file that does not exist yet. It appears whole or not at all."""
+        draft = Location(self.spark, join(self.path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}"))
+        stream = self._file_system().create(draft._hadoop_path(), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.move_to(self)
 
     def read_text(self) -> str:
         stream = self._file_system().open(self._hadoop_path())

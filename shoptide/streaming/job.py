@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide.functions.time import EVENT_TIME
-from shoptide.session import settings
+from shoptide.session import STATE_ON_DISK, not_chosen, settings
 from shoptide.sources.feeds import Feed
 from shoptide.sources.files import Location, join
 from shoptide.sources.logs import LogFormat
-from shoptide.sources.sinks import Output
+from shoptide.sources.scratch import temporary_steps
+from shoptide.sources.sinks import Output, print_labelled
 from shoptide.sources.text import scan_lines
 
 # What a source location holds: a table of raw lines, text files, or a table of typed events.
@@ -27,6 +29,7 @@ IN_ORDER = "1 millisecond"
 
 _END_OF_TIME_SECONDS = 10**12
 _POLL_SECONDS = 1
+_IDENTITY = "_checkpoint_id"
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class StreamConfig:
             arrived and stops, ready to continue when it is run again.
         end_of_input: No more input will ever come: close all windows and pass all deadlines.
         max_files_per_batch: Limits the size of micro-batches.
+        console: The labels of the results to print as well, in full, while the job runs.
     """
 
     source: str
@@ -55,6 +59,7 @@ class StreamConfig:
     interval: str | None = None
     end_of_input: bool = False
     max_files_per_batch: int | None = None
+    console: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.source_format not in (LINES, TEXT, EVENTS):
@@ -71,10 +76,10 @@ def quarantine(log: LogFormat) -> Output:
 class MicroBatch:
     """The rows of one micro-batch, and the means to write them exactly once."""
 
-    def __init__(self, rows: DataFrame, batch_id: int, output: str) -> None:
+    def __init__(self, rows: DataFrame, batch_id: int, job: StreamJob) -> None:
         self.id = batch_id
         self.name = f"batch-{batch_id:012d}"
-        self._output = output
+        self._job = job
         self._cached: list[DataFrame] = []
         self.rows = self.cache(rows)
         self.measured: dict[str, object] = {}
@@ -86,7 +91,11 @@ class MicroBatch:
 
     def emit(self, output: Output, rows: DataFrame) -> None:
         """Append to an output. If the batch is run again after a failure, nothing is repeated."""
-        output.append(rows, self._output, self.name)
+        config = self._job.config
+        self._job.claim(output.label)
+        output.append(rows, config.output, self.name)
+        if output.label in config.console:
+            print_labelled(output.read(rows.sparkSession, config.output, self.name), output.label)
 
     def release(self) -> None:
         for rows in reversed(self._cached):
@@ -104,6 +113,18 @@ class StreamJob:
         self._writers: list[DataStreamWriter] = []
         self._end_folder = Location(spark, join(config.checkpoint, "end_of_input"))
         self._waits_for_time = False
+        self.feeds: list[Feed] = []
+
+    def claim(self, label: str) -> None:
+        """Bind a result's folder to this checkpoint. Another one would take its batches for already written."""
+        own = Location(self.spark, self.config.checkpoint) / _IDENTITY
+        theirs = Location(self.spark, self.config.output) / label / _IDENTITY
+        if not own.exists():
+            own.write_text(uuid.uuid4().hex)
+        if not theirs.exists():
+            theirs.write_text(own.read_text())
+        elif theirs.read_text() != own.read_text():
+            raise RuntimeError(f"{join(self.config.output, label)} was written with another checkpoint")
 
     def read(self, source: LogFormat | Feed, path: str | None = None) -> DataFrame:
         """The events of a source, followed at the end of input by one row that ends time.
@@ -119,8 +140,9 @@ class StreamJob:
     def read_events(self, source: LogFormat | Feed, path: str | None = None) -> DataFrame:
         """Just the events of a source. Invalid lines go to the job's quarantine."""
         path = path or self.config.source
-        if isinstance(source, Feed) or self.config.source_format == EVENTS:
-            feed = source if isinstance(source, Feed) else source.events
+        feed = source if isinstance(source, Feed) else source.events
+        self.feeds.append(feed)
+        if feed is source or self.config.source_format == EVENTS:
             return feed.stream(self.spark, path, self.config.max_files_per_batch)
         parsed = source.parse(self.read_lines(source, path))
         self.write(quarantine(source), source.rejected(parsed).withColumn("seq", self.numeric_seq()))
@@ -138,8 +160,12 @@ class StreamJob:
 
     def write(self, output: Output, stream: DataFrame) -> None:
         """Append a stream to an output, exactly once, through Spark's file sink."""
+        self.claim(output.label)
         writer = output.select(stream).writeStream.format("parquet")
         self._add(output.label, writer.option("path", output.path(self.config.output)))
+        if output.label in self.config.console:
+            printer = output.select(stream).writeStream
+            self._add(f"console/{output.label}", printer.foreachBatch(lambda rows, _: print_labelled(rows, output.label)))
 
     def for_each_batch(
         self,
@@ -152,12 +178,13 @@ class StreamJob:
         aggregates = [value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **measures}.items()]
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            batch = MicroBatch(rows, batch_id, self.config.output)
+            batch = MicroBatch(rows, batch_id, self)
             try:
                 # Spark saves state only for partitions that were computed, so compute them all.
                 batch.measured = batch.rows.agg(*aggregates).first().asDict()
                 if batch.measured["rows"]:
-                    handle(batch)
+                    with temporary_steps():
+                        handle(batch)
             finally:
                 batch.release()
 
@@ -199,6 +226,7 @@ class StreamJob:
 
     def _start(self, **trigger) -> None:
         query_settings = {
+            **not_chosen(self.spark, STATE_ON_DISK),
             # Merges a hot key's sessions before the shuffle.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
             # A batch without new input is only of use if the watermark alone can produce output.

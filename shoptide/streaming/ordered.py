@@ -3,6 +3,7 @@
 Spark's state holds every event until the watermark passes it. Each micro-batch is then a complete
 stretch of event time, to which the ordinary batch functions apply, hot-key handling included. What
 a stretch leaves undecided, such as an order still awaiting payment, is carried over to the next.
+An event for a stretch that has already been applied goes to the job's `late` output.
 
 A per-key state function would instead send all events of a hot key through one Python process.
 """
@@ -11,16 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide.functions.time import EVENT_TIME, epoch_us, floor_to, micros
-from shoptide.sources.feeds import read_parquet
+from shoptide.operators.skew import MAX_BROADCAST_ROWS
+from shoptide.sources.feeds import Feed, read_parquet
 from shoptide.sources.files import Location, OwnFolders
 from shoptide.sources.sinks import Output, publish
+from shoptide.streaming.clock import from_clock, to_clock
 from shoptide.streaming.job import MicroBatch, StreamJob
 
 _BEGINNING_US = -(2**60)
@@ -45,6 +48,21 @@ class Stretch:
     def end(self) -> Column:
         return F.timestamp_micros(F.lit(self.end_us))
 
+    @property
+    def number(self) -> int:
+        """Rises from each stretch to the next."""
+        return self._batch.id
+
+    @property
+    def name(self) -> str:
+        """A name for what this stretch adds to a table; the same if it is run again."""
+        return self._batch.name
+
+    def sharing_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Those ``rows`` that match ``keys`` taken from the events. For a small batch they are not shuffled."""
+        is_small = self._batch.measured["rows"] <= MAX_BROADCAST_ROWS
+        return rows.join(F.broadcast(keys.distinct()) if is_small else keys.distinct(), keys.columns, "semi")
+
     def cache(self, rows: DataFrame) -> DataFrame:
         return self._batch.cache(rows)
 
@@ -65,38 +83,54 @@ class Stretch:
         return rows.unionByName(self.carried(name, rows.schema))
 
 
+def late(feed: Feed) -> Output:
+    """Where a job keeps the events of a feed that came too late for it, with the columns that it uses."""
+    return Output(f"late/feed={feed.name}", feed.schema)
+
+
 def admit(events: DataFrame, event: Column, delay: str) -> DataFrame:
     """Prepare one source for `in_event_order`, with a watermark of its own.
 
     ``event`` is a struct that includes ``event_time`` and ``seq``, or null for a row that only
     tells the time. Each row also leaves a mark at the watermark it causes. Marks come out with
-    the events, and so tell how far time has moved even where nothing happened. Marks that are out
-    of date show up in Spark's count of dropped rows, so that overstates the events lost as late.
+    the events, and so tell how far time has moved even where nothing happened.
     """
 
     def entry(due: Column, content: Column) -> Column:
-        return F.struct(due.alias("due"), content.alias("event"))
+        return F.struct(to_clock(due).alias("due"), content.alias("event"))
 
-    mark = F.timestamp_micros(floor_to(epoch_us() - micros(delay), micros("1 second")))
+    mark = F.timestamp_micros(floor_to(epoch_us() - micros(delay), micros("1 millisecond")))
     entries = F.array(entry(F.col(EVENT_TIME), event), entry(mark, F.lit(None)))
     timed = events.where(F.col(EVENT_TIME).isNotNull())
     return timed.select(F.inline(entries)).withWatermark("due", delay)
 
 
 def in_event_order(*admitted: DataFrame) -> DataFrame:
-    """Release each event, once, when the watermarks of all sources have passed it."""
-    return reduce(DataFrame.unionByName, admitted).groupBy("due", "event").count().drop("count")
+    """Release each event, once, when the watermarks of all sources have passed it.
+
+    Spark drops late events without a trace, so each one is also passed on at once as an ``arrival``.
+    """
+    arrivals = (
+        source.select(F.col("event").alias("arrival"), F.lit(number).alias("source")).dropna(subset="arrival")
+        for number, source in enumerate(admitted)
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrivals, _held_back(*admitted))
 
 
 def on_arrival(events: DataFrame, event: Column, delay: str) -> DataFrame:
     """Release events as they come, and hold back only the marks that tell the time."""
-    marks = in_event_order(admit(events, F.lit(None).cast("boolean"), delay)).select("due")
+    marks = _held_back(admit(events, F.lit(None).cast("boolean"), delay)).select("due")
     at_once = events.select(event.alias("event")).where(F.col("event").isNotNull())
     return marks.unionByName(at_once, allowMissingColumns=True)
 
 
+def without_waiting(events: DataFrame, event: Column) -> DataFrame:
+    """Release events as they come. A stretch then ends at the latest time seen so far."""
+    return events.select(to_clock().alias("due"), event.alias("event"))
+
+
 def for_each_stretch(job: StreamJob, released: DataFrame, step: Callable[[Stretch], None]) -> None:
-    """Call ``step`` with each successive `Stretch` of `in_event_order` or `on_arrival`."""
+    """Call ``step`` with each successive `Stretch` of events, released in one of the three ways above."""
     handovers = Location(job.spark, job.config.checkpoint) / "carried"
     created = OwnFolders()
 
@@ -105,7 +139,12 @@ def for_each_stretch(job: StreamJob, released: DataFrame, step: Callable[[Stretc
         earlier = [name for name in handovers.names() if name < batch.name]
         received = handovers / earlier[-1] if earlier else None
         start = int(earlier[-1].rpartition("_")[2]) if earlier else _BEGINNING_US
-        end = max(batch.measured["last_due"] or start, start)
+        end = max(batch.measured["last_due"], start)
+        if "arrival" in released.columns:
+            if batch.measured["first_arrival"] <= start:
+                _keep_late(job, batch, start)
+            if end == start:
+                return
         handed_on = handovers / f"{batch.name}_{end}"
         if not handed_on.exists():
             created.add(handed_on.make_folder())
@@ -116,4 +155,19 @@ def for_each_stretch(job: StreamJob, released: DataFrame, step: Callable[[Stretc
             if folder not in (received, handed_on):
                 created.remove(folder)
 
-    job.for_each_batch(released, on_batch, last_due=F.max(epoch_us("due")))
+    measures = {"last_due": F.coalesce(F.max(epoch_us(from_clock("due"))), F.lit(_BEGINNING_US))}
+    if "arrival" in released.columns:
+        measures["first_arrival"] = F.coalesce(F.min(epoch_us("arrival.event_time")), F.lit(-_BEGINNING_US))
+    job.for_each_batch(released, on_batch, **measures)
+
+
+def _held_back(*admitted: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, admitted).groupBy("due", "event").count().drop("count")
+
+
+def _keep_late(job: StreamJob, batch: MicroBatch, applied_us: int) -> None:
+    too_late = batch.rows.where(epoch_us("arrival.event_time") <= applied_us)
+    for number, feed in enumerate(job.feeds):
+        events = too_late.where(F.col("source") == number).select("arrival.*").withColumn("seq", job.numeric_seq())
+        unused = {name: F.lit(None).cast(kind) for name, kind in feed.types.items() if name not in events.columns}
+        batch.emit(late(feed), events.withColumns(unused))

@@ -2,7 +2,8 @@
 
 Spark's sliding windows keep a counter for every key and window: 120 per request for ten minutes
 at five-second steps. Here a key has one counter per pane in which it occurs, and windows are put
-together from panes when they close.
+together from panes when they close. A batch stores only its own panes, and reads the earlier ones
+only if it closes a window.
 """
 
 from __future__ import annotations
@@ -14,12 +15,46 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.events import present
 from shoptide.functions.time import EVENT_TIME, millis
-from shoptide.operators.windows import pane_bounds
+from shoptide.operators.skew import task_count
+from shoptide.operators.windows import each_window, pane_counts, steady_runs
+from shoptide.sources.files import join
 from shoptide.sources.sinks import Output
+from shoptide.sources.tables import SummaryTable
 from shoptide.streaming.job import StreamJob
 from shoptide.streaming.ordered import Stretch, for_each_stretch, on_arrival
 
 
+class OpenPanes:
+    """The `pane_counts` of a job's windows that have not closed, kept with its checkpoint."""
+
+    def __init__(self, job: StreamJob, keys: DataFrame, size: str, slide: str) -> None:
+        """Only the columns of ``keys`` matter, not its rows."""
+
+        def add_up(panes: DataFrame) -> DataFrame:
+            return panes.groupBy(*keys.columns, "first_end", "last_end").agg(F.sum("cnt").alias("cnt"))
+
+        self._size, self._step = millis(size), millis(slide)
+        schema = keys.withColumns(dict.fromkeys(("first_end", "last_end", "cnt"), F.lit(0).cast("bigint"))).schema
+        self._table = SummaryTable(job.spark, join(job.config.checkpoint, "panes"), schema, add_up, F.col("last_end"))
+
+    def last_closed(self, time_us: int) -> int:
+        """The end of the last window that has closed at this time."""
+        time = time_us // 1_000
+        return time - (time - self._size) % self._step
+
+    def open_at(self, panes: DataFrame, time_us: int) -> DataFrame:
+        """Trim panes to their windows that are still open at this time."""
+        first = F.greatest("first_end", F.lit(self.last_closed(time_us) + self._step))
+        return panes.where(F.col("last_end") > self.last_closed(time_us)).withColumn("first_end", first)
+
+    def before(self, stretch: Stretch) -> DataFrame:
+        """The open panes that earlier stretches have added; there may be several rows for one."""
+        return self.open_at(self._table.read_parts(before=stretch.name), stretch.start_us)
+
+    def add(self, stretch: Stretch, panes: DataFrame) -> None:
+        self._table.add(self.open_at(panes, stretch.end_us), stretch.name, now=self.last_closed(stretch.end_us) + 1)
+
+
 def write_sliding_windows(
     job: StreamJob,
     output: Output,
@@ -35,30 +70,29 @@ def write_sliding_windows(
     ``assemble`` gets `pane_counts` trimmed to the windows that are closing. A late row still
     counts in those of its windows that are open.
     """
-    bounds = pane_bounds(size, slide)
-    first, last = F.col("first_end"), F.col("last_end")
-
-    def last_closed(time_us: int) -> int:
-        time = time_us // 1_000
-        return time - (time - millis(size)) % millis(slide)
-
-    def ending_after(panes: DataFrame, window_end: int) -> DataFrame:
-        trimmed = F.greatest(first, F.lit(window_end + millis(slide)))
-        return panes.withColumn("first_end", trimmed).where(first <= last)
+    panes = OpenPanes(job, events.select(*keys), size, slide)
 
     def step(stretch: Stretch) -> None:
-        closed_before, closed = last_closed(stretch.start_us), last_closed(stretch.end_us)
-        arrived = stretch.events.select(*keys, *bounds, F.lit(1).cast("bigint").alias("cnt"))
-        panes = (
-            stretch.with_carried("panes", ending_after(arrived, closed_before))
-            .groupBy(*keys, "first_end", "last_end")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-        if closed > closed_before:
-            panes = stretch.cache(panes)
-            closing = panes.withColumn("last_end", F.least(last, F.lit(closed))).where(first <= last)
-            stretch.emit(output, assemble(closing))
-        stretch.carry("panes", ending_after(panes, closed))
+        arrived = panes.open_at(pane_counts(stretch.events, keys, size, slide), stretch.start_us)
+        closed = panes.last_closed(stretch.end_us)
+        if closed > panes.last_closed(stretch.start_us):
+            due = arrived.unionByName(panes.before(stretch)).where(F.col("first_end") <= closed)
+            stretch.emit(output, assemble(due.withColumn("last_end", F.least("last_end", F.lit(closed)))))
+        panes.add(stretch, arrived)
 
     event = F.when(counted & present(*keys, EVENT_TIME), F.struct(*keys, EVENT_TIME))
     for_each_stretch(job, on_arrival(events, event, job.delay), step)
+
+
+def write_sliding_counts(
+    job: StreamJob, output: Output, events: DataFrame, counted: Column, keys: Sequence[str], size: str, slide: str
+) -> None:
+    """`write_sliding_windows` for plain ``cnt`` per key and window."""
+
+    def assemble(panes: DataFrame) -> DataFrame:
+        if not keys:
+            return each_window(panes, slide).groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
+        runs = steady_runs(panes, keys, slide)
+        return each_window(runs.repartition(task_count(runs), *keys, "first_end"), slide)
+
+    write_sliding_windows(job, output, events, counted, keys, size, slide, assemble)

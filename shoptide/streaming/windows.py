@@ -1,8 +1,8 @@
-"""Windowed aggregations on streams, on Spark's own watermarks and state.
+"""Tumbling windows on streams, on Spark's own watermarks and state.
 
 Each function takes a ``counted`` condition in place of a filter, so that rows which do not count
-still move the watermark. A window's result is emitted once, when the watermark passes its end. A
-late row is left out of the windows that have closed and counts in those still open.
+still move the watermark. A window's result is emitted once, when the watermark passes its end, and a
+row that comes later is left out. Sliding windows are in `panes`.
 """
 
 from __future__ import annotations
@@ -13,16 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.events import present
-from shoptide.functions.time import (
-    EVENT_TIME,
-    SHOP_UTC_OFFSET_HOURS,
-    epoch_ms,
-    first_window_end,
-    last_window_end,
-    millis,
-)
+from shoptide.functions.time import HOUR_MS, SHOP_UTC_OFFSET_HOURS, local_day
 from shoptide.operators.bitmaps import count_positions
 from shoptide.operators.windows import with_window_end
+from shoptide.streaming.clock import CLOCK, LEAD_MS, clock_window, from_clock, to_clock
 from shoptide.streaming.job import IN_ORDER
 
 
@@ -32,57 +26,55 @@ def watermark_ascending(events: DataFrame) -> DataFrame:
 
 
 def watermark_bounded(events: DataFrame, delay: str) -> DataFrame:
-    """Watermark a stream whose rows come at most ``delay`` behind the latest one."""
-    return events.withWatermark(EVENT_TIME, delay)
+    """Watermark a stream whose rows come at most ``delay`` behind the latest one, on its ``clock``."""
+    return events.withColumn(CLOCK, to_clock()).withWatermark(CLOCK, delay)
 
 
 def local_day_window(utc_offset_hours: int = SHOP_UTC_OFFSET_HOURS) -> Column:
     """The window from one local midnight to the next."""
-    return F.window(EVENT_TIME, "1 day", "1 day", f"{-utc_offset_hours % 24} hours")
+    return clock_window("1 day", -utc_offset_hours * HOUR_MS)
 
 
-def window_counts(
-    events: DataFrame, counted: Column, keys: Sequence[str], size: str, slide: str | None = None
-) -> DataFrame:
-    """``cnt`` per tumbling or sliding window and non-null keys of a watermarked stream."""
+def window_day() -> Column:
+    """The date of a `local_day_window`."""
+    return local_day(from_clock("window.start"))
+
+
+def window_counts(events: DataFrame, counted: Column, keys: Sequence[str], size: str) -> DataFrame:
+    """``cnt`` per tumbling window and non-null keys of a watermarked stream."""
     masked = events.withColumn("_counted", counted & present(*keys)).withColumns(
         {key: F.when(F.col("_counted"), F.col(key)) for key in keys}
     )
-    return (
-        _once_per_window(masked, size, slide or size)
-        .groupBy("_closes", *keys)
-        .agg(F.count_if("_counted").alias("cnt"))
-        .where(F.col("cnt") > 0)
-        .select(epoch_ms("_closes").alias("window_end"), *keys, "cnt")
-    )
+    counts = masked.groupBy(clock_window(size), *keys).agg(F.count_if("_counted").alias("cnt"))
+    return _by_window_end(counts.where(F.col("cnt") > 0))
 
 
 def salted_window_counts(events: DataFrame, counted: Column, salt: Column, size: str) -> DataFrame:
     """``cnt`` per tumbling window, added up from a partial count for each value of ``salt``."""
     counts = (
-        events.groupBy(F.window(EVENT_TIME, size), salt)
+        events.groupBy(clock_window(size), salt)
         .agg(F.count_if(counted).alias("partial"))
         .groupBy("window")
         .agg(F.sum("partial").alias("cnt"))
     )
-    return with_window_end(counts.where(F.col("cnt") > 0))
+    return _by_window_end(counts.where(F.col("cnt") > 0))
 
 
 def window_distinct_counts(events: DataFrame, counted: Column, value: str, size: str) -> DataFrame:
     """The exact number of different values per tumbling window; the state is spread by value."""
     counts = (
-        events.groupBy(F.window(EVENT_TIME, size), F.when(counted, F.col(value)).alias(value))
+        events.groupBy(clock_window(size), F.when(counted, F.col(value)).alias(value))
         .count()
         .groupBy("window")
         .agg(F.count(value).alias("cnt"))
     )
-    return with_window_end(counts.where(F.col("cnt") > 0))
+    return _by_window_end(counts.where(F.col("cnt") > 0))
 
 
 def window_bitmap_counts(events: DataFrame, counted: Column, position: Column, size: str) -> DataFrame:
     """The occupied bitmap positions per tumbling window; the state is the bitmap's words."""
-    windowed = events.withColumn("window", F.window(EVENT_TIME, size))
-    return with_window_end(count_positions(windowed, ["window"], F.when(counted, position)))
+    windowed = events.withColumn("window", clock_window(size))
+    return _by_window_end(count_positions(windowed, ["window"], F.when(counted, position)))
 
 
 def running_counts(events: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
@@ -101,15 +93,6 @@ def running_counts(events: DataFrame, groups: Sequence[Column | str]) -> DataFra
     )
 
 
-def _once_per_window(events: DataFrame, size: str, slide: str) -> DataFrame:
-    """Each event once per window, with the time at which that ``_closes``.
-
-    Like ``F.window``, this hands the event time's watermark on through the column's metadata. But
-    ``F.window`` generates code for each overlapping window, which takes seconds to compile for 120.
-    """
-    first, last = (end(epoch_ms(), size, slide) for end in (first_window_end, last_window_end))
-    return (
-        events.withColumn("_closes", F.explode(F.sequence(first, last, F.lit(millis(slide)))))
-        .withColumn("_closes", F.timestamp_millis("_closes"))
-        .withMetadata("_closes", events.schema[EVENT_TIME].metadata)
-    )
+def _by_window_end(windowed: DataFrame) -> DataFrame:
+    """Replace a `clock_window` by its end in event time."""
+    return with_window_end(windowed).withColumn("window_end", F.col("window_end") - LEAD_MS)
