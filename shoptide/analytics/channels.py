@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.events import behaved, has_text, present
-from shoptide.functions.time import epoch_ms, local_day
+from shoptide.functions.time import elapsed_us, epoch_ms, floor_div, local_day, micros
 from shoptide.operators.filters import channel_behavior_key
+from shoptide.operators.skew import skew_join
 from shoptide.operators.timeline import Timeline, least
 from shoptide.operators.windows import sliding_counts
 
@@ -72,3 +73,38 @@ def install_attribution(market_events: DataFrame) -> DataFrame:
             epoch_ms(F.min(removal)).alias("uninstall_ms"),
         )
     )
+
+
+def install_survival(market_events: DataFrame) -> DataFrame:
+    """The Kaplan-Meier curve of each channel's installs, by their age in whole hours.
+
+    A device belongs to the channel of its first install and lasts until its next uninstall. One that
+    has none is censored at the end of the log. Returns ``channel, age_hours, at_risk, uninstalled,
+    censored, survival``.
+    """
+    events = market_events.where(has_text("user_id") & present("event_time"))
+    installs = (
+        events.where(behaved("install") & present("channel"))
+        .groupBy("user_id")
+        .agg(F.min(F.struct(F.col("event_time").alias("start"), "channel")).alias("first"))
+        .select("user_id", "first.*")
+    )
+    ends = (
+        skew_join(events.where(behaved("uninstall")).select("user_id", "event_time"), installs, ["user_id"])
+        .where(F.col("event_time") >= F.col("start"))
+        .groupBy("user_id")
+        .agg(F.min("event_time").alias("end"))
+    )
+    until = F.coalesce("end", events.agg(F.max("event_time")).scalar())
+    ages = (
+        installs.join(ends, "user_id", "left")
+        .withColumn("age_hours", floor_div(elapsed_us("start", until), micros("1 hour")))
+        .groupBy("channel", "age_hours")
+        .agg(F.count("end").alias("uninstalled"), F.count_if(F.col("end").isNull()).alias("censored"))
+    )
+    # A channel has at most one row for each hour of the log.
+    by_channel = Window.partitionBy("channel")
+    at_risk = F.sum(F.col("uninstalled") + F.col("censored")).over(by_channel.orderBy(F.desc("age_hours")))
+    survival = F.product(1 - F.col("uninstalled") / F.col("at_risk")).over(by_channel.orderBy("age_hours"))
+    curve = ages.select("channel", "age_hours", at_risk.alias("at_risk"), "uninstalled", "censored")
+    return curve.withColumn("survival", survival)

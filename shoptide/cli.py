@@ -16,7 +16,9 @@ from shoptide.jobs import (
     ingest,
     marketing,
     payments,
+    profiles,
     rankings,
+    repairs,
     timeouts,
     traffic,
     warehouse,
@@ -33,6 +35,7 @@ LIVE_JOBS = {
     "hot_items": rankings.hot_items,
     "hot_items_changelog": rankings.hot_items_changelog,
     "hot_pages": rankings.hot_pages,
+    "leaderboards": rankings.leaderboards,
     "page_views": traffic.page_views,
     "unique_visitors": traffic.unique_visitors,
     "unique_visitors_bitmap": traffic.unique_visitors_bitmap,
@@ -41,11 +44,14 @@ LIVE_JOBS = {
     "dedupe_behavior": traffic.dedupe_behavior,
     "ad_clicks": marketing.ad_clicks,
     "blacklist_warnings": marketing.blacklist_warnings,
+    "click_gate": marketing.click_gate,
     "ad_reach": marketing.ad_reach,
     "channel_counts": marketing.channel_counts,
     "order_timeouts": timeouts.order_timeouts,
+    "order_outcomes": repairs.order_outcomes,
     "timeout_rate": timeouts.timeout_rate,
     "cart_abandonment": timeouts.cart_abandonment,
+    "shopper_profiles": profiles.shopper_profiles,
     "pair_payments": payments.pair_payments,
     "match_payments": payments.match_payments,
     "item_views": counts.item_views,
@@ -88,7 +94,8 @@ def _list() -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_labelled(QUERIES[args.name].run(spark, args.data), args.label or args.name, args.output)
+    result = QUERIES[args.name].run(spark, args.data)
+    write_labelled(result, args.label or args.name, args.output, preview_rows=args.rows)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,14 +165,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder with a <table>.parquet per table")
     query.add_argument("--output", help="folder to write to; without it, the first rows are printed")
     query.add_argument("--label", help="label of the result; by default the query's name")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to print; 0 for all")
 
     stream = command("stream", _stream, LIVE_JOBS, "run a live job")
     _add_stream_options(stream, (LINES, TEXT, EVENTS))
     option = stream.add_argument
     option("--checkpoint", required=True, help="folder for the job's progress and state")
-    option("--second-source", help="folder of the receipts, for the payment jobs")
+    option("--second-source", help="folder of the receipts, or of the web log for the leaderboards")
     option("--delay", help='how long to wait for rows out of order, e.g. "30 seconds"')
     option("--end-of-input", action="store_true", help="no more input will come: close all windows")
+    option("--console", action="append", default=[], help="the label of a result to print as well")
     option("--set", type=_parameter, action="append", default=[], help="a job parameter, e.g. n=20")
 
     load = command("ingest", _ingest, _LOGS, "load a raw log into its typed table")

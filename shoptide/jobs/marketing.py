@@ -155,7 +155,8 @@ def _run_cap(
         if report:
             report(stretch, _passed(tagged))
         today = (stretch.end_us // 1_000 + utc_offset_hours * HOUR_MS) // DAY_MS if daily else None
-        counts.add(tagged.groupBy(*groups).agg(F.count(F.lit(1)).alias("earlier")), stretch.name, today)
+        current = tagged.where(F.unix_date("day") >= today) if daily else tagged
+        counts.add(current.groupBy(*groups).agg(F.count(F.lit(1)).alias("earlier")), stretch.name, today)
 
     events = job.read(AD_CLICK_LINES)
     click = F.when(present(*keys), F.struct(*events.columns))

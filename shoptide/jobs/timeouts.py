@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def order_timeouts(
     """Report each created order when it is paid in time, or when its deadline passes."""
 
     def step(stretch: Stretch) -> None:
-        decided, _ = _decide(stretch, lambda events: orders.creates_with_pay(events, within))
+        decided, _ = decide(stretch, stretch.events, partial(orders.creates_with_pay, within=within))
         for output, chosen in ((PAID, orders.is_paid()), (TIMED_OUT, ~orders.is_paid())):
             stretch.emit(output, decided.where(chosen).select("order_id", orders.result_message()))
 
@@ -52,7 +53,7 @@ def timeout_rate(
     """Report the share of each window's orders that timed out, once all of them are decided."""
 
     def step(stretch: Stretch) -> None:
-        decided, waiting = _decide(stretch, lambda events: orders.creates_with_pay(events, within))
+        decided, waiting = decide(stretch, stretch.events, partial(orders.creates_with_pay, within=within))
         outcomes = decided.groupBy(tumbling_end(size)).agg(
             F.count(F.lit(1)).alias("creates"), F.count_if(~orders.is_paid()).alias("timeouts")
         )
@@ -77,7 +78,7 @@ def cart_abandonment(
     """Report each item that was put in the cart and not bought by its deadline."""
 
     def step(stretch: Stretch) -> None:
-        decided, _ = _decide(stretch, lambda events: shoppers.carts_with_purchase(events, within))
+        decided, _ = decide(stretch, stretch.events, partial(shoppers.carts_with_purchase, within=within))
         abandoned = decided.where(F.col("follower").isNull())
         columns = {"seq": job.numeric_seq(), "deadline_ms": epoch_ms("deadline")}
         stretch.emit(ABANDONED_CARTS, abandoned.withColumns(columns))
@@ -100,12 +101,12 @@ def _run_on_orders(job: StreamJob, step: Callable[[Stretch], None]) -> StreamJob
     return job.run()
 
 
-def _decide(
-    stretch: Stretch, find_followers: Callable[[DataFrame], DataFrame]
+def decide(
+    stretch: Stretch, events: DataFrame, find_followers: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """The opening events that this stretch decides, and those that it leaves waiting."""
-    opened = stretch.cache(find_followers(stretch.with_carried("waiting", stretch.events)))
+    opened = stretch.cache(find_followers(stretch.with_carried("waiting", events)))
     is_decided = F.col("follower").isNotNull() | (F.col("deadline") <= stretch.end)
-    waiting = opened.where(~is_decided).select(*stretch.events.columns)
+    waiting = opened.where(~is_decided).select(*events.columns)
     stretch.carry("waiting", waiting)
     return opened.where(is_decided), waiting

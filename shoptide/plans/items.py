@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptide.analytics import items, items_sql
 from shoptide.jobs import counts, rankings
 from shoptide.operators import ranking
-from shoptide.plans import sql
+from shoptide.plans import pages, sql
 from shoptide.sources import sinks
-from shoptide.sources.feeds import AD_CLICKS, USER_BEHAVIOR, read_parquet
+from shoptide.sources.feeds import ACCESS_LOG, AD_CLICKS, USER_BEHAVIOR, read_parquet
 from shoptide.sources.logs import BEHAVIOR_LINES
 from shoptide.sources.scratch import new_workspace
 from shoptide.streaming.replay import replay
@@ -202,3 +202,17 @@ def stream_rank_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, rankings.hot_items_changelog, data_dir, USER_BEHAVIOR, deliveries=3, fixed_borders=True
     )
     return rankings.RANK_CHANGES.read(spark, output)
+
+
+def live_leaderboards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live: the boards of hot items and of hot pages, as one ordered list per window."""
+    return rankings.read_boards(spark, replay(spark, rankings.leaderboards, data_dir, USER_BEHAVIOR, ACCESS_LOG))
+
+
+LIVE_LEADERBOARDS_JOB_SQL = f"""
+SELECT board, window_end, list(struct_pack(row_num, item_id, url, cnt) ORDER BY row_num) AS top
+FROM (
+    SELECT 'items' AS board, * FROM ({HOT_ITEMS_SQL})
+    UNION ALL BY NAME SELECT 'pages' AS board, * FROM ({pages.HOT_PAGES_SQL}))
+GROUP BY board, window_end
+"""

@@ -267,3 +267,44 @@ SELECT user_id, min({sql.ms("installed")}) AS install_ms, count(*) FILTER (touch
        min({sql.ms()}) FILTER (behavior = 'uninstall' AND event_time >= installed) AS uninstall_ms
 FROM events WHERE installed IS NOT NULL GROUP BY user_id
 """
+
+
+def install_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each channel's installs last, allowing for devices still installed when the log ends."""
+    return channels.install_survival(MARKET_EVENTS.load(spark, data_dir))
+
+
+INSTALL_SURVIVAL_SQL = """
+WITH used AS (FROM market_events WHERE user_id <> '' AND event_time IS NOT NULL),
+starts AS (
+    SELECT user_id, channel, event_time AS began FROM used WHERE behavior = 'install' AND channel IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time, channel) = 1),
+lives AS (
+    SELECT channel, began, (
+        SELECT min(event_time) FROM used
+        WHERE user_id = starts.user_id AND behavior = 'uninstall' AND event_time >= began) AS ended
+    FROM starts),
+ages AS (
+    SELECT channel,
+        (epoch_us(coalesce(ended, (SELECT max(event_time) FROM used))) - epoch_us(began)) // 3600000000 AS age_hours,
+        count(ended) AS uninstalled, count(*) - count(ended) AS censored
+    FROM lives GROUP BY 1, 2),
+risks AS (
+    SELECT channel, age_hours,
+        (sum(uninstalled + censored) OVER (PARTITION BY channel ORDER BY age_hours DESC))::BIGINT AS at_risk,
+        uninstalled, censored
+    FROM ages)
+SELECT *, product(1 - uninstalled / at_risk) OVER (PARTITION BY channel ORDER BY age_hours) AS survival FROM risks
+"""
+
+
+def ad_click_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live, from the raw click log in order of arrival: the clicks within their user's daily cap."""
+    output = replay(spark, jobs.click_gate, data_dir, AD_CLICK_LINES, deliveries=3, as_arrived=True)
+    return jobs.PASSED_CLICKS.read(spark, output)
+
+
+AD_CLICK_GATE_JOB_SQL = f"""
+SELECT seq, user_id, ad_id, province, city, event_time FROM {sql.loaded(AD_CLICK_LINES.name)}
+QUALIFY row_number() OVER (PARTITION BY user_id, {sql.day()} ORDER BY seq) <= 100
+"""

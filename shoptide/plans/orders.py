@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.analytics import orders
-from shoptide.jobs import timeouts
+from shoptide.jobs import repairs, timeouts
 from shoptide.operators import filters
 from shoptide.plans import sql
 from shoptide.sources.feeds import ORDER_EVENTS
@@ -149,3 +149,26 @@ SELECT {sql.tumbling(10 * sql.MINUTE)}, count(*) AS creates,
        count(*) FILTER (paid_at IS NULL) AS timeouts, timeouts / creates AS timeout_rate
 FROM {sql.creates()} GROUP BY 1
 """
+
+
+def late_order_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live, in order of arrival and without waiting: each order's outcome before and after late events."""
+    output = replay(spark, repairs.order_outcomes, data_dir, ORDER_EVENTS, deliveries=3, as_arrived=True)
+    return repairs.read_outcomes(spark, output)
+
+
+LATE_ORDER_REPAIR_JOB_SQL = """
+WITH events AS (
+    SELECT *, event_time < max(event_time) OVER (ORDER BY seq) AS late
+    FROM order_events WHERE order_id IS NOT NULL AND event_time IS NOT NULL),
+lateness AS (
+    SELECT order_id, count(*) FILTER (late AND event_type IN ('create', 'pay')) AS late_events
+    FROM events GROUP BY order_id)
+SELECT c.seq AS create_seq, c.order_id,
+    CASE WHEN c.late THEN 'missed' WHEN bool_or(NOT p.late) THEN 'paid' ELSE 'timed_out' END AS live_status,
+    if(count(p.seq) > 0, 'paid', 'timed_out') AS final_status, late_events
+FROM events c JOIN lateness USING (order_id)
+LEFT JOIN (FROM events WHERE event_type = 'pay') p ON p.order_id = c.order_id
+    AND (p.event_time, p.seq) > (c.event_time, c.seq) AND p.event_time < c.event_time + INTERVAL 900 SECONDS
+WHERE c.event_type = 'create' GROUP BY c.seq, c.order_id, c.late, late_events
+"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.analytics import baskets, shoppers
-from shoptide.jobs import timeouts
+from shoptide.jobs import profiles, timeouts
 from shoptide.models import forecast, propensity, recommendations, segments
 from shoptide.plans import sql
 from shoptide.sources.feeds import USER_BEHAVIOR
+from shoptide.sources.logs import BEHAVIOR_LINES
 from shoptide.streaming.replay import replay
 
 _BASKETS = f"""
@@ -147,3 +150,23 @@ def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's hourly views per category, forecast from the days before."""
     return forecast.traffic_forecast(USER_BEHAVIOR.load(spark, data_dir))
+
+
+def shopper_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live: each shopper's profile, built from the loaded history and kept current from the raw log."""
+    job = partial(profiles.shopper_profiles, history=USER_BEHAVIOR.path(data_dir))
+    return profiles.read_profiles(spark, replay(spark, job, data_dir, BEHAVIOR_LINES))
+
+
+SHOPPER_PROFILE_JOB_SQL = f"""
+WITH events AS (
+    SELECT DISTINCT * FROM user_behavior WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+    UNION ALL BY NAME FROM {sql.loaded(BEHAVIOR_LINES.name)}),
+favourites AS (
+    SELECT user_id, category_id AS top_category_id FROM events
+    WHERE behavior = 'pv' AND category_id IS NOT NULL GROUP BY user_id, category_id
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, category_id) = 1)
+SELECT user_id, min({sql.ms()}) AS first_ms, max({sql.ms()}) AS last_ms, count(DISTINCT {sql.day()}) AS active_days,
+    count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS buys, top_category_id
+FROM events LEFT JOIN favourites USING (user_id) GROUP BY user_id, top_category_id
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +53,4 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan as ``explain`` prints it; once the result has been computed, the one that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

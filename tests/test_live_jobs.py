@@ -137,7 +137,7 @@ def test_the_cap_holds_across_restarts_and_is_forgotten_the_next_day(live):
 
     job.run([click(5, ad=5), click(DAY + 1, user=2)])
     assert job.written(marketing.PROVINCE_COUNTS) == [(ms(600), "north", 2)]
-    assert job.carried("click_counts").isEmpty()
+    assert marketing.click_counts_table(job.spark, str(job.checkpoint), ["user_id", "day"]).read().isEmpty()
 
     job.run([click(DAY + 2)], end_of_input=True)
     assert job.written(marketing.PROVINCE_COUNTS, "cnt") == [(2,), (2,)]

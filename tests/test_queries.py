@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameWriter
 
 from shoptide.operators.skew import MIN_SLICE_ROWS_SETTING
 from shoptide.plans.catalog import QUERIES
@@ -17,6 +18,7 @@ from tests.compare import assert_matches_sql, connect, physical_plan
 
 STATED = [name for name, query in QUERIES.items() if query.sql]
 NEVER_IN_A_PLAN = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
+QUERY_SETTING = "spark.shoptide.queryUnderTest"
 
 
 def two_parts(spark, state_rows):
@@ -25,17 +27,25 @@ def two_parts(spark, state_rows):
 
 
 def check_all(request, spark, test, data_dir, overrides) -> dict[str, Future]:
-    """Compare a test's selected queries with their SQL, several at a time as each leaves cores idle."""
+    """Compare a test's selected queries with their SQL, several at a time as each leaves cores idle.
 
-    def check(name: str) -> DataFrame:
+    Gives the plans of each query's result and of all that it wrote on the way, micro-batches included.
+    """
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans[writer._df.sparkSession.conf.get(QUERY_SETTING)].append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    def check(name: str) -> str:
         session = spark.newSession()
-        with settings(session, overrides):
+        with settings(session, {**overrides, QUERY_SETTING: name}):
             result = QUERIES[name].run(session, data_dir)
             assert assert_matches_sql(result, connect(data_dir), QUERIES[name].sql) > 0
-        return result
+        return "\n".join([*plans[name], physical_plan(result)])
 
     cases = (item for item in request.session.items if getattr(item, "function", None) is test)
-    with ThreadPoolExecutor(4) as pool:
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(check, name) for name in (case.callspec.params["name"] for case in cases)}
 
 
@@ -62,14 +72,14 @@ def on_arrival(request, spark, data_root):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(on_sample, name):
-    plan = physical_plan(on_sample[name].result())
+    plan = on_sample[name].result()
 
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_data_with_hot_keys_and_restarts(on_awkward, name):
-    plan = physical_plan(on_awkward[name].result())
+    plan = on_awkward[name].result()
 
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
