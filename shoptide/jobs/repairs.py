@@ -48,7 +48,8 @@ def order_outcomes(spark: SparkSession, config: StreamConfig, within: str = orde
     for_each_stretch(job, without_waiting(events, F.when(present("seq"), F.struct(*events.columns))), step)
     job.run()
     if not config.interval:
-        repair_outcomes(ORDER_EVENTS.read(spark, config.source), config.output, within, config.end_of_input)
+        landed = spark.read.schema(ORDER_EVENTS.schema).parquet(config.source, recursiveFileLookup=True)
+        repair_outcomes(landed, config.output, within, config.end_of_input)
     return job
 
 
