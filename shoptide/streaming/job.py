@@ -164,8 +164,8 @@ class StreamJob:
         writer = output.select(stream).writeStream.format("parquet")
         self._add(output.label, writer.option("path", output.path(self.config.output)))
         if output.label in self.config.console:
-            printer = output.select(stream).writeStream
-            self._add(f"console/{output.label}", printer.foreachBatch(lambda rows, _: print_labelled(rows, output.label)))
+            printer = output.select(stream).writeStream.foreachBatch(lambda rows, _: print_labelled(rows, output.label))
+            self._add(f"console/{output.label}", printer)
 
     def for_each_batch(
         self,

@@ -40,8 +40,9 @@ def rows_added(folder: Path, action) -> int:
 )
 def test_a_batch_of_one_event_writes_few_state_rows(spark, tmp_path, start, feed, event, most):
     job = LiveJob(spark, tmp_path, start, feed)
+    many_keys = [*(event(1, key) for key in range(100_000)), event(2, 0)]
 
-    assert rows_added(job.checkpoint, partial(job.run, [*(event(1, key) for key in range(100_000)), event(2, 0)])) >= 100_000
+    assert rows_added(job.checkpoint, partial(job.run, many_keys)) >= 100_000
     assert rows_added(job.checkpoint, partial(job.run, [event(3, 7)])) <= most
 
 
@@ -55,13 +56,15 @@ def test_state_is_on_disk_unless_the_session_has_chosen(spark, tmp_path):
 
 
 def test_a_small_load_into_a_large_order_table_writes_few_rows(spark, tmp_path):
-    def load(*events: dict) -> None:
-        warehouse.merge_order_events(table(spark, ORDER_EVENTS, *events).withColumn("seq", F.col("seq") - len(events) * 9_999), str(tmp_path))
+    def load(first_seq: int, *events: dict) -> None:
+        numbered = table(spark, ORDER_EVENTS, *events).withColumn("seq", F.col("seq") + first_seq)
+        warehouse.merge_order_events(numbered, str(tmp_path))
 
-    load(*(create(0, order) for order in range(5_000)))
+    load(0, *(create(0, order) for order in range(5_000)))
 
-    assert rows_added(tmp_path, partial(load, pay(1, 17), pay(1, 4_000))) <= 4
-    assert rows_of(warehouse.read_order_status(spark, str(tmp_path)).where("status = 'paid'"), "order_id") == [(17,), (4_000,)]
+    assert rows_added(tmp_path, partial(load, 5_000, pay(1, 17), pay(1, 4_000))) <= 4
+    statuses = warehouse.read_order_status(spark, str(tmp_path))
+    assert rows_of(statuses.where("status = 'paid'"), "order_id") == [(17,), (4_000,)]
 
 
 def test_many_loads_leave_few_parts(spark, tmp_path):
@@ -88,7 +91,8 @@ def test_co_occurrence_in_a_crowded_group_is_exact_and_grows_with_the_members(sp
 
     groups = groups_of(300)
     shared = {(a, b): len(groups[a] & groups[b]) for a, b in permutations(groups, 2)}
-    assert dict(rows_of(cooccurrence.links(memberships(300), 3, 14).degrees)) == Counter(a for (a, _), n in shared.items() if n >= 3)
+    degrees = dict(rows_of(cooccurrence.links(memberships(300), 3, 14).degrees))
+    assert degrees == Counter(a for (a, _), n in shared.items() if n >= 3)
     best = {a: sorted(set(groups) - {a}, key=lambda b: (-shared[a, b], b))[:50] for a in groups}
     assert rows_of(cooccurrence.top_partners(memberships(300), 50, 14)) == sorted(
         (a, b, shared[a, b], place) for a in groups for place, b in enumerate(best[a], 1)
