@@ -80,19 +80,26 @@ class _ScoredPage:
         self.elements = elements
         headlines = {e for e in elements if e.tag == "h1" and _heads_an_article(e, furniture)}
         self.blocks = [block for block in blocks if block.owner not in furniture or block.owner in headlines]
-        self.points, self.length, self.linked = Counter(), Counter(), Counter()
+        self.length, self.linked = Counter(), Counter()
         for block in self.blocks:
             self.length[block.owner] += len(block.text)
             self.linked[block.owner] += block.linked
+        for element in reversed(elements[1:]):
+            self.length[element.parent] += self.length[element]
+            self.linked[element.parent] += self.linked[element]
+
+        # Own points come from an element's own paragraphs. A list of comments or teasers has none.
+        self.points, self.own_points = Counter(), Counter()
+        for block in self.blocks:
             if not _is_links(block) and (block.owner.tag not in HEADINGS or block.owner.parent.tag == "article"):
                 commas = sum(map(block.text.count, _COMMAS))
                 points = min(len(block.text) / _FULL_PARAGRAPH, 1) + commas + min(len(block.text) / 100, 3)
-                container = block.owner.parent.block if block.owner.tag in PARAGRAPHS else block.owner
+                is_whole_div = block.owner.tag == "div" and self.length[block.owner] == len(block.text)
+                is_paragraph = block.owner.tag in PARAGRAPHS or (is_whole_div and not _is_page(block.owner.parent))
+                container = block.owner.parent.block if is_paragraph else block.owner
+                self.own_points[container] += points
                 for ancestor, share in zip(_blocks_around(container), _SHARES_BY_LEVEL):
                     self.points[ancestor] += points * share
-        for element in reversed(elements[1:]):
-            self.length[element.parent] += self.length[element]
-            self.linked[element.parent] += self.linked[element]
 
     def link_density(self, element: Element) -> float:
         return self.linked[element] / max(self.length[element], 1)
@@ -110,15 +117,16 @@ class _ScoredPage:
         """The best container and the siblings that belong with it."""
         best = max(self.points, key=self.score)
         whole = self._whole_around(best)
+        is_marked = "class" in whole.attributes or whole.tag == "section"
         yield whole
         for sibling in self.elements[1:]:
             if sibling.parent is whole.parent and sibling.block is sibling and self.link_density(sibling) < 0.25:
                 is_twin = (sibling.tag, sibling.attributes.get("class")) == (whole.tag, whole.attributes.get("class"))
-                is_strong = self.points[sibling] >= max(_SIBLING_SHARE * self.points[best], 5)
+                is_strong = self.own_points[sibling] >= max(_SIBLING_SHARE * self.points[best], 5)
                 if whole.tag == "article" or _is_main(whole):
                     belongs = (is_twin and is_strong) or sibling.tag == "h1"
                 else:
-                    belongs = is_strong or sibling.tag in PARAGRAPHS or (is_twin and "class" in whole.attributes)
+                    belongs = is_strong or sibling.tag in PARAGRAPHS or (is_twin and is_marked)
                 if belongs:
                     yield sibling
 
@@ -128,13 +136,17 @@ class _ScoredPage:
         if article := next((element for element in around if element.tag == "article"), None):
             return article
         for parent in around[1:]:
-            is_part = best.tag in _PARTS_OF_A_WHOLE and parent.tag not in ("body", "html", "")
+            is_part = best.tag in _PARTS_OF_A_WHOLE and not _is_page(parent)
             if _is_main(best) or not (is_part or self.length[parent] == self.length[best]):
                 break
             best = parent
         return best
 
 
+def _is_page(element: Element) -> bool:
+    return element.tag in ("body", "html", "")
+
+
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 

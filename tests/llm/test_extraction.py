@@ -16,22 +16,33 @@ LINKS = "<ul>" + f'<li><a href="/x">{NOISE[:60]}</a></li>' * 12 + "</ul>"
 CHATTER = f"<div><p>{NOISE}</p></div>" * 9
 
 LAYOUTS = {
-    "semantic": f"<head><title>T</title><style>p{{}}</style><script>x='</p>'</script></head><header><h1>Site</h1></header>"
-    f"<nav>{LINKS}</nav><article><h1>Title</h1>{BODY}</article><aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>",
-    "named divs": f'<body class="has-sidebar"><div id="cookieNotice"><p>{NOISE}</p></div><div class="post tag-social">'
-    f'<h1>Title</h1><div class="entry-content">{BODY}</div></div><div id="comments">{CHATTER}</div></body>',
+    "semantic": f"""<head><title>T</title><style>p{{}}</style><script>x='</p>'</script></head>
+        <header><h1>Site</h1></header><nav>{LINKS}</nav><article><h1>Title</h1>{BODY}</article>
+        <aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>""",
+    "named divs": f"""<body class="has-sidebar"><div id="cookieNotice"><p>{NOISE}</p></div>
+        <div class="post tag-social"><h1>Title</h1><div class="entry-content">{BODY}</div></div>
+        <div id="comments">{CHATTER}</div></body>""",
     "nameless divs": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div>Imprint and terms of this site</div>",
+    "nameless comments": f"""<div class="x1"><h1>Title</h1>{BODY}</div>
+        <div class="x2">{f'<div><a href="/u">someone</a><p>{NOISE[:150]}</p></div>' * 5}</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>Imprint of this site</table>",
-    "split by an advert": f'<div><div class="c"><h1>Title</h1><p>{ONE}</p><p>Short.</p></div><div class="ad-slot">{NOISE}'
-    f'</div><div class="c"><p>{TWO}</p><p>{THREE}</p></div></div>',
-    "furniture inside": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}<span hidden>no</span></p>"
-    f"<form><p>{NOISE}</p></form><section><h2>Short.</h2><blockquote><p>{TWO}</p></blockquote></section>"
-    f'<ul><li>{THREE}</ul>{LINKS}<p style="display: none">{NOISE}</p><section class="comments">{CHATTER}</section></article>',
-    "unclosed tags": f"<article><h1>Title<p><b>{ONE}<br><p>Short.</b><p>{TWO}<!-- <p>no --><p>{THREE}</article><footer>x",
+    "split by an advert": f"""<div><div class="c"><h1>Title</h1><p>{ONE}</p><p>Short.</p></div>
+        <div class="ad-slot">{NOISE}</div><div class="c"><p>{TWO}</p><p>{THREE}</p></div></div>""",
+    "split into unlike parts": f"""<div><div class="x1"><h1>Title</h1><p>{ONE}</p></div>
+        <div class="x2"><p>Short.</p><p>{TWO}</p><p>{THREE}</p></div></div>""",
+    "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header>
+        <p>{ONE}<span hidden>no</span></p><form><p>{NOISE}</p></form>
+        <section><h2>Short.</h2><blockquote><p>{TWO}</p></blockquote></section><ul><li>{THREE}</ul>{LINKS}
+        <p style="display: none">{NOISE}</p><section class="comments">{CHATTER}</section></article>""",
+    "unclosed tags": f"""<article><h1>Title<p><b>{ONE}<br><p>Short.</b><p>{TWO}<!-- <p>no --><p>{THREE}</article>
+        <footer>x""",
     "line breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{ONE}<br><br>Short.<br/> <br/>{TWO}<p>{THREE}</div>",
+    "divs as paragraphs": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div>",
     "all in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
-    "main in a misnamed wrapper": f'<div class="content-sidebar"><main><h1>Title</h1>{BODY}</main><div>{NOISE}</div></div>',
+    "main in a misnamed wrapper": f"""<div class="content-sidebar"><main><h1>Title</h1>{BODY}</main>
+        <div>{NOISE}</div></div>""",
 }
+FRAGMENTS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <br> <svg> </svg> <![x <!-- < & x".split()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -45,7 +56,9 @@ def test_references_are_decoded_once_and_inline_markup_leaves_no_trace():
     assert main_text(html) == "Fish &amp; chips éA here, 1 < 2"
 
 
-@pytest.mark.parametrize("html", ["", "<html></html>", f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", f"<div>{LINKS}</div>"])
+@pytest.mark.parametrize(
+    "html", ["", "<html></html>", f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", f"<div>{LINKS}</div>"]
+)
 def test_a_page_without_an_article_has_no_text(html):
     assert main_text(html) == ""
 
@@ -57,7 +70,7 @@ def test_deep_and_long_pages_are_extracted_whole():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <br> <svg> </svg> <![x <!-- < & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     assert "\n\n" not in main_text("".join(parts))
 
