@@ -134,9 +134,8 @@ class MultiIndex:
         enough = self.sizes.sum() if depth is None else max(depth, k + 1)
         probe = partial(_probe, quantiser=self.quantiser, sizes=self.sizes, depth=enough)
         spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "id")
-        probes, measured = materialize_measured(
-            map_batches(spread, probe, "id long, vector array<double>, probes array<struct<first: int, seconds: binary>>")
-        )
+        schema = "id long, vector array<double>, probes array<struct<first: int, seconds: binary>>"
+        probes, measured = materialize_measured(map_batches(spread, probe, schema))
         block = F.pmod(F.xxhash64("id"), F.lit(max(-(-measured["rows"] // block_size), 1)))
         blocks = (
             probes.select("id", "vector", F.inline("probes"))

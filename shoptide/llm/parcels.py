@@ -74,7 +74,8 @@ def gather(function: Callable[..., Iterable[dict]], schema: str, **inputs: DataF
         release_memory()
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    tagged = (rows.select(F.col("key").cast("long"), F.lit(name).alias("input"), "records") for name, rows in inputs.items())
+    key = F.col("key").cast("long")
+    tagged = (rows.select(key, F.lit(name).alias("input"), "records") for name, rows in inputs.items())
     return reduce(DataFrame.union, tagged).groupBy("key").applyInArrow(apply, schema)
 
 

@@ -44,7 +44,9 @@ def _with_one_more_customer(log_stirling: np.ndarray, discount: float) -> np.nda
     return np.concatenate([joins[:1], np.logaddexp(joins[1:], log_stirling[:-1]), log_stirling[-1:]])
 
 
-def _draw_from_limit(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _draw_from_limit(
+    customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """The saddle-point approximation: tables form a Poisson process, tilted to expect these customers."""
     low, high = np.full(len(rates), -700.0), np.zeros(len(rates))
     for _ in range(60):

@@ -65,7 +65,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with all its columns: the one with the least id.
 
-    Of repeated rows one stays. Rows without id belong to no named document and are dropped.
+    Of repeated rows one stays; different texts under that id all do. Rows without id are dropped.
     """
     keys = ["doc_id", "variant"]
     named = documents.where(F.col("doc_id").isNotNull())

@@ -38,7 +38,9 @@ def test_the_sample_is_bounded_and_merges_repeated_rows(spark):
     odd = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (4, 1)]
     many = spark.createDataFrame([(n, 1) for n in range(10, 50)], "doc_id long, toxic int")
 
-    assert rows_of(labelled_sample(table, spark.createDataFrame(odd, many.schema), ["toxic"], 9)) == [(1, 1, "a"), (2, 0, "")]
+    sample = labelled_sample(table, spark.createDataFrame(odd, many.schema), ["toxic"], 9)
+
+    assert rows_of(sample) == [(1, 1, "a"), (2, 0, "")]
     assert labelled_sample(table, many, ["toxic"], 7).count() == 7
 
 

@@ -67,11 +67,13 @@ def test_planted_items_are_found_and_clean_documents_are_left_alone(spark, bench
     result = find_contamination(documents(spark, rows), benchmark, index_bytes=index_bytes)
 
     found = {row.doc_id: [(match.item_id, match.first_word) for match in row.matches] for row in result.collect()}
-    assert found == {1: [(1, 200_000)], 2: [(1, 0)], 3: [(1, 89), (2, 9)], 4: [(3, 0)], 5: [], 6: [], 7: [], None: [(2, 0)]}
+    assert [found.pop(doc_id) for doc_id in (5, 6, 7)] == [[], [], []]
+    assert found == {1: [(1, 200_000)], 2: [(1, 0)], 3: [(1, 89), (2, 9)], 4: [(3, 0)], None: [(2, 0)]}
 
 
 def test_dropping_keeps_all_columns_and_shuffles_nothing(spark, benchmark):
-    table = documents(spark, [(1, ITEMS[0][1]), (2, "clean"), (2, "clean"), (3, None)]).withColumnRenamed("key", "matches")
+    table = documents(spark, [(1, ITEMS[0][1]), (2, "clean"), (2, "clean"), (3, None)])
+    table = table.withColumnRenamed("key", "matches")
 
     kept = drop_contaminated(table, benchmark)
 

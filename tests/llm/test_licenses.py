@@ -35,7 +35,8 @@ def test_no_keyword_keeps_its_rule_from_a_text_that_it_matches(data):
         ("Licensed under CC BY-NC-SA 4.0.", ["cc-by-nc-sa"]),
         ("SPDX-License-Identifier: Apache-2.0", ["apache-2.0"]),
         ("https://creativecommons.org/licenses/by-nd/3.0/", ["cc-by-nd"]),
-        ("MIT License or the 3-clause BSD license. Tous droits réservés", ["mit", "bsd-3-clause", "all-rights-reserved"]),
+        ("MIT License or the 3-clause BSD license", ["mit", "bsd-3-clause"]),
+        ("Tous droits réservés", ["all-rights-reserved"]),
         ("a permit license, an acc by law, mit licenses, mit licenseé", []),
     ],
 )
@@ -44,7 +45,8 @@ def test_the_most_specific_rule_names_the_license(text, labels):
 
 
 def test_containment_comes_before_priority_and_priority_before_order():
-    patterns = [("inner", 90, "b"), ("outer", 10, "a b c"), ("next", 20, "c d"), ("twin", 20, "c d"), ("last", 15, "d e")]
+    patterns = [("inner", 90, "b"), ("outer", 10, "a b c")]
+    patterns += [("next", 20, "c d"), ("twin", 20, "c d"), ("last", 15, "d e")]
     scanner = Scanner([Rule(label, priority, pattern, pattern) for label, priority, pattern in patterns])
 
     assert standing("a b c", scanner) == ["outer"]

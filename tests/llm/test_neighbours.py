@@ -51,7 +51,8 @@ def test_probing_all_cells_is_exact_with_ties_a_hot_vector_and_odd_rows(spark):
 
 def test_clustered_vectors_reach_the_recall_from_a_small_part_of_the_index(spark):
     random = np.random.default_rng(2)
-    vectors = dict(enumerate(random.normal(size=(40, 16))[random.integers(0, 40, 6000)] + random.normal(0, 0.3, (6000, 16))))
+    centres = random.normal(size=(40, 16))[random.integers(0, 40, 6000)]
+    vectors = dict(enumerate(centres + random.normal(0, 0.3, (6000, 16))))
     table = spark.createDataFrame([(vec_id, vector.tolist()) for vec_id, vector in vectors.items()], SCHEMA)
     index, queries = MultiIndex.build(table, centroids=32, sample_rows=2000), table.where("vec_id % 10 = 0")
 
