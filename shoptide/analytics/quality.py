@@ -37,7 +37,7 @@ def feed_lateness_profile(
         return F.sum(F.when(lateness > delay_ms * 1_000, F.col("copies")))
 
     measured = (
-        Timeline.of(arrivals, ["feed"], ["seq"], copies="copies")
+        Timeline.of(arrivals, ["feed"] if len(feeds) > 1 else [], ["seq"], copies="copies")
         .add(clock=before(greatest(F.col("event_time"))))
         .rows.groupBy("feed")
         .agg(

@@ -78,7 +78,7 @@ def test_order_status_is_the_same_for_shuffled_and_repeated_loads(spark, awkward
 
 
 def test_late_rows_correct_past_hours(spark, tmp_path):
-    late = [act(10), act(20, behavior="buy")]
+    late = [act(10) | {"seq": 2}, act(20, behavior="buy") | {"seq": 3}]
     for load in ([act(0), act(90_000)], late, late):
         warehouse.merge_item_counts(table(spark, USER_BEHAVIOR, *load), str(tmp_path))
 
