@@ -5,8 +5,8 @@ categories before it (Read et al., "Classifier chains for multi-label classifica
 training those probabilities are out-of-fold predictions, so that a later model learns to trust an
 earlier one only as far as it is right on texts that it has not seen.
 
-A feature is the presence of a word or of a word's beginning, which catches inflected forms. Presence
-rather than frequency means that one insult is not diluted by a long text.
+A feature is a word or a word's beginning, which catches inflected forms. It is counted up to twice and
+not divided by the length of the text, so that one insult is not diluted by a long one.
 """
 
 from __future__ import annotations
@@ -37,16 +37,17 @@ CATEGORY_SEEDS = {
 }
 
 _STEM_BYTES = (4, 6)
+_MOST_TIMES = 2
 _COUNTING_BYTES = 4 << 20
 
-# A feature must be this many times as common in a category as outside it, and that must be
+# A feature must be this many times as common in toxic texts as in clean ones, and that must be
 # significant: a G statistic of 15 comes by chance once in ten thousand.
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 15
 
 
 class Presence(NamedTuple):
-    """A sparse matrix of zeros and ones, as the row and the column of each one."""
+    """A sparse matrix of small counts, as a row and a column for each occurrence."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -97,11 +98,12 @@ def train_toxicity_chain(
     """
     labels = [F.col(name).cast("long").alias(f"label_{number}") for number, name in enumerate(categories)]
     names = [f"label_{number}" for number in range(len(categories))]
+    is_in_any = F.greatest(F.lit(0), *names)
     sample, totals = materialize_measured(
-        sample.select(F.xxhash64("text").alias("key"), "text", *labels),
-        **{name: F.zeroifnull(F.sum(name)) for name in names},
+        sample.select(F.xxhash64("text").alias("key"), "text", *labels).withColumn("toxic", is_in_any),
+        toxic=F.zeroifnull(F.sum("toxic")),
     )
-    features = HashSet(_telling_features(sample, names, totals, max_features))
+    features = HashSet(_telling_features(sample, (totals["toxic"] + 0.5) / (totals["rows"] + 1), max_features))
 
     def columns_present(texts: pa.Array) -> list[np.ndarray]:
         present = _presence(texts, features)
@@ -157,41 +159,41 @@ def _presence(texts: pa.Array, features: HashSet) -> Presence:
     for rows, hashes in _word_features(texts):
         columns = features.find(hashes)
         found.append((rows << 32 | columns)[columns >= 0])
-    ones = np.unique(np.concatenate(found))
-    return Presence(ones >> 32, ones & 0xFFFFFFFF, (len(texts), len(features.keys)))
+    places, counts = np.unique(np.concatenate(found), return_counts=True)
+    places = places.repeat(np.minimum(counts, _MOST_TIMES))
+    return Presence(places >> 32, places & 0xFFFFFFFF, (len(texts), len(features.keys)))
 
 
-def _count_features(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[Columns]:
-    """In how many texts of a batch each feature occurs, and in how many of each category."""
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """In how many ``toxic`` and how many ``clean`` texts of a batch each feature occurs."""
     for batch in resized(batches, "text", _COUNTING_BYTES):
+        is_toxic = batch["toxic"].to_numpy() > 0
         for rows, hashes in _word_features(batch["text"]):
             coded = pa.array(hashes.view(np.int64)).dictionary_encode()
-            ones = np.sort(rows << 32 | coded.indices.to_numpy())
-            ones = ones[changes(ones)]
-            present = Presence(ones >> 32, ones & 0xFFFFFFFF, (len(batch), len(coded.dictionary)))
-            weights = {"texts": np.ones(len(batch)), **{name: batch[name].to_numpy() for name in names}}
-            counts = {name: present.transposed_times(own).astype(np.int64) for name, own in weights.items()}
-            yield {"feature": coded.dictionary, **counts}
-
-
-def _telling_features(sample: DataFrame, names: Sequence[str], totals: Mapping[str, int], limit: int) -> np.ndarray:
-    """The features whose presence speaks most significantly for some category."""
-
-    def evidence(name: str) -> Column:
-        share = (totals[name] + 0.5) / (totals["rows"] + 1)
-        inside, outside = F.col(name), F.col("texts") - F.col(name)
-        statistic = sum(
-            2 * count * F.log(F.greatest(count, F.lit(1)) / (F.col("texts") * expected))
-            for count, expected in ((inside, share), (outside, 1 - share))
-        )
-        return F.when(inside / share >= _MIN_LIFT * outside / (1 - share), statistic)
-
-    counted = ["texts", *names]
-    schema = ", ".join(f"{name} long" for name in ["feature", *counted])
-    counts = map_batches(sample, partial(_count_features, names=names), schema)
-    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counted))
-    rated = counts.select("feature", F.greatest(F.lit(0.0), *map(evidence, names)).alias("evidence"))
-    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(limit)
+            places = np.sort(rows << 32 | coded.indices.to_numpy())
+            places = places[changes(places)]
+            counts = np.bincount(2 * (places & 0xFFFFFFFF) + is_toxic[places >> 32], None, 2 * len(coded.dictionary))
+            yield {"feature": coded.dictionary, "toxic": counts[1::2], "clean": counts[::2]}
+
+
+def _telling_features(sample: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
+    """The features that speak most significantly for a text being in any category.
+
+    Tested against single categories, the language of a category's texts would count as evidence too.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    evidence = sum(
+        2 * count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * expected))
+        for count, expected in ((toxic, toxic_share), (clean, 1 - toxic_share))
+    )
+    best = (
+        map_batches(sample.select("text", "toxic"), _count_features, "feature long, toxic long, clean long")
+        .groupBy("feature")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where((toxic / toxic_share >= _MIN_LIFT * clean / (1 - toxic_share)) & (evidence >= _MIN_EVIDENCE))
+        .orderBy(evidence.desc(), "feature")
+        .limit(limit)
+    )
     return best.toArrow()["feature"].to_numpy().view(np.uint64)
 
 
@@ -206,11 +208,16 @@ def _fit_link(
     prior = np.zeros(present.shape[1] + inputs.shape[1])
     prior[present.shape[1]] = -np.log(99)
 
-    def objective(shift: np.ndarray) -> tuple[float, np.ndarray]:
+    # Measured in these units, common and rare features curve the loss alike, and few steps are needed.
+    squares = np.concatenate([present.transposed_times(used), used @ inputs**2])
+    units = 1 / np.sqrt(penalty + squares / 100)
+
+    def objective(steps: np.ndarray) -> tuple[float, np.ndarray]:
+        shift = steps * units
         margins = _margins(prior + shift, present, inputs)
         softplus = np.logaddexp(0, margins)
         errors = (np.exp(margins - softplus) - targets) * used
         gradient = np.concatenate([present.transposed_times(errors), errors @ inputs]) + penalty * shift
-        return (softplus - targets * margins) @ used + penalty / 2 * shift @ shift, gradient
+        return (softplus - targets * margins) @ used + penalty / 2 * shift @ shift, gradient * units
 
-    return prior + minimize(objective, len(prior), tolerance=1e-6)
+    return prior + units * minimize(objective, len(prior), tolerance=1e-6)

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shoptide.llm import toxicity
 from shoptide.llm.quality import drop_low_quality, features, fit_preferences, score_quality, train_quality_model
 from shoptide.llm.toxicity import (
     CATEGORY_SEEDS,
@@ -107,16 +110,17 @@ def test_the_chain_learns_categories_and_unseen_inflections(spark):
     assert not unseen_in("obscene")
 
 
-def test_a_later_link_does_not_trust_an_earlier_one_that_only_memorised():
-    rows = np.arange(400)
-    labels = np.random.default_rng(0).integers(0, 2, 400)
-    own_feature_each, shared_feature = Presence(rows, rows, (400, 400)), Presence(rows, labels, (400, 2))
+def test_a_later_link_sees_what_an_earlier_one_learnt_but_not_what_it_memorised(monkeypatch):
+    rows, labels = np.arange(400), np.random.default_rng(0).integers(0, 2, 400)
+    fit_link = mock.Mock(wraps=toxicity._fit_link)
+    monkeypatch.setattr(toxicity, "_fit_link", fit_link)
 
-    memorised, learnt = (fit_chain(p, [labels, labels], rows % 5, 0.1)[1] for p in (own_feature_each, shared_feature))
+    def correlation_passed_on(present: Presence) -> float:
+        fit_chain(present, [labels, labels], rows % 5, 0.1)
+        return np.corrcoef(fit_link.call_args.args[1][:, -1], labels)[0, 1]
 
-    # Out of fold the first link says one half for every row, which is no more than half a constant.
-    assert memorised[-1] == pytest.approx(memorised[-2] / 2, abs=1)
-    assert learnt[-1] > 3
+    assert correlation_passed_on(Presence(rows, labels, (400, 2))) > 0.99
+    assert correlation_passed_on(Presence(rows, rows, (400, 400))) <= 0
 
 
 def test_without_labels_nothing_is_toxic(spark):

@@ -123,12 +123,17 @@ def test_language_scores(spark, folder):
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
-def test_toxicity_scores(spark, larger_folder):
-    predicted = dict(rows_of(queries.toxicity_scores(spark, larger_folder), "doc_id", "predicted"))
+def test_toxicity_scores(spark, data_root, tmp_path):
+    labels = pq.read_table(data_root / "sf0.1" / "labels.parquet")
+    is_held_out = labels["doc_id"].to_numpy() % 4 == 0
+    pq.write_table(labels.filter(~is_held_out), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
 
-    labels = table(larger_folder, "labels", "doc_id", "toxic")
-    assert np.mean([predicted[doc_id] == label for doc_id, label in labels]) > 0.99
-    assert np.mean(list(predicted.values())) == pytest.approx(np.mean([label for _, label in labels]), abs=0.03)
+    predicted = dict(rows_of(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "predicted"))
+
+    held_out = labels.filter(is_held_out).to_pylist()
+    assert np.mean([predicted[row["doc_id"]] for row in held_out if row["toxic"]]) > 0.85
+    assert np.mean([predicted[row["doc_id"]] for row in held_out if not row["toxic"]]) < 0.005
 
 
 def test_quality_scores(spark, larger_folder):
