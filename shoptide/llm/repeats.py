@@ -30,6 +30,7 @@ from shoptide.llm.arrays import binary_array, changes, eight_bytes, flat_bytes,
 from shoptide.llm.batches import Columns, byte_lengths, map_batches, resized, text, text_udf
 from shoptide.llm.suffix_array import permuted_prefix_lengths, suffix_array
 from shoptide.operators.skew import join_exceptions
+from shoptide.session import settings
 from shoptide.sources.scratch import discard, materialize, materialize_measured
 
 _PIECE_BYTES = 1 << 18
@@ -66,7 +67,9 @@ def remove_repeats(
     rows = documents.drop("removed", "kept").select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long"), F.xxhash64(text()).alias("variant")
     )
-    firsts = _first_windows(_pieces(documents, length), length, crowded_above)
+    # Segments are stored while their shuffle files still fill the disk, so they get a stronger codec.
+    with settings(documents.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        firsts = _first_windows(_pieces(documents, length), length, crowded_above)
     cut = text_udf(
         partial(_cut_all, length=length, whole_characters=whole_characters),
         "removed array<struct<start: long, stop: long>>, kept binary",
