@@ -94,18 +94,20 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 class HashSet:
-    """Well-mixed 64-bit keys, for lookups that mostly fail: a table of their top bits answers those."""
+    """Well-mixed 64-bit keys. A table of the first key with given top bits answers nearly all lookups."""
 
     def __init__(self, keys: np.ndarray) -> None:
         self.keys = np.unique(keys)
-        bits = min(len(self.keys).bit_length() + 6, 25)
+        bits = min(len(self.keys).bit_length() + 4, 23)
         self._shift = 64 - bits
-        self._occupied = np.zeros(1 << bits, bool)
-        self._occupied[self.keys >> self._shift] = True
+        self._first = np.full(1 << bits, -1, np.int32)
+        slots, firsts = np.unique(self.keys >> self._shift, return_index=True)
+        self._first[slots] = firsts
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted value in `keys`, or -1."""
-        places = np.full(len(wanted), -1)
-        possible = np.flatnonzero(self._occupied[(wanted >> self._shift).view(np.int64)])
-        places[possible] = find(self.keys, wanted[possible])
+        places = self._first.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
+        possible = np.flatnonzero(places >= 0)
+        unsure = possible[self.keys.take(places[possible]) != wanted[possible]]
+        places[unsure] = find(self.keys, wanted[unsure])
         return places

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shoptide.llm.arrays import binary_array, bounded_slices, changes, flat_bytes, list_array, offsets_of, ranges
+from shoptide.llm.arrays import binary_array, bounded_slices, flat_bytes, list_array, offsets_of, ranges
 from shoptide.llm.pieces import Vocabulary
 
 _CHARACTERS_AT_ONCE = 1 << 16
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 1 << 20
 
 
 def best_paths(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
@@ -24,33 +24,34 @@ def best_paths(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
 
 
 class Encoder:
-    """Turns normalised texts into ids. No piece crosses the start of a word, so words are remembered."""
+    """Turns normalised texts into ids. They are cut into words where no piece crosses; common ones are remembered."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._by_word = not any(pair[0] != " " == pair[1] for pair in vocabulary.joinable)
-        self._forget()
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int64)
 
     def __call__(self, texts: Sequence[str]) -> pa.ListArray:
         data, borders = flat_bytes(pa.array(texts, pa.string()))
         begins = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_space = data == ord(" ")
-            begins[:-1] = is_space & changes(is_space)
+        begins[1:-1] = self._vocabulary.always_cut(data[:-1], data[1:])
         begins[borders] = True
         starts = np.flatnonzero(begins)
 
         known = len(self._words)
         coded = pa.concat_arrays([self._words, binary_array(data, starts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:].cast(pa.string()))])
-        by_word = self._ids.take(coded.indices[known:])
-        if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        words, numbers = coded.dictionary, coded.indices[known:]
+        ids = pa.concat_arrays([self._ids, self._encode(words[known:].cast(pa.string()))])
+        self._remember(words, ids, np.bincount(numbers.to_numpy(), minlength=len(words)))
+        by_word = ids.take(numbers)
         return list_array(by_word.values, by_word.offsets.to_numpy()[starts.searchsorted(borders)])
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+    def _remember(self, words: pa.Array, ids: pa.ListArray, uses: np.ndarray) -> None:
+        """Keep the words that were used most. All that are kept are hashed again with every batch."""
+        uses[: len(self._uses)] += self._uses
+        order = (-uses).argsort()
+        kept = order[pc.binary_length(words).to_numpy()[order].cumsum() <= _REMEMBERED_BYTES]
+        self._words, self._ids, self._uses = words.take(kept), ids.take(kept), uses[kept]
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         """`best_paths`, with unknown characters spelt in bytes if the model can do that."""
@@ -105,7 +106,8 @@ def _edges(vocabulary: Vocabulary, characters: np.ndarray, limits: np.ndarray) -
 def _best_paths(vocabulary: Vocabulary, characters: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     borders, positions = offsets_of(lengths), np.arange(len(characters) + 1)
     starts, pieces = _edges(vocabulary, characters, borders[1:].repeat(lengths))
-    stops = starts + vocabulary.lengths[pieces]
+    # An unpickled array has its own copy of its type, with which `maximum.at` is many times slower.
+    weights, stops = vocabulary.weights.view(np.float64), starts + vocabulary.lengths.view(np.int64)[pieces]
 
     # Every path has a cut where no piece crosses. The stretches between such cuts advance in step.
     reach = positions.copy()
@@ -121,7 +123,7 @@ def _best_paths(vocabulary: Vocabulary, characters: np.ndarray, lengths: np.ndar
         source, stop, piece = (column[done : done + count] for column in (sources, stops, pieces))
         allowed = vocabulary.may_follow(last[source], piece)
         stop, piece, done = stop[allowed], piece[allowed], done + count
-        scores = best[source[allowed]] + vocabulary.weights[piece]
+        scores = best[source[allowed]] + weights[piece]
         np.maximum.at(best, stop, scores)
         winners = scores == best[stop]
         last[stop[winners]] = piece[winners]

@@ -16,6 +16,7 @@ from shoptide.llm.arrays import HashSet, flat_bytes, mix, offsets_of
 _SPACE_MARK = "▁"
 _CHARACTER_BITS = 21
 _REMEMBERED_BITS = 18
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -56,6 +57,7 @@ class Vocabulary:
             self.weights = np.zeros(len(texts))
         self.longest = max(map(len, self.ids))
         self.joinable = {text[place : place + 2] for text in self.ids for place in range(len(text) - 1)}
+        self._always_cut = _uncrossed_byte_pairs(self.joinable)
         self._build_trie()
 
     @classmethod
@@ -72,6 +74,10 @@ class Vocabulary:
         edges = self._edges.find(mix((nodes << _CHARACTER_BITS | characters).view(np.uint64)))
         return self._edge_nodes[edges], self._edge_pieces[edges]
 
+    def always_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether every path has a cut between each byte ``before`` and the byte ``after`` it."""
+        return self._always_cut.take(before.astype(np.uint16) << 8 | after)
+
     def may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each piece ``after`` may come right after the piece ``before``."""
         return self._merges.stay_apart(before, after) if self._merges else np.ones(len(before), bool)
@@ -161,6 +167,15 @@ class _MergeOrder:
         return apart
 
 
+def _uncrossed_byte_pairs(joinable: set[str]) -> np.ndarray:
+    """For every two bytes, whether a character begins at the second and no piece holds both."""
+    table = np.ones((256, 256), bool)
+    table[:, _CONTINUATION_BYTES] = False
+    for before, after in joinable:
+        table[before.encode()[-1], after.encode()[0]] = False
+    return table.ravel()
+
+
 def _hashed(keys: list[int]) -> tuple[HashSet, np.ndarray]:
     """A set of the mixed keys, and which key stands at each of its places."""
     mixed = mix(np.array(keys, np.uint64))
