@@ -53,32 +53,22 @@ def matched_pairs(
     """Every pay with every receipt that fits it, or only pairs whose later row is after a time.
 
     The join key includes a time bucket, so rows of a much-used id meet only their neighbours.
+    The ledger is sampled once and read once, whether or not a bucket is crowded.
     """
     reach = micros(tolerance)
     width = max(4 * reach, 1)
-    real = entries.where(has_text("tx_id"))
-    pays = real.where(~F.col("is_receipt")).select(
-        "tx_id",
-        floor_div(epoch_us(), width).alias("bucket"),
-        F.col("seq").alias("pay_seq"),
-        "order_id",
-        F.col("event_time").alias("paid"),
-    )
-    nearby = F.sequence(floor_div(epoch_us() - reach, width), floor_div(epoch_us() + reach, width))
-    receipts = real.where("is_receipt").select(
-        "tx_id",
-        F.explode(nearby).alias("bucket"),
-        F.col("seq").alias("receipt_seq"),
-        "pay_channel",
-        F.col("event_time").alias("received"),
-    )
+    margin = F.when(F.col("is_receipt"), reach).otherwise(0)
+    nearby = F.sequence(floor_div(epoch_us() - margin, width), floor_div(epoch_us() + margin, width))
+    bucketed = entries.where(has_text("tx_id")).withColumn("bucket", F.explode(nearby))
     keys, fits = ["tx_id", "bucket"], F.abs(elapsed_us("paid", "received")) <= reach
-    if HotKeys.find(pays, keys):
+    if HotKeys.find(bucketed, keys):
+        pays, receipts = _sides(materialize(bucketed), keys)
         # A crowded bucket is mostly repeats, so compare each receipt only once per instant.
         instants = pays.select(*keys, "paid").distinct()
         pairs = skew_join(pays, skew_join(receipts, instants, keys).where(fits), [*keys, "paid"])
     else:
-        pairs = skew_join(receipts, pays, keys).where(fits)
+        pays, receipts = _sides(bucketed, keys)
+        pairs = receipts.join(pays, keys).where(fits)
     if completed_after is not None:
         pairs = pairs.where(F.greatest("paid", "received") > completed_after)
     return pairs.select(
@@ -238,6 +228,15 @@ def order_settlement(
     )
 
 
+def _sides(entries: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The pays and the receipts of a ledger, with no column name in common but the ``keys``."""
+    seq, time = F.col("seq"), F.col("event_time")
+    return (
+        entries.where(~F.col("is_receipt")).select(*keys, seq.alias("pay_seq"), "order_id", time.alias("paid")),
+        entries.where("is_receipt").select(*keys, seq.alias("receipt_seq"), "pay_channel", time.alias("received")),
+    )
+
+
 def _with_nearest_receipt(timeline: Timeline, tolerance: str) -> DataFrame:
     """Add the nearest fitting ``receipt``; of equally near ones, the first to arrive."""
 

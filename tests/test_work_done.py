@@ -7,19 +7,21 @@ from collections import Counter
 from functools import partial
 from itertools import permutations
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.analytics import items_sql, shoppers
+from shoptide.analytics import items_sql, payments, shoppers
 from shoptide.jobs import marketing, rankings, traffic, warehouse
 from shoptide.operators import cooccurrence
+from shoptide.operators.skew import HotKeys
 from shoptide.session import STATE_ON_DISK
-from shoptide.sources.feeds import AD_CLICKS, ORDER_EVENTS, USER_BEHAVIOR
+from shoptide.sources.feeds import AD_CLICKS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
 from shoptide.sources.tables import SummaryTable
 from tests.compare import physical_plan, rows_of
-from tests.events import LiveJob, act, click, create, pay, table
+from tests.events import LiveJob, act, click, create, pay, receipt, table
 
 
 def rows_added(folder: Path, action) -> int:
@@ -111,3 +113,20 @@ def test_sessions_of_a_hot_user_do_not_go_back_to_the_table(spark, awkward_dir,
     sessions = shoppers.user_sessions(USER_BEHAVIOR.load(spark, awkward_dir))
 
     assert not [path for path in sessions.inputFiles() if USER_BEHAVIOR.name in path]
+
+
+@pytest.mark.parametrize("repeats", [0, 100], ids=["even", "crowded"])
+def test_matching_samples_the_ledger_once(request, spark, repeats):
+    if repeats:
+        request.getfixturevalue("sliced")
+    ids = [*map(str, range(200)), *["monitor"] * repeats]
+    pays = table(spark, ORDER_EVENTS, *(pay(0, tx=tx) for tx in ids))
+    receipts = table(spark, RECEIPTS, *(receipt(-3, tx) for tx in ids))
+
+    with mock.patch.object(HotKeys, "find", wraps=HotKeys.find) as find:
+        pairs = payments.matched_pairs(payments.ledger(pays, receipts))
+
+    assert pairs.count() == 200 + repeats**2
+    # The ledger is in memory, so rows that come from files are a stored step.
+    assert sum(not call.args[0].inputFiles() for call in find.call_args_list) == 1
+    assert bool(pairs.inputFiles()) == bool(repeats)
