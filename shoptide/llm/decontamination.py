@@ -82,7 +82,8 @@ class HammingIndex:
     """Finds all fingerprints of a group within a radius.
 
     If two fingerprints differ in ``radius`` bits at most, then in one of their ``blocks`` they differ
-    in ``radius // blocks`` bits at most. So each block is looked up with all such changes.
+    in ``radius // blocks`` bits at most. So each block is looked up with all such changes, unless
+    a table says that all of them lead to empty buckets.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int, blocks: int) -> None:
@@ -94,16 +95,21 @@ class HammingIndex:
             flips = values[np.bitwise_count(values) <= radius // blocks]
             keys = (fingerprints >> low).view(np.int64) & values[-1]
             buckets = offsets_of(np.bincount(keys, minlength=len(values))).astype(np.int32)
-            self._tables.append((low, values[-1], flips, buckets, keys.argsort()))
+            in_reach, used = np.zeros(len(values), bool), np.unique(keys)
+            for flip in flips:
+                in_reach[used ^ flip] = True
+            self._tables.append((low, values[-1], flips, in_reach, buckets, keys.argsort()))
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of each query and each fingerprint within the radius of it."""
         found = [np.zeros(0, np.int64)]
-        for low, mask, flips, buckets, order in self._tables:
-            probes = (((queries >> low).view(np.int64) & mask)[:, None] ^ flips).ravel()
+        for low, mask, flips, in_reach, buckets, order in self._tables:
+            keys = (queries >> low).view(np.int64) & mask
+            asking = np.flatnonzero(in_reach[keys])
+            probes = (keys[asking, None] ^ flips).ravel()
             starts, sizes = buckets[probes], buckets[probes + 1] - buckets[probes]
             for part in bounded_slices(sizes, _VALUES_AT_ONCE):
-                query = (part.start + owners(sizes[part])) // len(flips)
+                query = asking[(part.start + owners(sizes[part])) // len(flips)]
                 entry = order[ranges(starts[part], sizes[part])]
                 close = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
                 found.append(query[close] * len(order) + entry[close])
