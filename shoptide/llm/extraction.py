@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -32,15 +32,23 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies consent gdpr notice alert disclaimer popup modal overlay newsletter subscribe signup login
     search share sharing social comment comments reply replies respond discussion disqus byline""".split()
 )
-_CONTENT_WORDS = frozenset("article content main post entry story text body prose".split())
+_ARTICLE_WORDS = frozenset("article post entry story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("content main text body prose".split())
 # A class name such as has-sidebar or tag-cookies describes an element without saying what it is.
 _MODIFIERS = frozenset("has with without no is tag category".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Headings under which readers' comments follow.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(readers?'? |user )?comments?( \(\d+\))?:?|\d+ (repl(y|ies)|responses?)|leave a (reply|comment)",
+    re.IGNORECASE,
+)
 _COMMAS = ",،、，"
 
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH = 25
+_MARKED_CONTENT = 10
 _SIBLING_SHARE = 0.2
+_SCRAPS_SHARE = 0.2
 _PARTS_OF_A_WHOLE = frozenset("ul ol dl li dd blockquote figure section table thead tbody tr details".split())
 
 
@@ -62,15 +70,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     elements, blocks = parse(html)
-    # What holds the main element is no furniture, whatever its name. Failing that, what holds a headline.
-    for is_landmark in (_is_main, lambda element: element.tag == "h1"):
+    comments = set(_unnamed_comments(elements, blocks))
+
+    def scored(is_landmark: Callable[[Element], bool]) -> _ScoredPage:
         spared = _with_ancestors(filter(is_landmark, elements))
-        furniture = _with_descendants(elements, {e for e in elements if _is_furniture(e, e in spared)})
-        page = _ScoredPage(elements, blocks, furniture)
-        if page.points:
-            kept = _with_descendants(elements, set(page.article()))
-            return "\n".join(block.text for block in page.blocks if block.owner in kept and not _is_links(block))
-    return ""
+        furniture = {e for e in elements if _is_furniture(e, e in spared)} | (comments - spared)
+        return _ScoredPage(elements, blocks, _with_descendants(elements, furniture))
+
+    # What holds the main element is no furniture, whatever its name. Nor is what holds a headline, if
+    # only scraps are left without it.
+    page = scored(_is_main)
+    if page.best_score() < _MARKED_CONTENT:
+        lenient = scored(lambda element: element.tag == "h1")
+        page = lenient if page.best_score() <= _SCRAPS_SHARE * lenient.best_score() else page
+    return page.text()
 
 
 class _ScoredPage:
@@ -78,8 +91,8 @@ class _ScoredPage:
 
     def __init__(self, elements: list[Element], blocks: list[TextBlock], furniture: set[Element]) -> None:
         self.elements = elements
-        headlines = {e for e in elements if e.tag == "h1" and _heads_an_article(e, furniture)}
-        self.blocks = [block for block in blocks if block.owner not in furniture or block.owner in headlines]
+        self.headed = {e: whole for e in furniture if e.tag == "h1" and (whole := _article_headed_by(e, furniture))}
+        self.blocks = [block for block in blocks if block.owner not in furniture or block.owner in self.headed]
         self.length, self.linked = Counter(), Counter()
         for block in self.blocks:
             self.length[block.owner] += len(block.text)
@@ -110,9 +123,19 @@ class _ScoredPage:
         if points and (element.tag == "article" or _is_main(element)):
             points = 2 * points + 25
         elif points and not _CONTENT_WORDS.isdisjoint(_name_words(element)):
-            points = 1.5 * points + 10
+            points = 1.5 * points + _MARKED_CONTENT
         return points * (1 - self.link_density(element))
 
+    def best_score(self) -> float:
+        return max(map(self.score, self.points), default=0)
+
+    def text(self) -> str:
+        """The blocks of the `article`, with a headline that stands in a header above it."""
+        parts = set(self.article()) if self.points else set()
+        around = _with_ancestors(parts)
+        kept = _with_descendants(self.elements, parts | {e for e, whole in self.headed.items() if whole in around})
+        return "\n".join(block.text for block in self.blocks if block.owner in kept and not _is_links(block))
+
     def article(self) -> Iterator[Element]:
         """The best container and the siblings that belong with it."""
         best = max(self.points, key=self.score)
@@ -160,9 +183,27 @@ def _is_furniture(element: Element, is_spared: bool) -> bool:
     return bool(words & _FURNITURE_WORDS - ({"header"} if element.tag in HEADINGS else set()))
 
 
-def _heads_an_article(headline: Element, furniture: set[Element]) -> bool:
-    """Whether a headline is in an article's own header rather than in the page's."""
-    return any(e.tag == "article" and e not in furniture for e in islice(_blocks_around(headline), 4))
+def _unnamed_comments(elements: list[Element], blocks: list[TextBlock]) -> Iterator[Element]:
+    """What follows a heading that announces comments, and articles within one that has paragraphs of its own."""
+    headings = {b.owner for b in blocks if b.owner.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(b.text)}
+    paragraphs = {block.owner for block in blocks if block.owner.tag == "p" and len(block.text) >= 4 * _FULL_PARAGRAPH}
+    article_of, with_paragraphs, announced = {None: None}, set(), set()
+    for element in elements:
+        outer = article_of[element.parent]
+        article_of[element] = element if element.tag == "article" else outer
+        if outer and element in paragraphs:
+            with_paragraphs.add(outer)
+        if element in headings and element.tag != "h1":
+            announced.add(element.parent)
+        if element.parent in announced or (element.tag == "article" and outer in with_paragraphs):
+            yield element
+
+
+def _article_headed_by(headline: Element, furniture: set[Element]) -> Element | None:
+    """The article in whose own header a headline stands; None if it is in the page's header."""
+    around = (element for element in islice(_blocks_around(headline), 4) if element not in furniture)
+    wholes = (e for e in around if e.tag == "article" or not _ARTICLE_WORDS.isdisjoint(_name_words(e)))
+    return next((whole for whole in wholes if not _is_page(whole)), None)
 
 
 def _is_links(block: TextBlock) -> bool:
@@ -171,7 +212,7 @@ def _is_links(block: TextBlock) -> bool:
 
 
 def _name_words(element: Element) -> Iterator[str]:
-    for name in f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split():
+    for name in " ".join(element.attributes.get(kind, "") for kind in ("class", "id", "itemprop")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _MODIFIERS.isdisjoint(words[:-1]):
             yield from words

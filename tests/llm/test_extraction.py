@@ -41,6 +41,15 @@ LAYOUTS = {
     "all in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "main in a misnamed wrapper": f"""<div class="content-sidebar"><main><h1>Title</h1>{BODY}</main>
         <div>{NOISE}</div></div>""",
+    "misnamed wrapper without main": f"""<div class="sidebar-right"><div><h1>Title</h1>{BODY}</div></div>
+        <div>Imprint and terms of this site</div>""",
+    "headline in a named header": f"""<div id="header"><h1>Site</h1></div><div class="post">
+        <div class="post-header"><h1>Title</h1><p>By someone</p></div><div class="post-body">{BODY}</div></div>""",
+    "comments as nested articles": f"""<article><h1>Title</h1>{BODY}
+        <section>{f'<article><p>{NOISE}</p><p>{NOISE}</p></article>' * 3}</section></article>""",
+    "comments in microdata": f"""<div><h1>Title</h1>{BODY}<div itemprop="comment">{CHATTER}</div></div>""",
+    "long comments under a heading": f"<div><h1>Title</h1>{BODY}</div><div><h3>9 Comments</h3>{CHATTER}</div>",
+    "comments that follow on": f"<article><h1>Title</h1>{BODY}<h2>Reader comments (9)</h2>{CHATTER}</article>",
 }
 FRAGMENTS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <br> <svg> </svg> <![x <!-- < & x".split()
 
@@ -50,6 +59,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_sections_that_only_resemble_comments_stay():
+    assert main_text(f"<article><h1>Title</h1><article>{BODY}</article></article>") == ARTICLE
+    assert main_text(f"<article><h1>Comments</h1>{BODY}</article>") == ARTICLE.replace("Title", "Comments")
+    assert main_text(f"<div><p>{ONE}</p><h2>Comments in code</h2><p>{TWO}</p></div>").endswith(TWO)
+
+
 def test_references_are_decoded_once_and_inline_markup_leaves_no_trace():
     html = '<p> Fish &amp;amp;\n\tch<i>ip</i>s&nbsp;&#233;&#x41; <a href="/">here</a>,<br>1 &lt; 2 </p>'
 
