@@ -44,7 +44,7 @@ class WindowCounter:
 
     def __call__(self, spark: SparkSession, config: StreamConfig) -> StreamJob:
         job = StreamJob(spark, config, self.delay or IN_ORDER)
-        events, delay = job.read(self.log), config.delay or self.delay
+        events, delay = job.read(self.log, with_invalid=bool(self.slide)), config.delay or self.delay
         if self.slide:
             write_sliding_counts(job, self.output, events, self.counted(), self.keys, self.size, self.slide)
         else:

@@ -158,8 +158,8 @@ def _run_cap(
         current = tagged.where(F.unix_date("day") >= today) if daily else tagged
         counts.add(current.groupBy(*groups).agg(F.count(F.lit(1)).alias("earlier")), stretch.name, today)
 
-    events = job.read(AD_CLICK_LINES)
-    click = F.when(present(*keys), F.struct(*events.columns))
+    events = job.read(AD_CLICK_LINES, with_invalid=True)
+    click = F.when(present(*keys), F.struct(*AD_CLICK_LINES.events.types))
     for_each_stretch(job, in_event_order(admit(events, click, job.delay)), step)
     return job.run()
 

@@ -84,8 +84,8 @@ def _run_on_ledger(job: StreamJob, step: Callable[[Stretch], None]) -> StreamJob
     """
     if not job.config.second_source:
         raise ValueError("reconciliation needs the receipts as its second source")
-    order_events = job.read(ORDER_LINES)
-    receipts = job.read(RECEIPT_LINES, job.config.second_source)
+    order_events = job.read(ORDER_LINES, with_invalid=True)
+    receipts = job.read(RECEIPT_LINES, job.config.second_source, with_invalid=True)
     released = in_event_order(
         admit(order_events, F.when(is_pay(), payments.pay_entry()), job.delay),
         admit(receipts, F.when(present("seq"), payments.receipt_entry()), job.delay),

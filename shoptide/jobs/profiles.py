@@ -42,7 +42,7 @@ def shopper_profiles(spark: SparkSession, config: StreamConfig, history: str | N
         changed = join_exceptions(activity.read_parts(), batch.rows.select("user_id").distinct(), ["user_id"], "semi")
         profiles.add(_profiles(changed, batch.id), batch.name)
 
-    job.for_each_batch(job.read_events(BEHAVIOR_LINES), update)
+    job.for_each_batch(job.read_events(BEHAVIOR_LINES, with_invalid=True), update)
     return job.run()
 
 

@@ -39,7 +39,7 @@ def hot_items(
 ) -> StreamJob:
     """Rank the most viewed items of each sliding window, once, when it closes."""
     job = StreamJob(spark, config)
-    events = job.read(BEHAVIOR_LINES)
+    events = job.read(BEHAVIOR_LINES, with_invalid=True)
     rank = partial(sliding_top_n, key="item_id", n=n, size=size, slide=slide)
     write_sliding_windows(job, HOT_ITEMS, events, behaved(VIEW), ["item_id"], size, slide, rank)
     return job.run()
@@ -55,7 +55,7 @@ def hot_pages(
 ) -> StreamJob:
     """Rank the most requested URLs of each sliding window, once, when it closes."""
     job = StreamJob(spark, config, delay=pages.ALLOWED_DISORDER)
-    events = job.read(access_lines(time_zone))
+    events = job.read(access_lines(time_zone), with_invalid=True)
     rank = partial(sliding_top_n, key="url", n=n, size=size, slide=slide)
     write_sliding_windows(job, HOT_PAGES, events, is_get(), ["url"], size, slide, rank)
     return job.run()
@@ -79,16 +79,16 @@ def hot_items_changelog(
     panes = OpenPanes(job, events.select("item_id"), size, slide)
 
     def revise(stretch: Stretch) -> None:
-        arrived = stretch.cache(panes.open_at(items_sql.count_panes(stretch.events, size, slide), stretch.end_us))
-        earlier = panes.open_at(stretch.sharing_keys(panes.before(stretch), arrived.select("item_id")), stretch.end_us)
+        arrived = stretch.cache(panes.open_at(items_sql.count_panes(stretch.events, size, slide), stretch.start_us))
+        earlier = stretch.sharing_keys(panes.before(stretch), arrived.select("item_id"))
         counts = items_sql.sum_windows(arrived.unionByName(earlier), slide)
-        before = stretch.carried("ranking", _RANKED_ITEM).where(F.col("window_end") > panes.last_closed(stretch.end_us))
+        before = stretch.carried("ranking", _RANKED_ITEM)
         # Counts only grow, so an item that was not ranked and has not changed cannot enter.
         contenders = items_sql.rank_counts(counts, n).unionByName(before).groupBy("item_id", "window_end")
         after = stretch.cache(items_sql.rank_counts(contenders.agg(F.max("cnt").alias("cnt")), n))
         revision = F.col("is_add").cast("bigint") + 2 * stretch.number
         stretch.emit(RANK_CHANGES, changelog(before, after).withColumn("revision", revision))
-        stretch.carry("ranking", after)
+        stretch.carry("ranking", after.where(F.col("window_end") > panes.last_closed(stretch.end_us)))
         panes.add(stretch, arrived)
 
     for_each_stretch(job, on_arrival(events, F.struct("*"), job.delay), revise)
@@ -112,7 +112,7 @@ def leaderboards(spark: SparkSession, config: StreamConfig) -> StreamJob:
             ranked = sliding_top_n(panes, key, n, *window).select("window_end", "row_num", *entry, "cnt")
             return leaderboard(ranked, *dict(_BOARD_KEYS)).withColumn("board", F.lit(name))
 
-        write_sliding_windows(job, BOARDS[name], job.read(log), counted, [key], *window, as_lists)
+        write_sliding_windows(job, BOARDS[name], job.read(log, with_invalid=True), counted, [key], *window, as_lists)
 
     item_job = board("items", config.source, IN_ORDER)
     page_job = board("pages", config.second_source, pages.ALLOWED_DISORDER)

@@ -88,7 +88,8 @@ def cart_abandonment(
         (behaved(CART) | behaved(BUY)) & present("user_id", "item_id"),
         F.struct("seq", "user_id", "item_id", "behavior", "event_time"),
     )
-    for_each_stretch(job, in_event_order(admit(job.read(BEHAVIOR_LINES), event, job.delay)), step)
+    events = job.read(BEHAVIOR_LINES, with_invalid=True)
+    for_each_stretch(job, in_event_order(admit(events, event, job.delay)), step)
     return job.run()
 
 
@@ -97,7 +98,8 @@ def _run_on_orders(job: StreamJob, step: Callable[[Stretch], None]) -> StreamJob
         (is_create() | is_pay()) & present("order_id"),
         F.struct("seq", "order_id", "event_type", "event_time"),
     )
-    for_each_stretch(job, in_event_order(admit(job.read(ORDER_LINES), event, job.delay)), step)
+    events = job.read(ORDER_LINES, with_invalid=True)
+    for_each_stretch(job, in_event_order(admit(events, event, job.delay)), step)
     return job.run()
 
 

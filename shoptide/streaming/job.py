@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,9 @@ EVENTS = "events"
 # The watermark delay for input in time order. At zero, Spark would drop rows tied with the latest.
 IN_ORDER = "1 millisecond"
 
+# The column in which a line that could not be parsed travels with the events, up to its micro-batch.
+INVALID = "invalid"
+
 _END_OF_TIME_SECONDS = 10**12
 _POLL_SECONDS = 1
 _IDENTITY = "_checkpoint_id"
@@ -97,6 +100,14 @@ class MicroBatch:
         if output.label in config.console:
             print_labelled(output.read(rows.sparkSession, config.output, self.name), output.label)
 
+    def set_aside_invalid(self, logs: Sequence[LogFormat]) -> None:
+        """Move the invalid lines from this batch's rows to the quarantines of their logs."""
+        if self.measured[INVALID]:
+            for log in logs:
+                self.emit(quarantine(log), self.rows.select(f"{INVALID}.*").where(F.col("log") == log.name))
+        self.rows = self.rows.where(F.col(INVALID).isNull()).drop(INVALID)
+        self.measured["rows"] -= self.measured[INVALID]
+
     def release(self) -> None:
         for rows in reversed(self._cached):
             rows.unpersist()
@@ -113,6 +124,7 @@ class StreamJob:
         self._writers: list[DataStreamWriter] = []
         self._end_folder = Location(spark, join(config.checkpoint, "end_of_input"))
         self._waits_for_time = False
+        self._logs_with_invalid: list[LogFormat] = []
         self.feeds: list[Feed] = []
 
     def claim(self, label: str) -> None:
@@ -126,7 +138,7 @@ class StreamJob:
         elif theirs.read_text() != own.read_text():
             raise RuntimeError(f"{join(self.config.output, label)} was written with another checkpoint")
 
-    def read(self, source: LogFormat | Feed, path: str | None = None) -> DataFrame:
+    def read(self, source: LogFormat | Feed, path: str | None = None, with_invalid: bool = False) -> DataFrame:
         """The events of a source, followed at the end of input by one row that ends time.
 
         That row has only an ``event_time``, far in the future. It must reach the watermark, so
@@ -135,18 +147,30 @@ class StreamJob:
         self._waits_for_time = True
         end = self.spark.readStream.text(self._end_folder.make_folder().path)
         end = end.select(F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)).alias(EVENT_TIME))
-        return self.read_events(source, path).unionByName(end, allowMissingColumns=True)
+        return self.read_events(source, path, with_invalid).unionByName(end, allowMissingColumns=True)
 
-    def read_events(self, source: LogFormat | Feed, path: str | None = None) -> DataFrame:
-        """Just the events of a source. Invalid lines go to the job's quarantine."""
+    def read_events(self, source: LogFormat | Feed, path: str | None = None, with_invalid: bool = False) -> DataFrame:
+        """Just the events of a source. Invalid lines go to the job's quarantine.
+
+        That takes a query of its own, which parses the log again. A stream that can bring the column
+        `INVALID` to `for_each_batch` saves it by reading ``with_invalid``: such lines then stay in the
+        stream as rows whose other columns are null.
+        """
         path = path or self.config.source
         feed = source if isinstance(source, Feed) else source.events
         self.feeds.append(feed)
         if feed is source or self.config.source_format == EVENTS:
             return feed.stream(self.spark, path, self.config.max_files_per_batch)
         parsed = source.parse(self.read_lines(source, path))
-        self.write(quarantine(source), source.rejected(parsed).withColumn("seq", self.numeric_seq()))
-        return source.accepted(parsed)
+        events = source.accepted(parsed)
+        if not with_invalid:
+            self.write(quarantine(source), source.rejected(parsed).withColumn("seq", self.numeric_seq()))
+            return events
+        self._logs_with_invalid.append(source)
+        is_valid = F.col("reason").isNull()
+        line = F.struct(F.lit(source.name).alias("log"), self.numeric_seq().alias("seq"), "line", "reason")
+        fields = (F.when(is_valid, F.col(name)).alias(name) for name in events.columns)
+        return parsed.select(*fields, F.when(~is_valid, line).alias(INVALID))
 
     def read_lines(self, log: LogFormat, path: str) -> DataFrame:
         """The unparsed lines of a log."""
@@ -174,7 +198,9 @@ class StreamJob:
         mode: str = "append",
         **measures: Column,
     ) -> None:
-        """Call ``handle`` with every micro-batch that has rows, and ``measures`` taken over it."""
+        """Call ``handle`` with every micro-batch that has valid rows, and ``measures`` taken over it."""
+        if self._logs_with_invalid:
+            measures[INVALID] = F.count(INVALID)
         aggregates = [value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **measures}.items()]
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -182,6 +208,8 @@ class StreamJob:
             try:
                 # Spark saves state only for partitions that were computed, so compute them all.
                 batch.measured = batch.rows.agg(*aggregates).first().asDict()
+                if self._logs_with_invalid:
+                    batch.set_aside_invalid(self._logs_with_invalid)
                 if batch.measured["rows"]:
                     with temporary_steps():
                         handle(batch)

@@ -24,7 +24,7 @@ from shoptide.sources.feeds import Feed, read_parquet
 from shoptide.sources.files import Location, OwnFolders
 from shoptide.sources.sinks import Output, publish
 from shoptide.streaming.clock import from_clock, to_clock
-from shoptide.streaming.job import MicroBatch, StreamJob
+from shoptide.streaming.job import INVALID, MicroBatch, StreamJob
 
 _BEGINNING_US = -(2**60)
 
@@ -99,10 +99,11 @@ def admit(events: DataFrame, event: Column, delay: str) -> DataFrame:
     def entry(due: Column, content: Column) -> Column:
         return F.struct(to_clock(due).alias("due"), content.alias("event"))
 
-    mark = F.timestamp_micros(floor_to(epoch_us() - micros(delay), micros("1 millisecond")))
-    entries = F.array(entry(F.col(EVENT_TIME), event), entry(mark, F.lit(None)))
-    timed = events.where(F.col(EVENT_TIME).isNotNull())
-    return timed.select(F.inline(entries)).withWatermark("due", delay)
+    own, mark = entry(F.col(EVENT_TIME), event), entry(_watermark(delay), F.lit(None))
+    entries = F.when(F.col(EVENT_TIME).isNotNull(), F.array(own, mark))
+    if INVALID in events.columns:
+        entries = entries.when(F.col(INVALID).isNotNull(), F.array(mark))
+    return events.select(F.inline(entries), *_invalid(events)).withWatermark("due", delay)
 
 
 def in_event_order(*admitted: DataFrame) -> DataFrame:
@@ -111,17 +112,17 @@ def in_event_order(*admitted: DataFrame) -> DataFrame:
     Spark drops late events without a trace, so each one is also passed on at once as an ``arrival``.
     """
     arrivals = (
-        source.select(F.col("event").alias("arrival"), F.lit(number).alias("source")).dropna(subset="arrival")
+        source.select(F.col("event").alias("arrival"), *_invalid(source))
+        .dropna(how="all")
+        .withColumn("source", F.lit(number))
         for number, source in enumerate(admitted)
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrivals, _held_back(*admitted))
 
 
 def on_arrival(events: DataFrame, event: Column, delay: str) -> DataFrame:
-    """Release events as they come, and hold back only the marks that tell the time."""
-    marks = _held_back(admit(events, F.lit(None).cast("boolean"), delay)).select("due")
-    at_once = events.select(event.alias("event")).where(F.col("event").isNotNull())
-    return marks.unionByName(at_once, allowMissingColumns=True)
+    """Release events as they come, in one pass. A stretch ends ``delay`` before the latest time seen so far."""
+    return events.select(to_clock(_watermark(delay)).alias("due"), event.alias("event"), *_invalid(events))
 
 
 def without_waiting(events: DataFrame, event: Column) -> DataFrame:
@@ -161,8 +162,18 @@ def for_each_stretch(job: StreamJob, released: DataFrame, step: Callable[[Stretc
     job.for_each_batch(released, on_batch, **measures)
 
 
+def _watermark(delay: str) -> Column:
+    """The watermark that a row causes. Spark keeps watermarks in whole milliseconds."""
+    return F.timestamp_micros(floor_to(epoch_us() - micros(delay), micros("1 millisecond")))
+
+
+def _invalid(rows: DataFrame) -> list[str]:
+    return [INVALID] if INVALID in rows.columns else []
+
+
 def _held_back(*admitted: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, admitted).groupBy("due", "event").count().drop("count")
+    timed = (source.select("due", "event").dropna(subset="due") for source in admitted)
+    return reduce(DataFrame.unionByName, timed).groupBy("due", "event").count().drop("count")
 
 
 def _keep_late(job: StreamJob, batch: MicroBatch, applied_us: int) -> None:

@@ -76,7 +76,7 @@ def write_sliding_windows(
         arrived = panes.open_at(pane_counts(stretch.events, keys, size, slide), stretch.start_us)
         closed = panes.last_closed(stretch.end_us)
         if closed > panes.last_closed(stretch.start_us):
-            due = arrived.unionByName(panes.before(stretch)).where(F.col("first_end") <= closed)
+            due = stretch.cache(arrived).unionByName(panes.before(stretch)).where(F.col("first_end") <= closed)
             stretch.emit(output, assemble(due.withColumn("last_end", F.least("last_end", F.lit(closed)))))
         panes.add(stretch, arrived)
 

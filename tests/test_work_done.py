@@ -14,14 +14,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptide.analytics import items_sql, payments, shoppers
-from shoptide.jobs import marketing, rankings, traffic, warehouse
+from shoptide.jobs import marketing, profiles, rankings, timeouts, traffic, warehouse
 from shoptide.operators import cooccurrence
 from shoptide.operators.skew import HotKeys
 from shoptide.session import STATE_ON_DISK
 from shoptide.sources.feeds import AD_CLICKS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
+from shoptide.sources.logs import BEHAVIOR_LINES
 from shoptide.sources.tables import SummaryTable
+from shoptide.streaming.job import StreamConfig, quarantine
+from tests.awkward import write_table
 from tests.compare import physical_plan, rows_of
-from tests.events import LiveJob, act, click, create, pay, receipt, table
+from tests.events import START, LiveJob, act, click, create, pay, receipt, table
 
 
 def rows_added(folder: Path, action) -> int:
@@ -48,6 +51,23 @@ def test_a_batch_of_one_event_writes_few_state_rows(spark, tmp_path, start, feed
     assert rows_added(job.checkpoint, partial(job.run, [event(3, 7)])) <= most
 
 
+@pytest.mark.parametrize(
+    "start, passes", [(rankings.hot_items, 1), (profiles.shopper_profiles, 1), (timeouts.cart_abandonment, 2)]
+)
+def test_the_quarantine_takes_no_pass_of_its_own(spark, tmp_path, start, passes):
+    # Made-up lines, two of them corrupted on purpose. The late time of an invalid line must close nothing.
+    lines = [f"1,1,1,pv,{START}", f"1,1,1,cart,{START}", "junk", f"x,1,1,pv,{START + 86_400}"]
+    config = StreamConfig(*(str(tmp_path / name) for name in ("lines.parquet", "output", "checkpoint")))
+    write_table(Path(config.source), BEHAVIOR_LINES.lines, [{"seq": at, "line": line} for at, line in enumerate(lines)])
+
+    (query,) = start(spark, config).queries
+
+    assert sum(batch.numInputRows for batch in query.recentProgress) == passes * len(lines)
+    assert rows_of(quarantine(BEHAVIOR_LINES).read(spark, config.output), "seq") == [(2,), (3,)]
+    assert rankings.HOT_ITEMS.read(spark, config.output).isEmpty()
+    assert timeouts.ABANDONED_CARTS.read(spark, config.output).isEmpty()
+
+
 def test_state_is_on_disk_unless_the_session_has_chosen(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset(next(iter(STATE_ON_DISK)))
