@@ -7,6 +7,9 @@ earlier one only as far as it is right on texts that it has not seen.
 
 A feature is a word or a word's beginning, which catches inflected forms. It is counted up to twice and
 not divided by the length of the text, so that one insult is not diluted by a long one.
+
+Exact and near copies of a text share the weight of one example. Counted one by one, they would make
+the ordinary words of a much-copied text look like evidence.
 """
 
 from __future__ import annotations
@@ -24,9 +27,10 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import HashSet, changes
 from shoptide.llm.batches import Columns, map_batches, resized, text_udf, valid_text
+from shoptide.llm.copies import copy_groups, signatures
 from shoptide.llm.training import minimize, sigmoid
 from shoptide.llm.words import Words
-from shoptide.sources.scratch import discard, materialize_measured
+from shoptide.sources.scratch import discard, materialize
 
 # Words that tell which category a text belongs to, once it is known to be toxic.
 CATEGORY_SEEDS = {
@@ -60,6 +64,33 @@ class Presence(NamedTuple):
         return np.bincount(self.columns, values[self.rows], self.shape[1])
 
 
+class _Copies:
+    """The groups of exact and near copies in a sample, looked up by the ``key`` of a text."""
+
+    def __init__(self, sample: DataFrame) -> None:
+        signed = sample.select("key", "toxic", text_udf(signatures, "binary")("text").alias("signature")).toArrow()
+        self._keys, firsts, places = np.unique(signed["key"].to_numpy(), return_index=True, return_inverse=True)
+        self._groups = copy_groups(signed["signature"].combine_chunks().take(firsts))
+        sides = 2 * self._groups[places] + (signed["toxic"].to_numpy() > 0)
+        self._sizes = np.bincount(sides, minlength=2 * len(self._keys)).reshape(-1, 2)
+
+    @property
+    def toxic_share(self) -> float:
+        clean, toxic = np.count_nonzero(self._sizes, axis=0).tolist()
+        return (toxic + 0.5) / (clean + toxic + 1)
+
+    def leaders(self, rows: pa.Table) -> np.ndarray:
+        """The least key of each row's group."""
+        return self._keys[self._groups_of(rows)]
+
+    def shares(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """How much each row counts. A group's ``toxic`` rows add up to one, and so do its clean ones."""
+        return 1 / self._sizes[self._groups_of(rows), np.minimum(rows["toxic"].to_numpy(), 1)]
+
+    def _groups_of(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return self._groups[self._keys.searchsorted(rows["key"].to_numpy())]
+
+
 @dataclass(frozen=True)
 class ToxicityChain:
     """For each category in order, its weights for the features, a constant and the earlier categories."""
@@ -89,49 +120,56 @@ def with_seeded_categories(
 
 
 def train_toxicity_chain(
-    sample: DataFrame, categories: Sequence[str], max_features: int = 2048, folds: int = 5, penalty: float = 0.1
+    sample: DataFrame, categories: Sequence[str], folds: int = 5, penalty: float = 0.1
 ) -> ToxicityChain:
     """Learn the 0/1 columns ``categories``, in this order, from a bounded `labelled_sample`.
 
-    The ``max_features`` most telling features are chosen by Spark; only they are gathered for the fit.
+    Spark finds the telling features, and all of them are gathered for the fit. In both steps a group of
+    copies counts once; its toxic and its clean rows count apart, so an abusive edit is not drowned out.
     A category without examples gets a probability near zero, and so do all if the sample is empty.
     """
     labels = [F.col(name).cast("long").alias(f"label_{number}") for number, name in enumerate(categories)]
     names = [f"label_{number}" for number in range(len(categories))]
     is_in_any = F.greatest(F.lit(0), *names)
-    sample, totals = materialize_measured(
-        sample.select(F.xxhash64("text").alias("key"), "text", *labels).withColumn("toxic", is_in_any),
-        toxic=F.zeroifnull(F.sum("toxic")),
-    )
-    features = HashSet(_telling_features(sample, (totals["toxic"] + 0.5) / (totals["rows"] + 1), max_features))
+    sample = materialize(sample.select(F.xxhash64("text").alias("key"), "text", *labels).withColumn("toxic", is_in_any))
+    copies = _Copies(sample)
+    features = HashSet(_telling_features(sample, copies))
 
     def columns_present(texts: pa.Array) -> list[np.ndarray]:
         present = _presence(texts, features)
         return np.split(present.columns.astype(np.int32), present.rows.searchsorted(np.arange(1, len(texts))))
 
-    described = sample.select("key", *names, text_udf(columns_present, "array<int>")("text").alias("columns"))
+    described = sample.withColumn("columns", text_udf(columns_present, "array<int>")("text")).drop("text")
     table = described.toArrow().sort_by([(name, "ascending") for name in ["key", *names]])
     discard(sample)
     lists = table["columns"].combine_chunks()
     shape = len(table), len(features.keys)
     present = Presence(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), shape)
     # Copies of a text share a fold, or its out-of-fold prediction would have seen it.
-    weights = fit_chain(present, [table[name].to_numpy() for name in names], table["key"].to_numpy() % folds, penalty)
+    fold_of_row = copies.leaders(table) % folds
+    weights = fit_chain(present, [table[name].to_numpy() for name in names], fold_of_row, penalty, copies.shares(table))
     return ToxicityChain(tuple(categories), features, weights)
 
 
 def fit_chain(
-    present: Presence, labels: Sequence[np.ndarray], fold_of_row: np.ndarray, penalty: float
+    present: Presence,
+    labels: Sequence[np.ndarray],
+    fold_of_row: np.ndarray,
+    penalty: float,
+    shares: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, ...]:
-    """The weights of each link. Later links are fitted on the out-of-fold predictions of earlier ones."""
+    """The weights of each link. Later links are fitted on the out-of-fold predictions of earlier ones.
+
+    ``shares`` says how much each row counts.
+    """
     inputs, chain = np.ones((present.shape[0], 1)), []
     for targets in labels:
         fit = partial(_fit_link, present, inputs, targets, penalty)
-        chain.append(fit(np.ones(len(targets), bool)))
+        chain.append(fit(shares * np.ones(len(targets))))
         unseen = np.zeros(len(targets))
         for fold in np.unique(fold_of_row) if len(chain) < len(labels) else ():
             held_out = fold_of_row == fold
-            unseen[held_out] = sigmoid(_margins(fit(~held_out), present, inputs))[held_out]
+            unseen[held_out] = sigmoid(_margins(fit(shares * ~held_out), present, inputs))[held_out]
         inputs = np.column_stack([inputs, unseen])
     return tuple(chain)
 
@@ -164,37 +202,37 @@ def _presence(texts: pa.Array, features: HashSet) -> Presence:
     return Presence(places >> 32, places & 0xFFFFFFFF, (len(texts), len(features.keys)))
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many ``toxic`` and how many ``clean`` texts of a batch each feature occurs."""
+def _count_features(batches: Iterator[pa.RecordBatch], copies: _Copies) -> Iterator[Columns]:
+    """In how many ``toxic`` and how many ``clean`` texts of a batch each feature occurs, each text by its share."""
     for batch in resized(batches, "text", _COUNTING_BYTES):
-        is_toxic = batch["toxic"].to_numpy() > 0
+        is_toxic, shares = batch["toxic"].to_numpy() > 0, copies.shares(batch)
         for rows, hashes in _word_features(batch["text"]):
             coded = pa.array(hashes.view(np.int64)).dictionary_encode()
             places = np.sort(rows << 32 | coded.indices.to_numpy())
             places = places[changes(places)]
-            counts = np.bincount(2 * (places & 0xFFFFFFFF) + is_toxic[places >> 32], None, 2 * len(coded.dictionary))
+            texts = places >> 32
+            counts = np.bincount(2 * (places & 0xFFFFFFFF) + is_toxic[texts], shares[texts], 2 * len(coded.dictionary))
             yield {"feature": coded.dictionary, "toxic": counts[1::2], "clean": counts[::2]}
 
 
-def _telling_features(sample: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
-    """The features that speak most significantly for a text being in any category.
+def _telling_features(sample: DataFrame, copies: _Copies) -> np.ndarray:
+    """All features that speak significantly for a text being in any category.
 
     Tested against single categories, the language of a category's texts would count as evidence too.
     """
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean, toxic_share = F.col("toxic"), F.col("clean"), copies.toxic_share
     evidence = sum(
-        2 * count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * expected))
+        F.when(count > 0, 2 * count * F.log(count / ((toxic + clean) * expected))).otherwise(0)
         for count, expected in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
-    best = (
-        map_batches(sample.select("text", "toxic"), _count_features, "feature long, toxic long, clean long")
+    count_features = partial(_count_features, copies=copies)
+    telling = (
+        map_batches(sample.select("key", "text", "toxic"), count_features, "feature long, toxic double, clean double")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic / toxic_share >= _MIN_LIFT * clean / (1 - toxic_share)) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "feature")
-        .limit(limit)
     )
-    return best.toArrow()["feature"].to_numpy().view(np.uint64)
+    return telling.toArrow()["feature"].to_numpy().view(np.uint64)
 
 
 def _margins(weights: np.ndarray, present: Presence, inputs: np.ndarray) -> np.ndarray:
@@ -204,7 +242,7 @@ def _margins(weights: np.ndarray, present: Presence, inputs: np.ndarray) -> np.n
 def _fit_link(
     present: Presence, inputs: np.ndarray, targets: np.ndarray, penalty: float, used: np.ndarray
 ) -> np.ndarray:
-    """Logistic regression on the ``used`` rows. Without evidence, one text in a hundred is taken as toxic."""
+    """Logistic regression on rows weighted by ``used``. Without evidence, one text in a hundred is taken as toxic."""
     prior = np.zeros(present.shape[1] + inputs.shape[1])
     prior[present.shape[1]] = -np.log(99)
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shoptide.llm import toxicity
+from shoptide.llm.copies import copy_groups, signatures
 from shoptide.llm.quality import drop_low_quality, features, fit_preferences, score_quality, train_quality_model
 from shoptide.llm.toxicity import (
     CATEGORY_SEEDS,
@@ -110,6 +111,56 @@ def test_the_chain_learns_categories_and_unseen_inflections(spark):
     assert not unseen_in("obscene")
 
 
+def edited(text: str, seed: int, edits: int) -> str:
+    words = text.split()
+    for place in np.random.default_rng(seed).integers(0, len(words), edits):
+        words[place] = f"edit{seed}"
+    return " ".join(words)
+
+
+def chain_of(spark, rows: list[tuple[str, int]]) -> toxicity.ToxicityChain:
+    return train_toxicity_chain(spark.createDataFrame(rows, "text string, toxic int").coalesce(2), ["toxic"])
+
+
+def flagged(chain: toxicity.ToxicityChain, texts: list[str]) -> list[bool]:
+    return [row["toxic"] >= 0.5 for row in chain.probabilities(pa.array(texts)).to_pylist()]
+
+
+@pytest.mark.parametrize("edits", [0, 30], ids=["exact", "near"])
+def test_copies_of_one_long_toxic_text_count_once_and_hide_no_other_abuse(spark, edits):
+    # The abuse is made up for the test.
+    def text(n: int) -> str:
+        abuse = ["idiot", "moron", "grobnik", "vermin", "loser"][n // 4 % 5] if n % 4 == 0 else "friend"
+        return f"{prose(n, 20)} {abuse} {prose(-n, 9)}"
+
+    rows, rant = [(text(n), int(n % 4 == 0)) for n in range(400)], f"{prose(5000, 3000)} idiot"
+
+    once = chain_of(spark, [*rows, (rant, 1)])
+    flooded = chain_of(spark, rows + [(edited(rant, n, edits), 1) for n in range(200)])
+
+    assert flagged(flooded, [text(n) for n in range(400, 600)]) == [n % 4 == 0 for n in range(400, 600)]
+    assert np.array_equal(flooded.features.keys, once.features.keys)
+    assert flooded.weights[0] == pytest.approx(once.weights[0], abs=0.1)
+
+
+def test_every_telling_feature_reaches_the_chain(spark):
+    # Made-up insults, each in twelve toxic texts that are no copies of each other.
+    insults, random = [f"x{n:03x}" for n in range(1000)], np.random.default_rng(0)
+    toxic = [(" ".join(words), 1) for _ in range(12) for words in random.permutation(insults).reshape(10, -1)]
+
+    chain = chain_of(spark, toxic + [(prose(n, 10), 0) for n in range(400)])
+
+    assert len(chain.features.keys) == 3 * len(insults)
+
+
+def test_copies_are_grouped_and_other_texts_are_not():
+    long = prose(1, 300)
+    shouted = long.upper().replace("SS", "ß")
+    texts = [long, prose(2, 300), edited(long, 0, 4), shouted, f"{long} {prose(3, 600)}", "a", "b", "A!", "", ""]
+
+    assert copy_groups(signatures(pa.array(texts))).tolist() == [0, 1, 0, 0, 4, 5, 6, 5, 8, 8]
+
+
 def test_a_later_link_sees_what_an_earlier_one_learnt_but_not_what_it_memorised(monkeypatch):
     rows, labels = np.arange(400), np.random.default_rng(0).integers(0, 2, 400)
     fit_link = mock.Mock(wraps=toxicity._fit_link)
