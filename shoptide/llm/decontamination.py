@@ -9,23 +9,37 @@ corpus is read once and never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.arrays import HashSet, bounded_slices, changes, find, offsets_of, owners, ranges, run_sums
-from shoptide.llm.batches import text_udf, valid_text
+from shoptide.llm.arrays import (
+    HashSet,
+    binary_array,
+    bounded_slices,
+    changes,
+    find,
+    flat_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    run_sums,
+)
+from shoptide.llm.batches import Columns, map_batches, resized, text_udf, valid_text
 from shoptide.llm.words import Words
-from shoptide.sources.scratch import discard, materialize
+from shoptide.sources.scratch import discard, materialize, materialize_measured
 
 _MATCHES = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 _WINDOWS_AT_ONCE = 512
 _VALUES_AT_ONCE = 1 << 19
+_SHINGLE_BYTES = 8
 
 # Weights are whole numbers, so that their sums do not depend on where a batch begins.
 _WEIGHT_UNIT = 64
@@ -56,20 +70,15 @@ def find_contamination(
     shorter than a shingle. Rows are judged one by one, so ids may be null or repeated.
 
     A benchmark of more than ``index_bytes`` is indexed in parts, with a pass over the corpus for each.
+    That only divides the work: shingles are weighted by the whole benchmark, and the matches are the same.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = -(-size // index_bytes)
-    rows, spent = documents.withColumn("matches", F.array().cast(_MATCHES)), []
-    for part in range(parts):
-        if part:
-            rows = materialize(rows)
-            discard(*spent)
-            spent = [rows]
-        index = BenchmarkIndex(items.where(F.pmod(F.xxhash64("text"), parts) == part).toArrow(), matching)
-        found = text_udf(index.matches, _MATCHES)(valid_text())
-        rows = rows.withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return rows
+    if parts > 1:
+        return _find_in_parts(documents, items, matching, parts, index_bytes)
+    found = text_udf(BenchmarkIndex(items.toArrow(), matching).matches, _MATCHES)(valid_text())
+    return documents.withColumn("matches", F.sort_array(found))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -117,7 +126,11 @@ class HammingIndex:
 
 
 class BenchmarkIndex:
-    """The weighted shingles of benchmark items, and their fingerprints by number of shingles."""
+    """The weighted shingles of benchmark items, and their fingerprints by number of shingles.
+
+    Items that are only a part of their benchmark bring a column ``weights``, with a byte for each
+    shingle. The texts to be searched must then bring theirs too.
+    """
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching, self._item_ids = matching, items["item_id"].to_pylist()
@@ -128,7 +141,9 @@ class BenchmarkIndex:
 
         # The last weight is that of shingles outside the benchmark, which count as the rarest.
         holders = np.append(np.bincount(self._bags & 0xFFFFFFFF), 1)
-        self._weights = np.ceil(_WEIGHT_UNIT / (1 + np.log(holders))).astype(np.int64)
+        self._weights = _rarity(holders)
+        if "weights" in items.column_names:
+            self._weights[numbers] = flat_bytes(items["weights"].combine_chunks())[0]
         weights = self._weights[numbers]
         self._item_weights = run_sums(weights, offsets)
         self._by_size = {}
@@ -137,24 +152,28 @@ class BenchmarkIndex:
             fingerprints = _simhashes(shingles, weights, offsets[members], offsets[members + 1])
             self._by_size[size] = members, HammingIndex(fingerprints, matching.radius, matching.blocks)
 
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
+    def matches(self, texts: pa.Array, text_weights: pa.Array | None = None) -> list[list[tuple]]:
         """For each text, the best window of each item that it holds."""
         shingles, counts = Words.folded(texts).shingles(self._matching.shingle_words)
         numbers, borders = self._known.find(shingles), offsets_of(counts)
+        weights = None if text_weights is None else flat_bytes(text_weights)[0]
         results = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(run_sums(numbers >= 0, borders)):
             own = slice(borders[row], borders[row + 1])
+            own_weights = self._weights[numbers[own]] if weights is None else weights[own].astype(np.int64)
             best = {}
-            for item, start, size, similarity in self._search(shingles[own], numbers[own]):
+            for item, start, size, similarity in self._search(shingles[own], numbers[own], own_weights):
                 if item not in best or similarity > best[item][-1]:
                     words = min(size, counts[row]) + self._matching.shingle_words - 1
                     best[item] = self._item_ids[item], start, words, similarity
             results[row] = list(best.values())
         return results
 
-    def _search(self, shingles: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    def _search(
+        self, shingles: np.ndarray, numbers: np.ndarray, weights: np.ndarray
+    ) -> Iterator[tuple[int, int, int, float]]:
         """Item, start, item size and similarity of every match in one text. A short text is one window."""
-        weights, least = self._weights[numbers], self._matching.min_similarity
+        least = self._matching.min_similarity
         total, known = offsets_of(weights), offsets_of(weights * (numbers >= 0))
         for size, (members, index) in self._by_size.items():
             span = min(size, len(shingles))
@@ -181,6 +200,78 @@ class BenchmarkIndex:
         return (self._weights[windows] * in_item).sum(axis=1)
 
 
+def _find_in_parts(
+    documents: DataFrame, items: DataFrame, matching: Matching, parts: int, index_bytes: int
+) -> DataFrame:
+    """Give items and documents the weight of each of their shingles, then search one part after the other.
+
+    A window may hold shingles of any part, so no single index can weigh it. Only shingles that several
+    items share differ from the rarest, and they too are gathered about ``index_bytes`` at a time.
+    """
+    held = map_batches(items.select("text"), partial(_count_holders, matching), "shingle long, holders long")
+    holders = held.groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    shared, measured = materialize_measured(holders.where(F.col("holders") > 1))
+    slices = max(-(-measured["rows"] * _SHINGLE_BYTES // index_bytes), 1)
+    weights = f"weights_{uuid.uuid4().hex}"
+
+    def weighings() -> Iterator[tuple[str, Column]]:
+        for number in range(slices):
+            table = shared.where(F.pmod("shingle", F.lit(slices)) == number).toArrow()
+            shingles = table["shingle"].to_numpy().view(np.uint64)
+            rarity = _rarity(table["holders"].to_numpy()[shingles.argsort()]).astype(np.uint8)
+            weigh = text_udf(partial(_weigh, matching, HashSet(shingles), rarity), "binary")
+            yield weights, weigh(valid_text(), weights) if number else weigh(valid_text())
+
+    def searches() -> Iterator[tuple[str, Column]]:
+        for part in range(parts):
+            index = BenchmarkIndex(weighed.where(F.pmod(F.xxhash64("text"), parts) == part).toArrow(), matching)
+            found = text_udf(index.matches, _MATCHES)(valid_text(), weights)
+            yield "matches", F.sort_array(F.concat("matches", found))
+
+    rows, spent = _in_passes(items, weighings())
+    weighed = materialize(rows.withColumnRenamed(weights, "weights"))
+    rows, _ = _in_passes(documents.withColumn("matches", F.array().cast(_MATCHES)), chain(weighings(), searches()))
+    discard(shared, weighed, *spent)
+    return rows.drop(weights)
+
+
+def _in_passes(rows: DataFrame, columns: Iterable[tuple[str, Column]]) -> tuple[DataFrame, list[DataFrame]]:
+    """Set one column per pass, so that a task holds one lookup table. Also gives what the result is read from."""
+    stored = []
+    for number, (name, column) in enumerate(columns):
+        if number:
+            rows = materialize(rows)
+            discard(*stored)
+            stored = [rows]
+        rows = rows.withColumn(name, column)
+    return rows, stored
+
+
+def _count_holders(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """How many items of a batch hold each shingle."""
+    for batch in resized(batches, "text"):
+        shingles, sizes = Words.folded(batch["text"]).shingles(matching.shingle_words)
+        distinct, numbers = np.unique(shingles, return_inverse=True)
+        bags = np.unique(owners(sizes) << 32 | numbers)
+        yield {"shingle": distinct.view(np.int64), "holders": np.bincount(bags & 0xFFFFFFFF)}
+
+
+def _weigh(
+    matching: Matching, known: HashSet, rarity: np.ndarray, texts: pa.Array, earlier: pa.Array | None = None
+) -> pa.Array:
+    """A byte for each shingle of each text: its ``rarity`` if it is ``known``, or else its ``earlier`` weight."""
+    shingles, counts = Words.folded(texts).shingles(matching.shingle_words)
+    weights = np.full(len(shingles), _WEIGHT_UNIT, np.uint8) if earlier is None else flat_bytes(earlier)[0].copy()
+    places = known.find(shingles)
+    weights[places >= 0] = rarity[places[places >= 0]]
+    return binary_array(weights, offsets_of(counts))
+
+
+def _rarity(holders: np.ndarray) -> np.ndarray:
+    """The weight of shingles that so many items hold."""
+    return np.ceil(_WEIGHT_UNIT / (1 + np.log(holders))).astype(np.int64)
+
+
 def _simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The weighted SimHash of each range of shingles, from running sums of their votes on each bit."""
     fingerprints = []

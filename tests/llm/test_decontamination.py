@@ -71,6 +71,29 @@ def test_planted_items_are_found_and_clean_documents_are_left_alone(spark, bench
     assert found == {1: [(1, 200_000)], 2: [(1, 0)], 3: [(1, 89), (2, 9)], 4: [(3, 0)], None: [(2, 0)]}
 
 
+@pytest.mark.parametrize("index_bytes", [900, 350])
+def test_indexing_in_parts_changes_no_match(spark, index_bytes):
+    twin, single, common = prose(20, 54).split(), prose(21, 70).split(), prose(22, 5)
+    texts = [" ".join(twin), " ".join([*twin, "more"]), " ".join(single)]
+    texts += [f"{common} {prose(n, 8)}" for n in range(30, 35)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [
+        (1, " ".join([*twin[:27], "edited", *twin[28:]])),
+        (2, " ".join([*twin[:-1], "edited"])),
+        # The window ends in a shingle that its own item lacks and several others hold.
+        (3, " ".join([*single[:-5], common])),
+        (4, None),
+    ]
+    table = documents(spark, rows)
+
+    whole, split = find_contamination(table, items), find_contamination(table, items, index_bytes=index_bytes)
+
+    found = {row.doc_id: row.matches for row in whole.collect()}
+    assert [[match.item_id for match in found[doc_id]] for doc_id, _ in rows] == [[], [0, 1], [2], []]
+    assert {row.doc_id: row.matches for row in split.collect()} == found
+    assert split.columns == whole.columns
+
+
 def test_dropping_keeps_all_columns_and_shuffles_nothing(spark, benchmark):
     table = documents(spark, [(1, ITEMS[0][1]), (2, "clean"), (2, "clean"), (3, None)])
     table = table.withColumnRenamed("key", "matches")
