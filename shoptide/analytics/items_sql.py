@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.analytics.items import SIZE, SLIDE
 from shoptide.functions.time import millis
+from shoptide.operators.skew import task_count, tasks_for
 
 EVENT_VIEW = "item_events"
 
@@ -24,9 +27,10 @@ FROM views
 GROUP BY ALL
 """
 
+# A task holds a counter for each of its items and windows. Given no number of tasks, Spark would merge them.
 _SUM_WINDOWS = """
 SELECT item_id, window_end, sum(cnt) AS cnt
-FROM (SELECT /*+ REPARTITION(item_id) */ * FROM {panes})
+FROM (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM {panes})
 LATERAL VIEW explode(sequence(first_end, last_end, :slide)) AS window_end
 GROUP BY item_id, window_end
 """
@@ -54,9 +58,15 @@ def count_panes(events: DataFrame, size: str = SIZE, slide: str = SLIDE) -> Data
     return events.sparkSession.sql(_COUNT_PANES, {"size": millis(size), "slide": millis(slide)}, events=events)
 
 
-def sum_windows(panes: DataFrame, slide: str = SLIDE) -> DataFrame:
-    """Views per item and sliding window, from those per pane."""
-    return panes.sparkSession.sql(_SUM_WINDOWS, {"slide": millis(slide)}, panes=panes)
+def window_tasks(rows: DataFrame, size: str = SIZE, slide: str = SLIDE) -> int:
+    """How many tasks `sum_windows` needs for these panes, or for the panes of these events. Counts them."""
+    return tasks_for(rows.sparkSession, rows.count() * math.ceil(millis(size) / millis(slide)))
+
+
+def sum_windows(panes: DataFrame, slide: str = SLIDE, tasks: int | None = None) -> DataFrame:
+    """Views per item and sliding window, from those per pane, in ``tasks`` tasks or the session's number."""
+    tasks = tasks or task_count(panes)
+    return panes.sparkSession.sql(_SUM_WINDOWS, {"slide": millis(slide)}, panes=panes, tasks=tasks)
 
 
 def rank_counts(counts: DataFrame, n: int) -> DataFrame:
@@ -68,4 +78,6 @@ def hot_items_sql(
     spark: SparkSession, view: str, n: int = 5, size: str = SIZE, slide: str = SLIDE
 ) -> DataFrame:
     """The ``n`` most viewed items per sliding window of an event view over stored events."""
-    return rank_counts(sum_windows(count_panes(spark.table(view), size, slide), slide), n)
+    events = spark.table(view)
+    counts = sum_windows(count_panes(events, size, slide), slide, window_tasks(events, size, slide))
+    return rank_counts(counts, n)

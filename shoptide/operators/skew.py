@@ -6,12 +6,13 @@ results are the same whatever it holds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.hashing import salt
@@ -20,6 +21,9 @@ from shoptide.sources.scratch import materialize_measured
 MIN_SLICE_ROWS_SETTING = "spark.shoptide.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
+ROWS_PER_TASK_SETTING = "spark.shoptide.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
 # There are never more hot keys or cut points than this, which makes them safe to broadcast.
 MAX_CUTS = 32_768
 _SLICES_PER_TASK = 4
@@ -141,6 +145,18 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks give every core work and each a bounded share of ``row_count`` rows.
+
+    Spark sizes tasks by the bytes that they read, which says little where rows multiply within a task.
+    """
+    return max(math.ceil(row_count / _rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def _cut(drawn: DataFrame, min_per_slice: int) -> pa.Table:
     """The table of `HotKeys` from a sample of any size."""
     slices = min(task_count(drawn) * _SLICES_PER_TASK, MAX_CUTS // 2)

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from shoptide.analytics import items_sql, payments, shoppers
 from shoptide.jobs import marketing, profiles, rankings, timeouts, traffic, warehouse
 from shoptide.operators import cooccurrence
-from shoptide.operators.skew import HotKeys
-from shoptide.session import STATE_ON_DISK
+from shoptide.operators.skew import ROWS_PER_TASK_SETTING, HotKeys
+from shoptide.session import STATE_ON_DISK, settings
 from shoptide.sources.feeds import AD_CLICKS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
 from shoptide.sources.logs import BEHAVIOR_LINES
 from shoptide.sources.tables import SummaryTable
 from shoptide.streaming.job import StreamConfig, quarantine
 from tests.awkward import write_table
 from tests.compare import physical_plan, rows_of
-from tests.events import START, LiveJob, act, click, create, pay, receipt, table
+from tests.events import START, LiveJob, act, click, create, ms, pay, receipt, table
 
 
 def rows_added(folder: Path, action) -> int:
@@ -34,6 +34,19 @@ def rows_added(folder: Path, action) -> int:
     return sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before)
 
 
+def largest_tasks(monkeypatch, module, name: str) -> list[int]:
+    """A list that gets, at each call of a function, the most rows that one task has of its first argument."""
+    function, largest = getattr(module, name), []
+
+    def measured(rows, *arguments):
+        per_task = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+        largest.append(max(per_task.values()))
+        return function(rows, *arguments)
+
+    monkeypatch.setattr(module, name, measured)
+    return largest
+
+
 @pytest.mark.parametrize(
     "start, feed, event, most",
     [
@@ -129,6 +142,18 @@ def test_the_sql_ranking_counts_before_it_copies_into_windows(spark, awkward_dir
     assert "Expand" not in plan and plan.rindex("Generate") < plan.rindex("HashAggregate")
 
 
+@pytest.mark.parametrize("items", [500, 2_000])
+def test_more_items_bring_the_sql_ranking_more_tasks_not_larger_ones(spark, monkeypatch, items):
+    view = items_sql.register_event_view(table(spark, USER_BEHAVIOR, *(act(1, item=item) for item in range(items))))
+    largest = largest_tasks(monkeypatch, items_sql, "rank_counts")
+
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1_000}):
+        ranking = rows_of(items_sql.hot_items_sql(spark, view))
+
+    assert max(largest) < 1_500
+    assert ranking == [(item, ms(300 * step), 1, item + 1) for item in range(5) for step in range(1, 13)]
+
+
 def test_sessions_of_a_hot_user_do_not_go_back_to_the_table(spark, awkward_dir, sliced):
     sessions = shoppers.user_sessions(USER_BEHAVIOR.load(spark, awkward_dir))
 
