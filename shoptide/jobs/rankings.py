@@ -80,8 +80,9 @@ def hot_items_changelog(
 
     def revise(stretch: Stretch) -> None:
         arrived = stretch.cache(panes.open_at(items_sql.count_panes(stretch.events, size, slide), stretch.start_us))
-        earlier = stretch.sharing_keys(panes.before(stretch), arrived.select("item_id"))
-        counts = items_sql.sum_windows(arrived.unionByName(earlier), slide)
+        earlier = stretch.cache(stretch.sharing_keys(panes.before(stretch), arrived.select("item_id")))
+        changed = arrived.unionByName(earlier)
+        counts = items_sql.sum_windows(changed, slide, items_sql.window_tasks(changed, size, slide))
         before = stretch.carried("ranking", _RANKED_ITEM)
         # Counts only grow, so an item that was not ranked and has not changed cannot enter.
         contenders = items_sql.rank_counts(counts, n).unionByName(before).groupBy("item_id", "window_end")

@@ -23,6 +23,9 @@ ROWS_PER_STATE_PARTITION = 1_000_000
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# A task that may keep a file open for each part need not first sort all its rows by part.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 Source = LogFormat | Feed
 
 
@@ -106,7 +109,8 @@ def _stage(
         else:
             table = table.withColumn("part", F.lit(0))
         numbered = table.drop("position").withColumn("part", F.zeroifnull("part").cast("int"))
-        numbered.write.partitionBy("part").parquet((staging / source.name).path)
+        with settings(staging.spark, _WRITE_UNSORTED):
+            numbered.write.partitionBy("part").parquet((staging / source.name).path)
     return [staging / source.name for source in sources], len(splits) - 1
 
 

@@ -154,6 +154,20 @@ def test_more_items_bring_the_sql_ranking_more_tasks_not_larger_ones(spark, monk
     assert ranking == [(item, ms(300 * step), 1, item + 1) for item in range(5) for step in range(1, 13)]
 
 
+def test_the_changelog_sizes_its_tasks_for_new_and_stored_panes(spark, tmp_path, monkeypatch):
+    job = LiveJob(spark, tmp_path, rankings.hot_items_changelog, USER_BEHAVIOR, delay="1 day")
+    largest = largest_tasks(monkeypatch, items_sql, "rank_counts")
+
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1_000}):
+        job.run([act(3_600 * hour, item=item) for item in range(600) for hour in range(3)])
+        job.run([act(7_200, item=item) for item in range(600)])
+
+    assert max(largest) < 1_800
+    assert rows_of(rankings.current_ranking(rankings.RANK_CHANGES.read(spark, str(job.output)))) == [
+        (item, ms(300 * step), 1 + (step > 24), item + 1) for item in range(5) for step in range(1, 37)
+    ]
+
+
 def test_sessions_of_a_hot_user_do_not_go_back_to_the_table(spark, awkward_dir, sliced):
     sessions = shoppers.user_sessions(USER_BEHAVIOR.load(spark, awkward_dir))
 
