@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.events import BUY, CART, FAVOURITE, VIEW, present
 from shoptide.functions.time import floor_div, local_day
 from shoptide.operators.ranking import top_n
-from shoptide.operators.skew import skew_join, task_count
+from shoptide.operators.skew import sized_for, skew_join, task_count
 from shoptide.operators.timeline import Timeline, total
 from shoptide.sources.scratch import materialize, materialize_measured
 
@@ -31,31 +31,34 @@ def recommend(history: DataFrame, n: int = 10, shrinkage: float = 20.0) -> DataF
     is exact for the model without scoring all items: a shopper who knows ``k`` items of a shelf
     finds its ``n`` best new ones among the first ``k + n``.
     """
-    events = _interactions(history)
-    known = materialize(events.select("user_id", "item_id").distinct())
-    items, measured = materialize_measured(_popularity(events), total=F.sum("popularity"))
-    shelves = materialize(_shelves(items))
-
-    own_taste = F.when(F.col("shelf") != _ALL_ITEMS, F.col("known") / F.col("shelf_popularity"))
-    tastes = materialize(
-        skew_join(known, shelves, ["item_id"])
-        .groupBy("user_id", "shelf", "shelf_popularity")
-        .agg(F.count(F.lit(1)).alias("known"))
-        .select(
-            "user_id",
-            "shelf",
-            (F.col("known") + n).alias("depth"),
-            (F.zeroifnull(own_taste) + shrinkage / (measured["total"] or 1)).alias("taste"),
+    spark, events = history.sparkSession, _interactions(history)
+    with sized_for(spark, events.count()):
+        known = materialize(events.select("user_id", "item_id").distinct())
+        items, measured = materialize_measured(_popularity(events), total=F.sum("popularity"))
+        shelves = materialize(_shelves(items))
+
+        own_taste = F.when(F.col("shelf") != _ALL_ITEMS, F.col("known") / F.col("shelf_popularity"))
+        tastes, at_most = materialize_measured(
+            skew_join(known, shelves, ["item_id"])
+            .groupBy("user_id", "shelf", "shelf_popularity")
+            .agg(F.count(F.lit(1)).alias("known"))
+            .select(
+                "user_id",
+                "shelf",
+                (F.col("known") + n).alias("depth"),
+                (F.zeroifnull(own_taste) + shrinkage / (measured["total"] or 1)).alias("taste"),
+            ),
+            offers=F.sum("depth"),
         )
-    )
-    unseen = (
-        _offers(tastes, shelves)
-        .groupBy("user_id", "item_id")
-        .agg(F.max("score").alias("score"))
-        .join(known, ["user_id", "item_id"], "anti")
-    )
-    best = top_n(unseen, "item_id", n, "score", ["user_id"])
-    return best.select("user_id", "row_num", "item_id", "score")
+    with sized_for(spark, at_most["offers"] or 0):
+        unseen = (
+            _offers(tastes, shelves)
+            .groupBy("user_id", "item_id")
+            .agg(F.max("score").alias("score"))
+            .join(known, ["user_id", "item_id"], "anti")
+        )
+        best = top_n(unseen, "item_id", n, "score", ["user_id"])
+        return materialize(best.select("user_id", "row_num", "item_id", "score"))
 
 
 def before_last_day(user_behavior: DataFrame) -> DataFrame:

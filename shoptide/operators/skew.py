@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.hashing import salt
+from shoptide.session import settings
 from shoptide.sources.scratch import materialize_measured
 
 MIN_SLICE_ROWS_SETTING = "spark.shoptide.minSliceRows"
@@ -153,6 +155,21 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / _rows_per_task(spark)), spark.sparkContext.defaultParallelism)
 
 
+def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Divide the scans and shuffles that run within a block among the `tasks_for` so many rows.
+
+    It has no effect on a DataFrame that is only computed after the block.
+    """
+    tasks = tasks_for(spark, row_count)
+    sizes = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        # Rows of a few numbers take many times their shuffled size in a hash table or a sort.
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    return settings(spark, sizes if row_count > _rows_per_task(spark) else {})
+
+
 def _rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptide.analytics import items_sql, payments, shoppers
 from shoptide.jobs import marketing, profiles, rankings, timeouts, traffic, warehouse
+from shoptide.models import recommendations
 from shoptide.operators import cooccurrence
 from shoptide.operators.skew import ROWS_PER_TASK_SETTING, HotKeys
 from shoptide.session import STATE_ON_DISK, settings
@@ -168,6 +169,21 @@ def test_the_changelog_sizes_its_tasks_for_new_and_stored_panes(spark, tmp_path,
     ]
 
 
+def test_suggestions_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    history = table(spark, USER_BEHAVIOR, *(act(1, user, item=user % 20) for user in range(2_000)))
+    largest = largest_tasks(monkeypatch, recommendations, "top_n")
+    chosen = spark.conf.getAll
+
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1_000}):
+        suggested = rows_of(recommendations.recommend(history), "user_id", "row_num", "item_id")
+
+    assert max(largest) <= 1_000
+    assert spark.conf.getAll == chosen
+    assert suggested == [
+        (user, place + 1, place + (place >= user % 20)) for user in range(2_000) for place in range(10)
+    ]
+
+
 def test_sessions_of_a_hot_user_do_not_go_back_to_the_table(spark, awkward_dir, sliced):
     sessions = shoppers.user_sessions(USER_BEHAVIOR.load(spark, awkward_dir))
 
